@@ -67,3 +67,38 @@ def ip_list_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = materialize(A.validate_addresses(_lists(spark, tables_dir), keep_line=True))
     checked.where(F.col("status") != "ok").write.parquet(f"{job_dir(spark, 'ip_list_validate')}/quarantine")
     return checked.select("path", "line_no", "status")
+
+
+# Reference SQL (DuckDB, over a view named ip_lists) stating what the queries
+# above return, used to test them.
+
+MOST_FREQUENT_SQL = """
+SELECT line, count(*) AS n FROM ip_lists WHERE list_name = 'access'
+GROUP BY line ORDER BY n DESC, line LIMIT 1
+"""
+
+VALUE_COUNTS_SQL = "SELECT list_name, line, count(*) AS n FROM ip_lists GROUP BY 1, 2"
+
+COMMON_VALUES_SQL = """
+SELECT line FROM ip_lists WHERE list_name = 'access'
+INTERSECT SELECT line FROM ip_lists WHERE list_name = 'watch'
+"""
+
+EXACT_PROBE_SQL = """
+SELECT path, line_no, line, line IN (SELECT line FROM ip_lists WHERE list_name = 'access') AS present
+FROM ip_lists WHERE list_name = 'watch'
+"""
+
+ADDRESS_STATUS_SQL = r"""
+SELECT path, line_no,
+       CASE WHEN line = '' THEN 'empty'
+            WHEN regexp_full_match(line,
+                 '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])')
+            THEN 'ok' ELSE 'invalid' END AS status
+FROM ip_lists
+"""
+
+COUNTS_WITH_TOP_SQL = """
+SELECT list_name, line, n, row_number() OVER (PARTITION BY list_name ORDER BY n DESC, line) = 1 AS top
+FROM (SELECT list_name, line, count(*) AS n FROM ip_lists GROUP BY 1, 2)
+"""

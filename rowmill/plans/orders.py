@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowmill.operators import products as P
 from rowmill.operators.joins import join_lookup
 from rowmill.plans.common import job_dir, materialize
+from rowmill.sources import versioned
 from rowmill.sources.sinks import write_text
 from rowmill.sources.tables import read_table
 from rowmill.sources.text import tag_by_file_name
@@ -96,3 +97,110 @@ def order_line_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{job_dir(spark, 'order_line_validate')}/quarantine"
     )
     return checked
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return P.latest_by_order_id(rows)
+
+
+def merge_order_lines(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
+    """Upsert order lines into the orders table at ``table_dir``, keyed by order_id.
+
+    A later line (by path, then line_no) replaces the stored row; applying
+    the same lines again changes nothing. Returns the table after the merge.
+    """
+    rows = P.order_lines(lines).select(
+        F.col("path").alias("source"), "order_id", "pid", "amount", "path", "line_no"
+    )
+    return versioned.merge(spark, table_dir, rows, "source", _latest)
+
+
+def order_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all order lines into a fresh orders table and return it."""
+    table_dir = job_dir(spark, "orders_table")
+    return merge_order_lines(spark, table_dir, read_table(spark, tables_dir, "order_records")).select(
+        "order_id", "pid", "amount", "path", "line_no"
+    )
+
+
+# Reference SQL (DuckDB, over views named order_records and product_catalog)
+# stating what the queries above return, used to test them.
+
+ORDER_FIELDS_SQL = r"""
+SELECT path, line_no, line, len(f) AS n_fields, f[1] AS order_id, f[2] AS pid, coalesce(f[3], '') AS amount
+FROM (SELECT *, CASE WHEN line = '' THEN [''] ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END AS f
+      FROM order_records)
+"""
+
+ORDER_LINES_SQL = f"SELECT * FROM ({ORDER_FIELDS_SQL}) WHERE n_fields >= 2"
+
+PRODUCT_LINES_SQL = r"""
+SELECT path, line_no, f[1] AS pid, coalesce(f[2], '') AS name
+FROM (SELECT *, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM product_catalog
+      WHERE regexp_replace(line, '\t+$', '') <> '')
+"""
+
+LAST_NAME_TABLE_SQL = f"""
+SELECT pid, name FROM (
+  SELECT pid, name, row_number() OVER (PARTITION BY pid ORDER BY path DESC, line_no DESC) AS r
+  FROM ({PRODUCT_LINES_SQL})) WHERE r = 1
+"""
+
+FIRST_NAME_TABLE_SQL = f"""
+SELECT pid, name FROM (
+  SELECT pid, name, row_number() OVER (PARTITION BY pid ORDER BY path, line_no) AS r
+  FROM ({PRODUCT_LINES_SQL})) WHERE r = 1
+"""
+
+LOOKUP_JOIN_LINES_SQL = f"""
+SELECT o.line || chr(9) || d.name AS line FROM ({ORDER_LINES_SQL}) o JOIN ({LAST_NAME_TABLE_SQL}) d USING (pid)
+"""
+
+SHUFFLE_JOIN_ROWS_SQL = f"""
+SELECT pid, o.order_id, o.amount, d.name FROM ({ORDER_LINES_SQL}) o JOIN ({FIRST_NAME_TABLE_SQL}) d USING (pid)
+"""
+
+ORPHAN_ORDERS_SQL = f"""
+SELECT path, line_no, order_id, pid FROM ({ORDER_LINES_SQL})
+WHERE pid NOT IN (SELECT pid FROM ({PRODUCT_LINES_SQL}))
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+SELECT pid, count(*) AS lines, list(name ORDER BY path, line_no) AS names,
+       list(name ORDER BY path, line_no)[1] AS first_name,
+       list(name ORDER BY path DESC, line_no DESC)[1] AS last_name
+FROM ({PRODUCT_LINES_SQL}) GROUP BY pid HAVING count(*) > 1
+"""
+
+ORDER_TOTALS_SQL = f"""
+SELECT pid, d.name, count(*) AS orders,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(amount, '[0-9]+(\\.[0-9]+)?')
+                              THEN CAST(amount AS DECIMAL(38, 9)) END), 0) AS DOUBLE) AS amount_total
+FROM ({ORDER_LINES_SQL}) o JOIN ({LAST_NAME_TABLE_SQL}) d USING (pid) GROUP BY pid, d.name
+"""
+
+ORDER_COUNTS_SQL = f"""
+SELECT pid, orders, orders / (SELECT count(*) FROM ({ORDER_LINES_SQL}))::DOUBLE AS share,
+       row_number() OVER (ORDER BY orders DESC, pid) AS pos
+FROM (SELECT pid, count(*) AS orders FROM ({ORDER_LINES_SQL}) GROUP BY pid)
+"""
+
+ORDER_STATUS_SQL = f"""
+SELECT path, line_no,
+       CASE WHEN n_fields < 2 THEN 'malformed'
+            WHEN n_fields < 3 OR NOT regexp_full_match(amount, '[0-9]+') THEN 'bad_amount'
+            WHEN pid NOT IN (SELECT pid FROM ({PRODUCT_LINES_SQL})) THEN 'unknown_product'
+            ELSE 'ok' END AS status
+FROM ({ORDER_FIELDS_SQL})
+"""
+
+LATEST_ORDERS_SQL = f"""
+SELECT order_id, pid, amount, path, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY path DESC, line_no DESC) AS r
+  FROM ({ORDER_LINES_SQL})) WHERE r = 1
+"""
+
+ENRICHED_ORDERS_SQL = f"""
+SELECT o.path, o.line_no, o.order_id, pid, o.amount, d.name
+FROM ({ORDER_LINES_SQL}) o JOIN ({LAST_NAME_TABLE_SQL}) d USING (pid)
+"""

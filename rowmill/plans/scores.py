@@ -67,3 +67,59 @@ def score_sheet_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def course_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students passing and failing per course by pooled truncated mean."""
     return S.course_pass_counts(S.pooled_truncated_means(_lines(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB, over a view named score_sheets) stating what the
+# queries above return, used to test them.
+
+# Every line split at ',' without trailing empty fields; scores parsed as integers.
+SCORE_FIELDS_SQL = r"""
+SELECT path, line_no, line, len(f) AS n_fields, f[1] AS course, f[2] AS student,
+       list_transform(f[3:], lambda x: CASE WHEN regexp_full_match(x, ' *[+-]?[0-9]+ *')
+                                       THEN TRY_CAST(trim(x) AS INTEGER) END) AS scores
+FROM (SELECT *, CASE WHEN line = '' THEN [''] ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+      FROM score_sheets)
+"""
+
+SCORE_KEPT_SQL = f"""
+SELECT * FROM ({SCORE_FIELDS_SQL})
+WHERE n_fields >= 2 AND len(list_filter(scores, lambda x: x IS NULL)) = 0
+"""
+
+SCORE_LINES_SQL = f"""
+SELECT path, line_no,
+       regexp_replace(course, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS course,
+       regexp_replace(student, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS student,
+       scores,
+       CASE WHEN len(scores) > 0 THEN CAST(list_sum(scores) AS DOUBLE) / len(scores) END AS mean
+FROM ({SCORE_KEPT_SQL})
+"""
+
+RANKED_IN_COURSE_SQL = f"""
+SELECT course, student, mean,
+       row_number() OVER (PARTITION BY course ORDER BY mean DESC NULLS LAST, student) AS pos
+FROM ({SCORE_LINES_SQL})
+"""
+
+TOP_LINE_PER_COURSE_SQL = f"SELECT course, student, mean FROM ({RANKED_IN_COURSE_SQL}) WHERE pos = 1"
+
+POOLED_MEANS_SQL = f"""
+SELECT course, student, mean, CASE WHEN mean >= 60 THEN 'pass' ELSE 'fail' END AS route FROM (
+  SELECT course, student, CAST(sum(score) // count(*) AS DOUBLE) AS mean
+  FROM (SELECT course, student, unnest(scores) AS score FROM ({SCORE_KEPT_SQL})) GROUP BY 1, 2)
+"""
+
+PASS_COUNTS_SQL = f"""
+SELECT course, count(*) FILTER (WHERE route = 'pass') AS passed,
+       count(*) FILTER (WHERE route = 'fail') AS failed, count(*) AS students
+FROM ({POOLED_MEANS_SQL}) GROUP BY course
+"""
+
+SCORE_STATUS_SQL = f"""
+SELECT path, line_no,
+       CASE WHEN n_fields < 2 OR len(list_filter(scores, lambda x: x IS NULL)) > 0 THEN 'malformed'
+            WHEN n_fields = 2 THEN 'no_scores' ELSE 'ok' END AS status,
+       CAST(CASE WHEN n_fields < 2 OR len(list_filter(scores, lambda x: x IS NULL)) > 0 THEN 0
+                 ELSE len(scores) END AS INTEGER) AS scores
+FROM ({SCORE_FIELDS_SQL})
+"""

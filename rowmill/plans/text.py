@@ -142,3 +142,78 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("*").alias("folder"), F.hll_sketch_estimate("sk").cast("double").alias("words_est")
     )
     return per_folder.unionByName(corpus)
+
+
+# Reference SQL (DuckDB, over a view named text_files) stating what the
+# queries above return, used to test them.
+
+FILE_LINES_SQL = r"""
+SELECT path, modified, unnest(arr) AS line, CAST(generate_subscripts(arr, 1) AS BIGINT) AS line_no
+FROM (SELECT path, modified,
+             CASE WHEN content = '' THEN []::VARCHAR[]
+                  ELSE regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END AS arr
+      FROM text_files)
+"""
+
+WORDS_SQL = f"""
+SELECT path, word FROM (
+  SELECT path, unnest(regexp_split_to_array(
+           regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '[ \\t\\n\\x0B\\f\\r;,.!’]')) AS word
+  FROM ({FILE_LINES_SQL}))
+WHERE regexp_full_match(word, '[A-Za-z0-9_]+')
+"""
+
+WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({WORDS_SQL}) GROUP BY word"
+
+INITIAL_BUCKETS_SQL = f"""
+SELECT word, n, CAST(CASE WHEN substr(word, 1, 1) BETWEEN 'A' AND 'G' THEN 0
+                          WHEN substr(word, 1, 1) BETWEEN 'H' AND 'N' THEN 1 ELSE 2 END AS INTEGER) AS bucket
+FROM ({WORD_COUNTS_SQL})
+"""
+
+FREQUENCY_REPORT_SQL = f"SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS pos FROM ({WORD_COUNTS_SQL})"
+
+TOP_WORDS_SQL = f"SELECT * FROM ({FREQUENCY_REPORT_SQL}) WHERE pos <= 20"
+
+WORD_FILE_COUNTS_SQL = f"SELECT word, count(*) AS n, count(DISTINCT path) AS files FROM ({WORDS_SQL}) GROUP BY word"
+
+SPACE_TOKEN_COUNTS_SQL = f"""
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM ({FILE_LINES_SQL})
+  WHERE line = '' OR rtrim(line, ' ') <> '')
+GROUP BY word
+"""
+
+DISTINCT_LINES_SQL = f"SELECT DISTINCT line FROM ({FILE_LINES_SQL})"
+
+ALL_LINES_SQL = f"SELECT line FROM ({FILE_LINES_SQL})"
+
+BLANKS_TO_TABS_SQL = f"""
+SELECT path, line_no, regexp_replace(line, '[ \\t\\x0B\\f]+', chr(9), 'g') AS line FROM ({FILE_LINES_SQL})
+"""
+
+DISTINCT_CONTENTS_SQL = "SELECT content, count(*) AS n_files FROM text_files WHERE content <> '' GROUP BY content"
+
+DUPLICATE_GROUPS_SQL = """
+SELECT min(path) AS first_path, list(path ORDER BY path) AS paths, count(*) AS files,
+       CAST(length(content) AS BIGINT) AS chars
+FROM text_files GROUP BY content HAVING count(*) > 1
+"""
+
+# Default split: runs of whitespace, ASCII or full-width comma or semicolon.
+SPLIT_ROWS_SQL = f"""
+SELECT path, line_no, CAST(generate_subscripts(pieces, 1) - 1 AS INTEGER) AS pos, unnest(pieces) AS piece
+FROM (SELECT path, line_no,
+             CASE WHEN line = '' THEN ['']
+                  WHEN regexp_replace(line, '[ \\t\\n\\x0B\\f\\r,;，；]+$', '') = '' THEN []::VARCHAR[]
+                  ELSE regexp_split_to_array(regexp_replace(line, '[ \\t\\n\\x0B\\f\\r,;，；]+$', ''),
+                                             '[ \\t\\n\\x0B\\f\\r,;，；]+') END AS pieces
+      FROM ({FILE_LINES_SQL}))
+"""
+
+FIRST_LINES_SQL = f"""
+SELECT line, first_path, first_line_no FROM (
+  SELECT line, path AS first_path, line_no AS first_line_no,
+         row_number() OVER (PARTITION BY line ORDER BY modified, path, line_no) AS r
+  FROM ({FILE_LINES_SQL})) WHERE r = 1
+"""

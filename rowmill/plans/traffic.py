@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmill.operators import traffic as T
 from rowmill.plans.common import job_dir, materialize, read_tsv
+from rowmill.sources import versioned
 from rowmill.sources.sinks import write_bucketed_text, write_text
 from rowmill.sources.tables import read_table
 
@@ -122,3 +123,97 @@ def approx_distinct_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of per-phone total traffic."""
     return T.per_phone_quantiles(traffic_totals(spark, tables_dir), [0.5, 0.9, 0.99])
+
+
+def _sum_totals(rows: DataFrame) -> DataFrame:
+    return T.phone_totals(rows.select("phone", "up", "down"))
+
+
+def merge_traffic_files(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
+    """Merge traffic log lines into the per-phone totals table at ``table_dir``.
+
+    Files merged before are skipped (the table records merged paths), so a
+    rerun after a stop, or a repeated batch, never counts a file twice.
+    Returns the table after the merge.
+    """
+    records = T.traffic_records(lines).select("path", "phone", "up", "down")
+    return versioned.merge(spark, table_dir, records, "path", _sum_totals)
+
+
+# Reference SQL (DuckDB, over a view named traffic_log) stating what the
+# queries above return, used to test them.
+
+# Fields of every line: trailing empty fields dropped, up/down read from the end.
+TRAFFIC_FIELDS_SQL = r"""
+SELECT path, line_no, line, arrived, f[2] AS phone, f[3] AS time_text,
+       CASE WHEN len(f) >= 3 AND regexp_full_match(f[-3], ' *[+-]?[0-9]+ *')
+            THEN TRY_CAST(trim(f[-3]) AS BIGINT) END AS up,
+       CASE WHEN len(f) >= 3 AND regexp_full_match(f[-2], ' *[+-]?[0-9]+ *')
+            THEN TRY_CAST(trim(f[-2]) AS BIGINT) END AS down,
+       CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_STRPTIME(f[3], '%Y-%m-%d %H:%M:%S') END AS event_time
+FROM (SELECT *, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM traffic_log)
+"""
+
+TRAFFIC_RECORDS_SQL = f"""
+SELECT path, line_no, phone, up, down, up + down AS total
+FROM ({TRAFFIC_FIELDS_SQL}) WHERE up IS NOT NULL AND down IS NOT NULL AND length(phone) = 11
+"""
+
+TRAFFIC_STATUS_SQL = f"""
+SELECT path, line_no,
+       CASE WHEN up IS NULL OR down IS NULL THEN 'malformed'
+            WHEN length(phone) <> 11 THEN 'bad_phone' ELSE 'ok' END AS status
+FROM ({TRAFFIC_FIELDS_SQL})
+"""
+
+PHONE_TOTALS_SQL = f"""
+SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM ({TRAFFIC_RECORDS_SQL}) GROUP BY phone
+"""
+
+SORTED_REPORT_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY total DESC, up, phone) AS pos FROM ({PHONE_TOTALS_SQL})
+"""
+
+PREFIX_BUCKET_REPORT_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY total DESC, up, phone) AS pos FROM (
+  SELECT *, CAST(CASE substr(phone, 1, 3) WHEN '135' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2
+                 WHEN '138' THEN 3 ELSE 4 END AS INTEGER) AS bucket FROM ({PHONE_TOTALS_SQL}))
+"""
+
+TOP_PHONES_SQL = f"SELECT * FROM ({SORTED_REPORT_SQL}) WHERE pos <= 10"
+
+PREFIX_TOTALS_SQL = f"""
+SELECT bucket, count(DISTINCT phone) AS phones, CAST(sum(up) AS BIGINT) AS up,
+       CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM (SELECT *, CAST(CASE substr(phone, 1, 3) WHEN '135' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2
+                     WHEN '138' THEN 3 ELSE 4 END AS INTEGER) AS bucket FROM ({TRAFFIC_RECORDS_SQL}))
+GROUP BY bucket
+"""
+
+DAILY_TOTALS_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, phone, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up,
+       CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM ({TRAFFIC_FIELDS_SQL})
+WHERE up IS NOT NULL AND down IS NOT NULL AND length(phone) = 11 AND event_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATE_LINES_SQL = f"""
+SELECT path, line_no, event_time, arrived,
+       CAST(date_diff('microsecond', event_time, arrived) // 60000000 AS BIGINT) AS delay_minutes
+FROM ({TRAFFIC_FIELDS_SQL})
+WHERE event_time IS NOT NULL AND date_diff('microsecond', event_time, arrived) > 30 * 60000000
+"""
+
+TRAFFIC_WINDOWS_SQL = f"""
+SELECT time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start, phone, count(*) AS lines,
+       CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM ({TRAFFIC_FIELDS_SQL})
+WHERE up IS NOT NULL AND down IS NOT NULL AND length(phone) = 11 AND event_time IS NOT NULL
+  AND date_diff('microsecond', event_time, arrived) <= 30 * 60000000
+GROUP BY 1, 2
+"""
