@@ -96,7 +96,7 @@ def bloom_build(members: DataFrame, blocks: int, k: int) -> DataFrame:
     block, bits = _bloom_addresses(F.col("line"), blocks, k)
     set_bits = members.select(block.alias("block"), F.explode(bits).alias("bit"))
     per_word = set_bits.groupBy("block", F.floor(F.col("bit") / 64).cast("int").alias("word")).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.pmod("bit", F.lit(64)))).alias("mask")
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("bit", F.lit(64)))).alias("mask")
     )
     words = F.transform(
         F.sequence(F.lit(0), F.lit(WORDS_PER_BLOCK - 1)),
@@ -132,9 +132,9 @@ def bloom_probe(probes: DataFrame, summary: DataFrame, blocks: int, k: int, *, b
     joined = p.join(s, "_block", "left")
     hit = F.forall(
         "_bits",
-        lambda b: F.shiftright(
+        lambda b: F.bit_get(
             F.element_at("words", F.floor(b / 64).cast("int") + 1), F.pmod(b, F.lit(64))
-        ).bitwiseAND(F.lit(1)) == 1,
+        ) == 1,
     )
     return joined.withColumn("maybe_present", F.coalesce(hit, F.lit(False))).drop(
         "_block", "_bits", "words"

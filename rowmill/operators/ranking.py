@@ -64,9 +64,7 @@ def with_positions(
         carry = F.broadcast(carry)
     joined = s.join(carry, keys, "inner")
     pos = F.col("_rm_carry") + F.col(_LOCAL) - F.col("_rm_first") + 1
-    return joined.withColumn(name, pos.cast("bigint")).drop(
-        _SLICE, _LOCAL, "_rm_first", "_rm_carry"
-    )
+    return joined.select(*df.columns, pos.cast("bigint").alias(name))
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, name: str = "pos") -> DataFrame:

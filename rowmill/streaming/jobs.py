@@ -68,7 +68,10 @@ def traffic_windows(
         .withColumn("event_instant", F.timestamp_micros(epoch_us))
         .withWatermark("event_instant", watermark)
     )
-    on_time = marked.where(~F.col("late") & (F.col("status") == "ok"))
+    # The watermark follows the event time of every parsed line, valid or not. The
+    # filter is one predicate on the event time, so it stays above the watermark.
+    keep = F.when(F.col("event_instant").isNotNull(), ~F.col("late") & (F.col("status") == "ok"))
+    on_time = marked.where(keep)
     start_ntz = F.expr("timestampadd(MICROSECOND, unix_micros(w.start), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
     windows = (
         on_time.groupBy(F.window("event_instant", window).alias("w"), "phone")
