@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowmill.session import work_root
+
 _SLICE = "_rm_slice"
 _LOCAL = "_rm_local"
 
@@ -48,7 +50,11 @@ def with_positions(
     arbitrary but consecutive way.
     """
     group = group or []
-    s = sorted_slices(df, order, slices)
+    # Slice boundaries come from sampling, which differs between two reads of
+    # the same plan; the sorted, numbered slices are therefore stored once in
+    # the checkpoint folder and both the counts and the rows read that copy.
+    work_root(df.sparkSession)
+    s = sorted_slices(df, order, slices).checkpoint(eager=True)
     keys = [_SLICE, *group]
     counts = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rm_n"), F.min(_LOCAL).alias("_rm_first")
