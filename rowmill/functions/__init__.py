@@ -13,6 +13,7 @@ from rowmill.functions.text import (
     parse_utc_seconds,
     split_fields,
     trim_control,
+    with_parsed,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "parse_utc_seconds",
     "split_fields",
     "trim_control",
+    "with_parsed",
 ]

@@ -121,3 +121,14 @@ def is_plain_ipv4(c: Column | str) -> Column:
     """True for four decimal numbers 0-255 joined by '.', without leading zeros or spaces."""
     octet = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9][0-9]|[0-9])"
     return _col(c).rlike(rf"\A{octet}\.{octet}\.{octet}\.{octet}\z")
+
+
+def with_parsed(df, **columns: Column):
+    """Add ``columns`` to ``df``, each computed once per row.
+
+    The values pass through a one-row ``inline`` generator. Filters on them
+    are then applied after it, instead of being pushed below with every use
+    of an expensive expression (a regex split, say) copied into the condition.
+    """
+    parsed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*df.columns, F.inline(F.array(parsed)))

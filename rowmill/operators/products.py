@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.text import parse_decimal_amount, parse_long, split_fields
+from rowmill.functions.text import parse_decimal_amount, parse_long, split_fields, with_parsed
 from rowmill.operators.joins import join_lookup
 from rowmill.operators.ranking import with_positions
 
@@ -20,14 +20,14 @@ PRODUCT_FILE_MARK = "product"
 
 def order_fields(lines: DataFrame) -> DataFrame:
     """Add order_id, pid, amount ('' when absent) and n_fields to raw order lines."""
-    f = lines.withColumn("_f", split_fields("line", "\t"))
-    return f.select(
-        *lines.columns,
-        F.size("_f").alias("n_fields"),
-        F.try_element_at("_f", F.lit(1)).alias("order_id"),
-        F.try_element_at("_f", F.lit(2)).alias("pid"),
-        F.coalesce(F.try_element_at("_f", F.lit(3)), F.lit("")).alias("amount"),
-    )
+    split = with_parsed(lines, _f=split_fields("line", "\t"))
+    return with_parsed(
+        split,
+        n_fields=F.size("_f"),
+        order_id=F.try_element_at("_f", F.lit(1)),
+        pid=F.try_element_at("_f", F.lit(2)),
+        amount=F.coalesce(F.try_element_at("_f", F.lit(3)), F.lit("")),
+    ).drop("_f")
 
 
 def order_lines(lines: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def order_lines(lines: DataFrame) -> DataFrame:
 
 def product_lines(lines: DataFrame) -> DataFrame:
     """Non-empty product lines: (path, line_no, pid, name), name '' when absent."""
-    f = lines.where(F.col("line") != "").withColumn("_f", split_fields("line", "\t"))
-    return f.where(F.size("_f") >= 1).select(
+    split = with_parsed(lines.where(F.col("line") != ""), _f=split_fields("line", "\t"))
+    return split.where(F.size("_f") >= 1).select(
         "path",
         "line_no",
         F.element_at("_f", 1).alias("pid"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.text import parse_int, split_fields, trim_control
+from rowmill.functions.text import parse_int, split_fields, trim_control, with_parsed
 from rowmill.operators.ranking import with_positions
 
 PASS_MARK = 60
@@ -23,16 +23,16 @@ def score_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     status is 'malformed' (under 2 fields, or a score that is not an integer),
     'no_scores' (exactly 2 fields) or 'ok'.
     """
-    with_f = lines.withColumn("_f", split_fields(line_col, ","))
+    split = with_parsed(lines, _f=split_fields(line_col, ","))
     n = F.size("_f")
     raw_scores = F.slice("_f", 3, F.greatest(n - 2, F.lit(0)))
-    parsed = with_f.select(
-        *lines.columns,
-        n.alias("n_fields"),
-        F.try_element_at("_f", F.lit(1)).alias("course"),
-        F.try_element_at("_f", F.lit(2)).alias("student"),
-        F.when(n >= 2, F.transform(raw_scores, parse_int)).alias("scores"),
-    )
+    parsed = with_parsed(
+        split,
+        n_fields=n,
+        course=F.try_element_at("_f", F.lit(1)),
+        student=F.try_element_at("_f", F.lit(2)),
+        scores=F.when(n >= 2, F.transform(raw_scores, parse_int)),
+    ).drop("_f")
     bad = F.col("scores").isNull() | F.exists("scores", lambda s: s.isNull())
     status = F.when(bad, "malformed").when(F.col("n_fields") == 2, "no_scores").otherwise("ok")
     return parsed.withColumn("status", status)

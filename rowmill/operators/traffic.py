@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.text import parse_long, parse_utc_seconds, split_fields
+from rowmill.functions.text import parse_long, parse_utc_seconds, split_fields, with_parsed
 from rowmill.operators.ranking import top_n, with_positions
 
 PHONE_LENGTH = 11
@@ -27,19 +27,17 @@ def traffic_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     status is 'malformed' (under 3 fields, or up/down not a 64-bit integer),
     'bad_phone' (phone not exactly 11 characters) or 'ok'.
     """
-    f = split_fields(line_col, "\t")
-    out = lines.withColumn("_f", f)
+    split = with_parsed(lines, _f=split_fields(line_col, "\t"))
     n = F.size("_f")
-    up = parse_long(F.try_element_at("_f", F.lit(-3)))
-    down = parse_long(F.try_element_at("_f", F.lit(-2)))
-    out = out.select(
-        *lines.columns,
-        F.try_element_at("_f", F.lit(2)).alias("phone"),
-        F.when(n >= 3, up).alias("up"),
-        F.when(n >= 3, down).alias("down"),
-        parse_utc_seconds(F.try_element_at("_f", F.lit(3))).alias("event_time"),
-        F.try_element_at("_f", F.lit(3)).alias("_time_text"),
-    )
+    time_text = F.try_element_at("_f", F.lit(3))
+    out = with_parsed(
+        split,
+        phone=F.try_element_at("_f", F.lit(2)),
+        up=F.when(n >= 3, parse_long(F.try_element_at("_f", F.lit(-3)))),
+        down=F.when(n >= 3, parse_long(F.try_element_at("_f", F.lit(-2)))),
+        event_time=parse_utc_seconds(time_text),
+        _time_text=time_text,
+    ).drop("_f")
     status = (
         F.when(F.col("up").isNull() | F.col("down").isNull(), "malformed")
         .when(F.length("phone") != PHONE_LENGTH, "bad_phone")
