@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.functions.text import with_parsed
+
 # Default split pattern: one or more whitespace, ASCII or full-width comma or semicolon characters.
 DEFAULT_SPLIT_PATTERN = r"[\s,;，；]+"
 
@@ -39,19 +41,17 @@ def split_to_rows(lines: DataFrame, pattern: str = DEFAULT_SPLIT_PATTERN, limit:
     """
     keys = [c for c in lines.columns if c != "line"]
     if limit is not None and limit > 0:
-        pieces = F.split("line", pattern, limit)
-    else:
-        parts = F.split("line", pattern, -1)
-        nonempty = F.array_position(
-            F.reverse(F.transform(parts, lambda p: p != "")), F.lit(True)
-        )
-        keep = F.size(parts) - nonempty + 1
-        pieces = (
-            F.when(F.col("line") == "", F.array(F.lit("")))
-            .when(nonempty == 0, F.array().cast("array<string>"))
-            .otherwise(F.slice(parts, 1, keep))
+        return lines.select(*keys, F.posexplode(F.split("line", pattern, limit)).alias("pos", "piece")).withColumn(
+            "pos", F.col("pos").cast("int")
         )
-    return lines.select(*keys, F.posexplode(pieces).alias("pos", "piece")).withColumn(
+    parts = with_parsed(lines, _parts=F.split("line", pattern, -1))
+    last_nonempty = F.array_position(F.reverse(F.transform("_parts", lambda p: p != "")), F.lit(True))
+    pieces = (
+        F.when(F.col("line") == "", F.array(F.lit("")))
+        .when(last_nonempty == 0, F.array().cast("array<string>"))
+        .otherwise(F.slice("_parts", 1, F.size("_parts") - last_nonempty + 1))
+    )
+    return parts.select(*keys, F.posexplode(pieces).alias("pos", "piece")).withColumn(
         "pos", F.col("pos").cast("int")
     )
 
