@@ -147,12 +147,11 @@ def late_lines(lines: DataFrame, max_delay_minutes: int = 30) -> DataFrame:
     Returns (path, line_no, event_time, arrived, delay_minutes), the delay in
     whole minutes rounded down.
     """
-    parsed = lines.select(
-        "path",
-        "line_no",
-        "arrived",
-        parse_utc_seconds(F.try_element_at(split_fields("line", "\t"), F.lit(3))).alias("event_time"),
+    split = with_parsed(
+        lines.select("path", "line_no", "arrived", "line"),
+        _time_text=F.try_element_at(split_fields("line", "\t"), F.lit(3)),
     )
+    parsed = with_parsed(split, event_time=parse_utc_seconds("_time_text"))
     delay_us = F.expr("timestampdiff(MICROSECOND, event_time, arrived)")
     return parsed.where(delay_us > max_delay_minutes * 60_000_000).select(
         "path",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowmill.operators import products as P
 from rowmill.operators.joins import join_lookup
 from rowmill.plans.common import job_dir, materialize
+from rowmill.session import work_root
 from rowmill.sources import versioned
 from rowmill.sources.sinks import write_text
 from rowmill.sources.tables import read_table
@@ -27,9 +28,14 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.product_table(_products(spark, tables_dir), keep="last")
 
 
+def product_dimension_path(spark: SparkSession) -> str:
+    """Where the product lookup table lives, below the shared work folder."""
+    return f"{work_root(spark)}/rowmill-tables/product_dimension"
+
+
 def product_dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the lookup table and store it (replacing any earlier version) for later joins."""
-    out = f"{job_dir(spark, 'product_dimension')}/table"
+    """Build the lookup table and store it for later joins, replacing any earlier version."""
+    out = product_dimension_path(spark)
     product_dimension(spark, tables_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
