@@ -21,20 +21,24 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    app = sc.applicationId
-    if app not in _LOCAL_ROOTS:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-            )
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+        )
+    key = spark.conf.get("spark.app.id", "") or master
+    if key not in _LOCAL_ROOTS:
         folder = tempfile.mkdtemp(prefix="rowmill-")
-        sc.setCheckpointDir(folder)
-        _LOCAL_ROOTS[app] = folder
-    return _LOCAL_ROOTS[app]
+        if sc is not None:
+            sc.setCheckpointDir(folder)
+        _LOCAL_ROOTS[key] = folder
+    return _LOCAL_ROOTS[key]
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -58,9 +58,12 @@ def write_bucketed_text(
         .text(path)
     )
     spark = df.sparkSession
+    # The written folders are known from the file listing alone; no data is read.
+    marker = f"/{bucket_col}="
     written = {
-        r[0]
-        for r in spark.read.text(path).select(bucket_col).distinct().collect()
+        int(f.split(marker, 1)[1].split("/", 1)[0])
+        for f in spark.read.text(path).inputFiles()
+        if marker in f
     }
     for b in range(buckets):
         if b not in written:

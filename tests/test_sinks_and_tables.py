@@ -107,3 +107,52 @@ def test_stream_resumes_without_double_counting(spark, tmp_dir):
         jobs.traffic_totals(stream, table, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in jobs.read_traffic_totals(spark, table).collect())
     assert got == [("13500000001", 11, 22, 33), ("13700000003", 1, 1, 2)]
+
+
+def test_window_stream_sets_late_lines_aside(spark, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    schema = "path string, line_no long, line string, arrived timestamp_ntz"
+    rows = [
+        ("/a", 1, "1\t13500000001\t2026-11-01 10:01:00\t1\t2\t0", "2026-11-01 10:05:00"),
+        ("/a", 2, "2\t13500000001\t2026-11-01 10:09:59\t10\t20\t0", "2026-11-01 10:05:00"),
+        ("/a", 3, "3\t13500000001\t2026-11-01 08:00:00\t5\t5\t0", "2026-11-01 10:05:00"),
+        ("/b", 1, "4\t13600000002\t2026-11-01 10:10:00\t7\t7\t0", "2026-11-01 10:20:00"),
+        ("/b", 2, "5\t13600000002\tnot a time\t7\t7\t0", "2026-11-01 10:20:00"),
+        # Made up for the test: an end-of-input line far in the future that closes every window.
+        ("/z", 1, "0\t-\t2100-01-01 00:00:00\t-\t0\t0\t0", "2100-01-01 00:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "path string, line_no long, line string, arrived string").withColumn(
+        "arrived", F.col("arrived").cast("timestamp_ntz")
+    )
+    for p in ("/a", "/b", "/z", "/z"):
+        df.where(F.col("path") == p).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        for q in jobs.traffic_windows(stream, f"{tmp_dir}/w", f"{tmp_dir}/late", f"{tmp_dir}/ckpt"):
+            q.awaitTermination()
+    windows = sorted(
+        (str(r.window_start), r.phone, r.lines, r.total)
+        for r in spark.read.parquet(f"{tmp_dir}/w").collect()
+    )
+    assert windows == [
+        ("2026-11-01 10:00:00", "13500000001", 2, 33),
+        ("2026-11-01 10:10:00", "13600000002", 1, 14),
+    ]
+    late = [(r.path, r.line_no) for r in spark.read.parquet(f"{tmp_dir}/late").collect()]
+    assert late == [("/a", 3)]
+
+
+def test_first_seen_lines_stream_across_restart(spark, tmp_dir):
+    landing = f"{tmp_dir}/files"
+    schema = "path string, content string, modified timestamp_ntz"
+    batches = [
+        [("/p/1", "a\nb\n", "2026-11-01 00:00:00"), ("/p/0", "b\n", "2026-11-01 00:00:00")],
+        [("/p/2", "a\nc", "2026-11-02 00:00:00")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, "path string, content string, modified string").withColumn(
+            "modified", F.col("modified").cast("timestamp_ntz")
+        ).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        jobs.distinct_lines(stream, f"{tmp_dir}/lines", f"{tmp_dir}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_first_lines(spark, f"{tmp_dir}/lines").collect())
+    assert got == [("a", "/p/1", 1), ("b", "/p/0", 1), ("c", "/p/2", 2)]
