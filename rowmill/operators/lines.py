@@ -68,15 +68,20 @@ def distinct_contents(files: DataFrame) -> DataFrame:
 def duplicate_groups(files: DataFrame) -> DataFrame:
     """(first_path, paths, files, chars) for each content held by two or more files.
 
-    Only contents that repeat have their paths gathered: a first pass counts
-    files per content and the paths of single-copy files are never collected.
+    Files are grouped by the SHA-256 digest and length of their content, so
+    only 40 bytes per file cross the shuffle instead of the file itself. Only
+    contents that repeat have their paths gathered.
     """
-    counts = files.groupBy("content").agg(F.count(F.lit(1)).alias("files"))
+    keyed = files.select(
+        "path",
+        F.sha2(F.col("content"), 256).alias("_digest"),
+        F.length("content").cast("bigint").alias("chars"),
+    )
+    counts = keyed.groupBy("_digest", "chars").agg(F.count(F.lit(1)).alias("files"))
     repeated = counts.where(F.col("files") > 1)
-    dup_files = files.select("path", "content").join(repeated, "content", "inner")
-    return dup_files.groupBy("content").agg(
+    dup_files = keyed.join(repeated, ["_digest", "chars"], "inner")
+    return dup_files.groupBy("_digest", "chars").agg(
         F.min("path").alias("first_path"),
         F.sort_array(F.collect_list("path")).alias("paths"),
         F.count(F.lit(1)).alias("files"),
-        F.length(F.first("content")).cast("bigint").alias("chars"),
-    ).drop("content")
+    ).select("first_path", "paths", "files", "chars")
