@@ -2,6 +2,9 @@
 
 from rowmill.sources.tables import read_table
 from rowmill.sources.text import (
+    delimited_fields,
+    file_lines,
+    file_listing,
     read_text_lines,
     read_whole_files,
     tag_by_file_name,
@@ -17,6 +20,9 @@ from rowmill.sources.sinks import (
 
 __all__ = [
     "copy_text_if_absent",
+    "delimited_fields",
+    "file_lines",
+    "file_listing",
     "read_table",
     "read_text_lines",
     "read_whole_files",
