@@ -69,7 +69,7 @@ def ip_list_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("path", "line_no", "status")
 
 
-# Reference SQL (DuckDB, over a view named ip_lists) stating what the queries
+# Expected-result SQL (DuckDB, over a view named ip_lists) stating what the queries
 # above return, used to test them.
 
 MOST_FREQUENT_SQL = """

@@ -129,7 +129,7 @@ def order_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named order_records and product_catalog)
+# Expected-result SQL (DuckDB, over views named order_records and product_catalog)
 # stating what the queries above return, used to test them.
 
 ORDER_FIELDS_SQL = r"""

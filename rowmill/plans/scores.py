@@ -69,7 +69,7 @@ def course_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.course_pass_counts(S.pooled_truncated_means(_lines(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB, over a view named score_sheets) stating what the
+# Expected-result SQL (DuckDB, over a view named score_sheets) stating what the
 # queries above return, used to test them.
 
 # Every line split at ',' without trailing empty fields; scores parsed as integers.

@@ -144,7 +144,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_folder.unionByName(corpus)
 
 
-# Reference SQL (DuckDB, over a view named text_files) stating what the
+# Expected-result SQL (DuckDB, over a view named text_files) stating what the
 # queries above return, used to test them.
 
 FILE_LINES_SQL = r"""

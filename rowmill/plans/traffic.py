@@ -140,7 +140,7 @@ def merge_traffic_files(spark: SparkSession, table_dir: str, lines: DataFrame) -
     return versioned.merge(spark, table_dir, records, "path", _sum_totals)
 
 
-# Reference SQL (DuckDB, over a view named traffic_log) stating what the
+# Expected-result SQL (DuckDB, over a view named traffic_log) stating what the
 # queries above return, used to test them.
 
 # Fields of every line: trailing empty fields dropped, up/down read from the end.

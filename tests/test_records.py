@@ -1,4 +1,7 @@
-"""Hand-sized cases for traffic, score, order/product and address operators."""
+"""Hand-sized cases for traffic, score, order/product and address operators.
+
+All rows (phones, names, addresses) are made up for the tests.
+"""
 
 import datetime as dt
 

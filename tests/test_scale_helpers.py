@@ -1,4 +1,7 @@
-"""Helpers built for skew and scale, checked against brute force on small made-up rows."""
+"""Helpers built for skew and scale, checked against brute force on small made-up rows.
+
+Addresses and keys are generated for the tests and stand for nothing real.
+"""
 
 import random
 from collections import Counter

@@ -1,4 +1,7 @@
-"""Written files, upsert tables and streams on small made-up inputs."""
+"""Written files, upsert tables and streams on small made-up inputs.
+
+Phones, order ids and paths are made up for the tests.
+"""
 
 import bz2
 import glob
