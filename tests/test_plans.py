@@ -45,8 +45,9 @@ def test_no_python_in_batch_plans(spark, data_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_common_values_deduplicate_before_the_join(spark, data_dir):
+def test_common_values_combine_before_every_shuffle(spark, data_dir):
     plan = _plan(addresses.common_ips(spark, f"{data_dir}/sf0.01"))
     assert "LeftSemi" in plan
-    join_inputs = plan.split("LeftSemi", 1)[1]
-    assert join_inputs.count("HashAggregate") >= 4
+    # Each side's exchange sits between a partial and a final aggregate.
+    for part in plan.split("Exchange hashpartitioning")[1:]:
+        assert part.split("\n", 2)[1].strip().startswith("+- HashAggregate")
