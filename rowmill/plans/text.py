@@ -10,7 +10,7 @@ from rowmill.operators import words as W
 from rowmill.plans.common import job_dir, materialize, read_tsv
 from rowmill.sources.sinks import copy_text_if_absent, write_bucketed_text, write_text
 from rowmill.sources.tables import read_table
-from rowmill.sources.text import file_lines, read_text_lines
+from rowmill.sources.text import file_lines, file_split_settings, read_text_lines
 
 SMALL_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -40,8 +40,9 @@ def small_files_wordcount_job(spark: SparkSession, input_path: str) -> DataFrame
 
     Writes 'word<TAB>n' lines in ascending word order and returns the counts.
     """
-    lines = read_text_lines(spark, input_path, max_split_bytes=SMALL_SPLIT_BYTES, open_cost_bytes=0)
-    counts = materialize(W.count_words(W.words_of_lines(lines)))
+    with file_split_settings(spark, SMALL_SPLIT_BYTES):
+        lines = read_text_lines(spark, input_path)
+        counts = materialize(W.count_words(W.words_of_lines(lines)))
     write_text(counts.orderBy("word"), job_dir(spark, "small_files_wordcount_job"), "word", "n")
     return counts
 
@@ -95,11 +96,12 @@ def compact_small_text_files(spark: SparkSession, input_path: str, target_bytes:
     The number of files is the dataset's size divided by ``target_bytes``;
     rows are dealt round-robin, so files come out close to equal.
     """
-    lines = read_text_lines(spark, input_path, max_split_bytes=target_bytes, open_cost_bytes=0)
-    size = lines.select(F.sum(F.octet_length("line") + 1)).first()[0] or 0
-    n_files = max(1, -(-int(size) // target_bytes))
     out = job_dir(spark, "compact_small_text_files")
-    lines.select(F.col("line").alias("value")).repartition(n_files).write.mode("errorifexists").text(out)
+    with file_split_settings(spark, target_bytes):
+        lines = read_text_lines(spark, input_path)
+        size = lines.select(F.sum(F.octet_length("line") + 1)).first()[0] or 0
+        n_files = max(1, -(-int(size) // target_bytes))
+        lines.select(F.col("line").alias("value")).repartition(n_files).write.mode("errorifexists").text(out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 

@@ -5,6 +5,7 @@ from rowmill.sources.text import (
     delimited_fields,
     file_lines,
     file_listing,
+    file_split_settings,
     read_text_lines,
     read_whole_files,
     tag_by_file_name,
@@ -23,6 +24,7 @@ __all__ = [
     "delimited_fields",
     "file_lines",
     "file_listing",
+    "file_split_settings",
     "read_table",
     "read_text_lines",
     "read_whole_files",
