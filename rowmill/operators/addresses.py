@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.text import is_plain_ipv4
-from rowmill.operators.joins import join_lookup
+from rowmill.operators.joins import join_lookup, salted_join
 
 
 def value_counts(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -121,15 +121,18 @@ def bloom_probe(probes: DataFrame, summary: DataFrame, blocks: int, k: int, *, b
 
     The summary is broadcast when it fits ``broadcast_bytes`` (it holds 72
     bytes per block, known before building); otherwise the probes shuffle on
-    the block number.
+    the block number, with frequent blocks salted.
     """
     block, bits = _bloom_addresses(F.col("line"), blocks, k)
     p = probes.withColumn("_block", block).withColumn("_bits", bits)
     s = summary.withColumnRenamed("block", "_block")
     limit = broadcast_bytes if broadcast_bytes is not None else 256 * 1024 * 1024
     if blocks * (WORDS_PER_BLOCK * 8 + 16) <= limit:
-        s = F.broadcast(s)
-    joined = p.join(s, "_block", "left")
+        joined = p.join(F.broadcast(s), "_block", "left")
+    else:
+        # A frequent probe value always lands in the same block; salting
+        # spreads that block's probes over several tasks.
+        joined = salted_join(p, s, "_block", "left")
     hit = F.forall(
         "_bits",
         lambda b: F.bit_get(

@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:

@@ -78,3 +78,13 @@ def test_heavy_hitters_against_exact_counts(spark):
         if c < 0.005 * n:
             assert v not in got
     assert all(abs(est - exact[v]) <= 0.005 * n for v, est in got.items())
+
+
+def test_bloom_probe_by_shuffle_equals_broadcast(spark):
+    members = spark.createDataFrame([(f"m{i}",) for i in range(500)], "line string")
+    probes = spark.createDataFrame([(f"m{i % 700}",) for i in range(2000)] + [("m1",)] * 500, "line string")
+    blocks, k = A.bloom_shape(500)
+    summary = A.bloom_build(members, blocks, k)
+    small = Counter(tuple(r) for r in A.bloom_probe(probes, summary, blocks, k).collect())
+    shuffled = Counter(tuple(r) for r in A.bloom_probe(probes, summary, blocks, k, broadcast_bytes=0).collect())
+    assert small == shuffled
