@@ -18,6 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowmill.operators.joins import join_lookup
+
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Merge numbers committed so far, ascending (empty for a new table)."""
@@ -62,7 +64,9 @@ def merge(
     """
     versions = committed_versions(spark, table_dir)
     done = merged_sources(spark, table_dir)
-    fresh = rows if done is None else rows.join(done, source_col, "left_anti")
+    # One source (a large file) may hold many rows: the lookup join measures
+    # the list of merged sources before broadcasting it and salts hot ones.
+    fresh = rows if done is None else join_lookup(rows, done.distinct(), source_col, "left_anti")
     new_sources = fresh.select(source_col).distinct()
     if new_sources.isEmpty():
         current = read_current(spark, table_dir)

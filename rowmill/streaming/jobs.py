@@ -10,7 +10,7 @@ from rowmill.functions.text import content_lines
 from rowmill.operators import traffic as T
 from rowmill.operators.products import order_lines
 from rowmill.operators.words import words_of_files
-from rowmill.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
+from rowmill.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes, join_lookup
 from rowmill.streaming.keyed_log import batch_writer, read_batches, read_latest
 
 TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint"
@@ -129,7 +129,7 @@ def read_address_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     best = counts.groupBy("list_name").agg(
         F.min_by("line", F.struct((-F.col("n")).alias("neg_n"), F.col("line").alias("line"))).alias("_top")
     )
-    return counts.join(best, "list_name", "left").select(
+    return join_lookup(counts, best, "list_name", "left").select(
         "list_name", "line", "n", F.coalesce(F.col("line") == F.col("_top"), F.lit(False)).alias("top")
     )
 
