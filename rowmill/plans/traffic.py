@@ -48,6 +48,11 @@ def traffic_log_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fields.select("path", "line_no", "status")
 
 
+def traffic_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(status, lines): how many log lines are ok, have a bad phone or are malformed."""
+    return T.traffic_fields(_lines(spark, tables_dir)).groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(phone, up, down, total) per phone."""
     return T.phone_totals(T.traffic_records(_lines(spark, tables_dir)))
@@ -217,3 +222,5 @@ WHERE up IS NOT NULL AND down IS NOT NULL AND length(phone) = 11 AND event_time
   AND date_diff('microsecond', event_time, arrived) <= 30 * 60000000
 GROUP BY 1, 2
 """
+
+STATUS_COUNTS_SQL = f"SELECT status, count(*) AS lines FROM ({TRAFFIC_STATUS_SQL}) GROUP BY status"
