@@ -34,7 +34,11 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"rowmill {args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"rowmill {args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     try:
         df = RUNNABLE[args.query](spark, args.tables_dir)
         print(f"{args.query}: {df.count()} rows")
