@@ -19,13 +19,34 @@ IP_SCHEMA = "list_name string, line string, n bigint"
 FIRST_LINES_SCHEMA = "line string, first_path string, first_line_no bigint"
 
 
-def _start(df_writer, checkpoint: str, once: bool) -> StreamingQuery:
+def _start(df_writer, checkpoint: str, once: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets how many partitions hold its state.
+
+    The count is taken from the session when a checkpoint is first used and
+    kept by the checkpoint afterwards; the session value is restored at once.
+    """
     w = df_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
-def traffic_totals(lines: DataFrame, table_dir: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
+    if state_partitions is None:
+        return w.start()
+    spark = SparkSession.active()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def traffic_totals(
+    lines: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    *,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running per-phone totals upserted into the keyed table at ``table_dir``.
 
     Sums live in the state store of the checkpoint; each batch writes only
@@ -33,7 +54,7 @@ def traffic_totals(lines: DataFrame, table_dir: str, checkpoint: str, *, once: b
     """
     totals = T.phone_totals(T.traffic_records(lines))
     writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, state_partitions)
 
 
 def read_traffic_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -50,6 +71,7 @@ def traffic_windows(
     max_delay_minutes: int = 30,
     watermark: str = "1 hour",
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Ten-minute event-time windows per phone, plus a side output of late lines.
 
@@ -93,6 +115,7 @@ def traffic_windows(
         windows.writeStream.outputMode("append").foreachBatch(batch_writer(windows_dir)),
         f"{checkpoint_dir}/windows",
         once,
+        state_partitions,
     )
     late_rows = fields.where(
         F.coalesce(delay > max_delay_minutes * 60_000_000, F.lit(False))
@@ -105,22 +128,36 @@ def traffic_windows(
     return q1, q2
 
 
-def word_counts(files: DataFrame, table_dir: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
+def word_counts(
+    files: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    *,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running word counts over streamed whole files, upserted by word."""
     counts = words_of_files(files).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_latest(spark, table_dir, ["word"], WORDS_SCHEMA)
 
 
-def address_counts(lines: DataFrame, table_dir: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
+def address_counts(
+    lines: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    *,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running counts per (list_name, line), upserted in place."""
     counts = lines.groupBy("list_name", "line").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, state_partitions)
 
 
 def read_address_counts(spark: SparkSession, table_dir: str) -> DataFrame:
