@@ -171,34 +171,46 @@ def read_address_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def _first_lines_writer(spark: SparkSession, table_dir: str):
+def _write_new_lines(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(
-            "path", "modified", F.posexplode(content_lines("content")).alias("pos", "line")
-        )
-        order = F.struct("modified", "path", "pos")
-        first = lines.groupBy("line").agg(F.min_by(F.struct("path", "pos"), order).alias("_f")).select(
+        fresh = batch.where(F.col("_seen_from") == F.col("_seen_to")).select(
             "line",
-            F.col("_f.path").alias("first_path"),
-            (F.col("_f.pos") + 1).cast("bigint").alias("first_line_no"),
+            F.col("_first.path").alias("first_path"),
+            F.col("_first.line_no").alias("first_line_no"),
         )
-        seen = read_batches(spark, table_dir, FIRST_LINES_SCHEMA).where(F.col("batch") < batch_id)
-        fresh = first.join(seen.select("line"), "line", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     return write
 
 
-def distinct_lines(files: DataFrame, table_dir: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
+def distinct_lines(
+    files: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    *,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Each distinct line written once, with the file and line number where it first appeared.
 
-    Within a batch the earliest occurrence (modified, path, line) wins; lines
-    already written by earlier batches are left out, and a replayed batch
-    compares only against the batches before it.
+    The set of lines seen so far lives in the state store. Per line the state
+    keeps its earliest occurrence (modified, path, line number) and the first
+    and last micro-batch times that touched it; a batch writes the lines whose
+    first and last times are both its own, i.e. the lines it saw first. Batch
+    times are kept in the checkpoint, so a replayed batch writes the same rows.
     """
-    spark = files.sparkSession
-    writer = files.writeStream.foreachBatch(_first_lines_writer(spark, table_dir))
-    return _start(writer, checkpoint, once)
+    lines = files.select(
+        "path", "modified", F.posexplode(content_lines("content")).alias("pos", "line")
+    ).withColumn("_batch_time", F.current_timestamp())
+    first = lines.groupBy("line").agg(
+        F.min(
+            F.struct("modified", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"))
+        ).alias("_first"),
+        F.min("_batch_time").alias("_seen_from"),
+        F.max("_batch_time").alias("_seen_to"),
+    )
+    writer = first.writeStream.outputMode("update").foreachBatch(_write_new_lines(table_dir))
+    return _start(writer, checkpoint, once, state_partitions)
 
 
 def read_first_lines(spark: SparkSession, table_dir: str) -> DataFrame:
