@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,15 @@ PIECES_PER_TASK = 16_384
 _CACHED_WORDS = 1_000_000
 
 
+def _plain(word: str) -> str:
+    """``word`` in lower case without the punctuation behind it; empty if more is in it than letters.
+
+    The two letters whose lower case depends on more than themselves are left alone.
+    """
+    core = word.rstrip(punctuation)
+    return core.lower() if core.isalpha() and "Σ" not in core and "İ" not in core else ""
+
+
 class _WordIds(dict):
     """Token ids, as little-endian bytes, of each run of characters without a space."""
 
@@ -33,19 +43,31 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: str) -> bytes:
-        # Capitals and a comma or full stop behind a word do not change its other tokens.
-        # The two letters whose lower case depends on more than themselves are left alone.
-        if word[:-1].isalpha() and word[-1] in ",.":
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and (lower := word.lower()) != word and not set(word) & {"Σ", "İ"}:
-            ids = self[lower]
-        else:
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = np.array(found, dtype="<u4").tobytes()
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def learn(self, words: set[str]) -> None:
+        """Encode the plain forms of new ``words`` in one call."""
         if len(self) >= _CACHED_WORDS:
             self.clear()
+        plain = [w for w in {_plain(w) for w in words} if w and w not in self]
+        ids = self._encode(" ".join(plain))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(plain):
+            packed = ids.tobytes()
+            self.update(zip(plain, (packed[4 * a : 4 * b] for a, b in zip([0, *ends], ends))))
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _plain(word)
+        if plain and plain != word:
+            behind = word[len(word.rstrip(punctuation)) :]
+            ids = self[plain] + (self[behind] if behind else b"")
+        else:
+            ids = self._encode(word).tobytes()
         self[word] = ids
         return ids
 
@@ -62,7 +84,11 @@ def encode_words(text: str, tokenizer_file: str) -> bytes:
     white space: the ids of a text are then those of its space-separated parts,
     most of which repeat.
     """
-    return b"".join(map(_word_ids(tokenizer_file).__getitem__, text.replace("\n", " ").split(" ")))
+    known = _word_ids(tokenizer_file)
+    words = text.replace("\n", " ").split(" ")
+    if new := {w for w in words if w not in known}:
+        known.learn(new)
+    return b"".join(map(known.__getitem__, words))
 
 
 def tokenized_pieces(

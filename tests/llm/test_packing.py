@@ -29,7 +29,7 @@ def test_sequences_are_gapless_and_few():
 @needs_vocabulary
 @pytest.mark.parametrize(
     "text",
-    ["", " ", "It's THE end, isn't it?!", "ΑΣ ΣΑΣ, ß İx.", "été á.", "<|endoftext|> x<|startoftext|>", "a\x85b c\r\n\td..", "x1,y 2. 'S, 'll."],
+    ["", " ", "It's THE end, isn't it?!", "ΑΣ ΣΑΣ, ß İx.", "été á.", "<|endoftext|> x<|startoftext|>", "a\x85b c\r\n\td..", "x1,y 2. 'S, 'll.", "NO!! way### it's's. a' b<| <|endoftext|>!! é́!"],
 )
 def test_ids_match_the_tokenizer(text):
     from tokenizers import Tokenizer
