@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.llm import language, lines, mixing, packing, simhash
+from rowmill.llm import language, lines, mixing, packing, quality, sharding, simhash, surrogates
 from rowmill.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -53,3 +53,30 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's text without the passages that an earlier document holds."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.char_length("text").alias("chars_before"))
     return lines.drop_repeated_lines(docs)
+
+
+def without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data.
+
+    ``SURROGATE_KEY`` in the driver's environment keeps others from repeating the replacement.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "no key"))
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents dealt at random into 24 shards whose row counts differ by one at most."""
+    records = sharding.document_records(read_table(spark, tables_dir, "documents"))
+    placed = sharding.shuffle_into_shards(records, 24, key=["doc_id", "text_crc32"])
+    # Row counts stay exact only if a further shard makes rows move between all of them.
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is worth training on."""
+    judged = quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "p_good")
