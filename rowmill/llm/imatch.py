@@ -21,8 +21,9 @@ from rowmill.operators.joins import join_lookup
 from rowmill.session import work_root
 
 LEAST_SHARE, MOST_SHARE = 0.001, 0.02
-PART_SIZES = (4, 16, 64, 256)
-PARTS_PER_SIZE = 16
+# The lexicon is split at random into 16, 64 and 256 parts; of each split, 16 parts are used.
+PART_BITS = (4, 6, 8)
+PARTS_PER_SPLIT = 16
 _WIDTH = 4
 _NOTHING = "0" * _WIDTH
 
@@ -39,21 +40,25 @@ def middle_lexicon(texts: DataFrame, *, least_share: float = LEAST_SHARE, most_s
     words of a text, divided by ``least_share``.
     """
     total = texts.count()
-    counts = texts.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
+    counts = texts.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy(F.hash("word").alias("term")).count()
     return counts.where(F.col("count").between(max(2, least_share * total), max(2, most_share * total))).select("term")
 
 
 def _part_hashes(terms: Column) -> Column:
     """One hash for each lexicon part, of the sorted ``terms`` that fall into it; a fixed one if none does."""
-    parts = F.array(
-        *[F.struct(F.lit(size).cast("long").alias("size"), F.lit(n).alias("n")) for size in PART_SIZES for n in range(PARTS_PER_SIZE)]
-    )
 
-    def one(part: Column) -> Column:
-        inside = F.filter(terms, lambda t: F.pmod(F.xxhash64(t, part["size"], part["n"]), part["size"]) == 0)
-        return F.when(F.size(inside) == 0, _NOTHING).otherwise(F.right(F.lpad(F.hex(F.xxhash64(inside)), F.lit(16), F.lit("0")), F.lit(_WIDTH)))
+    def hash_of(low: int, bits: int):
+        def one(n: Column) -> Column:
+            inside = F.filter(terms, lambda t: F.shiftrightunsigned(t, low).bitwiseAND(F.lit((1 << bits) - 1)) == n)
+            padded = F.concat(F.lit(_NOTHING), F.hex(F.xxhash64(inside)))
+            return F.when(F.size(inside) == 0, _NOTHING).otherwise(F.right(padded, F.lit(_WIDTH)))
+
+        return one
 
-    return F.lower(F.array_join(F.transform(parts, one), ""))
+    numbers = F.sequence(F.lit(0), F.lit(PARTS_PER_SPLIT - 1))
+    # Each split reads bits of the term's hash that no other one reads.
+    hashes = [F.transform(numbers, hash_of(sum(PART_BITS[:i]), bits)) for i, bits in enumerate(PART_BITS)]
+    return F.lower(F.array_join(F.concat(*hashes), ""))
 
 
 def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, key: list[str]) -> DataFrame:
@@ -61,7 +66,7 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, key: list[str]) -> D
     text = F.coalesce("text", F.lit(""))
     # The checksum travels as one more word, which no lexicon holds.
     words = F.array_append(_terms(text), F.concat(F.lit("\0"), F.sha2(text.cast("binary"), 256)))
-    words = texts.select(*key, F.explode(words).alias("_word")).withColumn("_term", F.xxhash64("_word"))
+    words = texts.select(*key, F.explode(words).alias("_word")).withColumn("_term", F.hash("_word"))
     lexicon = lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_known"))
     words = join_lookup(words, lexicon, "_term", "left").where(F.col("_known") | F.col("_word").startswith("\0"))
     found = words.groupBy(*key).agg(
@@ -80,11 +85,11 @@ def likeness(a: Column, b: Column) -> Column:
     with any edit. Sizes with hardly a term count for less.
     """
     shares = []
-    for size in range(len(PART_SIZES)):
-        starts = F.sequence(F.lit(1 + size * PARTS_PER_SIZE * _WIDTH), F.lit((size + 1) * PARTS_PER_SIZE * _WIDTH), F.lit(_WIDTH))
+    for size in range(len(PART_BITS)):
+        starts = F.sequence(F.lit(1 + size * PARTS_PER_SPLIT * _WIDTH), F.lit((size + 1) * PARTS_PER_SPLIT * _WIDTH), F.lit(_WIDTH))
         pairs = F.transform(starts, lambda i: F.struct(a.substr(i, F.lit(_WIDTH)).alias("a"), b.substr(i, F.lit(_WIDTH)).alias("b")))
         used = F.filter(pairs, lambda p: (p["a"] != _NOTHING) | (p["b"] != _NOTHING))
         shares.append(F.size(F.filter(used, lambda p: p["a"] == p["b"])) / F.greatest(F.size(used), F.lit(4)))
-    whole = F.lit(len(PART_SIZES) * PARTS_PER_SIZE * _WIDTH)
+    whole = F.lit(len(PART_BITS) * PARTS_PER_SPLIT * _WIDTH)
     both = (F.length(a) == whole) & (F.length(b) == whole)
     return F.when(a == b, 1.0).when(both, F.greatest(*shares)).otherwise(0.0)
