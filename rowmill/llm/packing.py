@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECES_PER_TASK = 16_384
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 
 
 def _plain(word: str) -> str:
