@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 LINE_BREAK = r"\r\n|\r|\n"
 
 # Characters U+0000 to U+0020, removed from both ends of a line before splitting words.
-_TRIM_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Inside a text, a run is tried from its first character only, which keeps long runs cheap.
+_TRIM_EDGES = r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]+\z"
 
 # Characters that separate words: space, tab, LF, VT, FF, CR, ';', ',', '.', '!' and U+2019.
 WORD_SEPARATORS = " \t\n\x0b\f\r;,.!’"
@@ -27,7 +28,8 @@ _WORD = r"\A[A-Za-z0-9_]+\z"
 # line break (the trimmed ends of two lines), the trimmed ends of the file, or one
 # separator character inside a line.
 _CONTENT_WORD_SPLIT = (
-    r"\A[\x00-\x20]+|[\x00-\x20]+\z|[\x00-\x20]*[\r\n][\x00-\x20]*|[ \t\x0B\f;,.!’]"
+    r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]+\z"
+    r"|(?<![\x00-\x20])[\x00-\x20]*[\r\n][\x00-\x20]*|[ \t\x0B\f;,.!’]"
 )
 _LINE_WORD_SPLIT = r"[ \t\n\x0B\f\r;,.!’]"
 
@@ -52,7 +54,7 @@ def split_fields(c: Column | str, separator: str) -> Column:
     """
     c = _col(c)
     sep = re.escape(separator)
-    body = F.regexp_replace(c, f"(?:{sep})+\\z", "")
+    body = F.regexp_replace(c, f"(?<!{sep})(?:{sep})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(body == "", _empty_strings())
@@ -89,7 +91,7 @@ def parse_utc_seconds(c: Column | str) -> Column:
         return F.substring(c, start, n).cast("int")
 
     return F.when(
-        c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"),
         F.try_make_timestamp_ntz(
             part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
         ),

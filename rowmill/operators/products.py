@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.functions.text import parse_decimal_amount, parse_long, split_fields, with_parsed
+from rowmill.functions.text import parse_decimal_amount, split_fields, with_parsed
 from rowmill.operators.joins import join_lookup
 from rowmill.operators.ranking import with_positions
 
@@ -96,14 +96,18 @@ def order_totals(orders: DataFrame, table: DataFrame) -> DataFrame:
 
     Orders are aggregated per pid before the join, so a hot product is one
     row by the time it meets the product table. Amounts that are digits with
-    an optional fraction add up exactly as decimals; others add nothing.
+    an optional fraction add up exactly as decimals, ones too long for that as
+    floating point numbers; others add nothing.
     """
+    exact = parse_decimal_amount("amount")
+    too_long = F.when(exact.isNull() & F.col("amount").rlike(r"\A[0-9]+(?:\.[0-9]+)?\z"), F.col("amount").try_cast("double"))
     per_pid = orders.groupBy("pid").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum(parse_decimal_amount("amount")), F.lit(0)).alias("_amt"),
+        F.coalesce(F.sum(exact), F.lit(0)).alias("_amt"),
+        F.coalesce(F.sum(too_long), F.lit(0.0)).alias("_long"),
     )
     return per_pid.join(table, "pid", "inner").select(
-        "pid", "name", "orders", F.col("_amt").cast("double").alias("amount_total")
+        "pid", "name", "orders", (F.col("_amt").cast("double") + F.col("_long")).alias("amount_total")
     )
 
 
@@ -122,10 +126,9 @@ def validate_orders(lines: DataFrame, product_ids: DataFrame, **kw) -> DataFrame
     f = order_fields(lines)
     ids = product_ids.select("pid").distinct().withColumn("_known", F.lit(True))
     joined = join_lookup(f, ids, "pid", "left", **kw)
-    whole = parse_long(F.col("amount"))
     status = (
         F.when(F.col("n_fields") < 2, "malformed")
-        .when((F.col("n_fields") < 3) | ~F.col("amount").rlike(r"\A[0-9]+\z") | whole.isNull(), "bad_amount")
+        .when((F.col("n_fields") < 3) | ~F.col("amount").rlike(r"\A[0-9]+\z"), "bad_amount")
         .when(F.col("_known").isNull(), "unknown_product")
         .otherwise("ok")
     )

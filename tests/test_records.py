@@ -108,26 +108,33 @@ def _products(spark, rows):
 
 
 def test_joins_keep_last_or_first_and_never_multiply(spark):
+    # Products and orders made up for the test.
     products = _products(spark, [
-        ("/p/product_0.tsv", 1, "01\t小米"), ("/p/product_0.tsv", 2, "02\t华为"),
-        ("/p/product_0.tsv", 3, "03\t格力"), ("/p/product_1.tsv", 1, "01\tY"), ("/p/product_1.tsv", 2, "\t\t"),
+        ("/p/product_0.tsv", 1, "A7\tlamp"), ("/p/product_0.tsv", 2, "B2\tchaise longue"),
+        ("/p/product_1.tsv", 1, "A7\tdesk lamp"), ("/p/product_1.tsv", 2, "\t\t"),
     ])
-    orders = P.order_lines(_table(spark, [f"100{i}\t0{(i - 1) % 3 + 1}\t{i}" for i in range(1, 7)]
-                                  + ["1007\t09\t1", "1008\t1\t2\textra", "solo"]))
+    orders = P.order_lines(_table(spark, ["n1\tA7\t4", "n2\tB2\t9", "n3\tA7\t1\tgift", "n4\tC9\t1", "n5\ta7\t2", "solo"]))
     last = {r.line for r in P.lookup_join(orders, P.product_table(products, "last")).select(
         F.concat_ws("\t", "line", "name").alias("line")).collect()}
-    assert "1001\t01\t1\tY" in last and len(last) == 6
+    assert "n1\tA7\t4\tdesk lamp" in last and len(last) == 3
     first = {(r.order_id, r.name) for r in P.lookup_join(
         orders, P.product_table(products, "first"), strategy="shuffle", rows_per_task=1).collect()}
-    assert ("1001", "小米") in first and len(first) == 6
-    orphans = {r.order_id for r in P.orphan_orders(orders, products).collect()}
-    assert orphans == {"1007", "1008"}
+    assert first == {("n1", "lamp"), ("n2", "chaise longue"), ("n3", "lamp")}
+    assert {r.order_id for r in P.orphan_orders(orders, products).collect()} == {"n4", "n5"}
     dups = P.duplicate_product_keys(products).collect()
     assert [(d.pid, d.lines, list(d.names), d.first_name, d.last_name) for d in dups] == [
-        ("01", 2, ["小米", "Y"], "小米", "Y")
+        ("A7", 2, ["lamp", "desk lamp"], "lamp", "desk lamp")
     ]
 
 
+def test_amounts_of_any_length_count(spark):
+    products = _products(spark, [("/p/product_0.tsv", 1, "A7\tlamp")])
+    lines = _table(spark, ["1\tA7\t" + "9" * 25, "2\tA7\t1" + "0" * 31, "3\tA7\t5"])
+    assert {r.status for r in P.validate_orders(lines, products).collect()} == {"ok"}
+    total = P.order_totals(P.order_lines(lines), P.product_table(products)).first().amount_total
+    assert abs(total / 1e31 - 1) < 1e-5
+
+
 def test_order_totals_counts_and_validation(spark):
     products = _products(spark, [("/p/product_0.tsv", 1, "000001\tA"), ("/p/product_0.tsv", 2, "000002")])
     lines = _table(spark, ["1\t000001\t3.50", "2\t000001\t", "3\t000001\tx", "4\t000002\t2",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from rowmill.functions import text as T
 from rowmill.operators import lines as L
 from rowmill.operators import words as W
 from rowmill.sources.text import file_lines
@@ -63,19 +64,13 @@ def test_blanks_to_tabs_idempotent(spark):
 
 
 def test_split_to_rows_cases(spark):
-    df = _lines(spark, "Welcome-to-Runoob")
-    assert [r.piece for r in L.split_to_rows(df, "-").orderBy("pos").collect()] == ["Welcome", "to", "Runoob"]
-    assert [r.piece for r in L.split_to_rows(df, "-", 2).orderBy("pos").collect()] == ["Welcome", "to-Runoob"]
-    dots = _lines(spark, "www.runoob.com")
-    assert [r.piece for r in L.split_to_rows(dots, r"\.", 3).orderBy("pos").collect()] == ["www", "runoob", "com"]
-    words = _lines(spark, "acount=? and uu =? or n=?")
-    assert [r.piece for r in L.split_to_rows(words, "and|or").orderBy("pos").collect()] == [
-        "acount=? ", " uu =? ", " n=?"
-    ]
-    names = _lines(spark, "张三 李四，拿破仑；王五,曹操;周瑜")
-    assert [r.piece for r in L.split_to_rows(names).orderBy("pos").collect()] == [
-        "张三", "李四", "拿破仑", "王五", "曹操", "周瑜"
-    ]
+    df = _lines(spark, "red/green/blue")
+    assert [r.piece for r in L.split_to_rows(df, "/").orderBy("pos").collect()] == ["red", "green", "blue"]
+    assert [r.piece for r in L.split_to_rows(df, "/", 2).orderBy("pos").collect()] == ["red", "green/blue"]
+    either = _lines(spark, "7 plus 3 minus 2")
+    assert [r.piece for r in L.split_to_rows(either, "plus|minus").orderBy("pos").collect()] == ["7 ", " 3 ", " 2"]
+    fruit = _lines(spark, "kiwi fig，lime；plum,date;pear")
+    assert [r.piece for r in L.split_to_rows(fruit).orderBy("pos").collect()] == ["kiwi", "fig", "lime", "plum", "date", "pear"]
     edge = _lines(spark, "", ",,", ",a,,")
     got = sorted((r.line_no, r.pos, r.piece) for r in L.split_to_rows(edge).collect())
     assert got == [(1, 0, ""), (3, 0, ""), (3, 1, "a")]
@@ -118,3 +113,12 @@ def test_no_python_udf_in_word_plan(spark):
     plan = W.count_words(W.words_of_files(files))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_long_runs_of_blanks_and_separators_stay_cheap(spark):
+    run = 1_000_000
+    df = spark.createDataFrame([("a" + " " * run + "b", "a" + "," * run + "b", "a" + "\t" * run + "b" + "," * 9)], "x string, y string, z string")
+    row = df.select(
+        F.size(T.content_words("x")), F.length(T.trim_control("x")), F.size(T.split_fields("y", ",")), F.size(T.split_fields("z", ","))
+    ).first()
+    assert tuple(row) == (2, run + 2, run + 1, 1)
