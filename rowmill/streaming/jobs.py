@@ -11,7 +11,7 @@ from rowmill.operators import traffic as T
 from rowmill.operators.products import order_lines
 from rowmill.operators.words import words_of_files
 from rowmill.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes, join_lookup
-from rowmill.streaming.keyed_log import batch_writer, read_batches, read_latest
+from rowmill.streaming.keyed_log import batch_writer, read_batches, read_latest, start_stream
 
 TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint"
 WORDS_SCHEMA = "word string, n bigint"
@@ -19,26 +19,6 @@ IP_SCHEMA = "list_name string, line string, n bigint"
 FIRST_LINES_SCHEMA = "line string, first_path string, first_line_no bigint"
 
 
-def _start(df_writer, checkpoint: str, once: bool, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query. ``state_partitions`` sets how many partitions hold its state.
-
-    The count is taken from the session when a checkpoint is first used and
-    kept by the checkpoint afterwards; the session value is restored at once.
-    """
-    w = df_writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return w.start()
-    spark = SparkSession.active()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return w.start()
-    finally:
-        spark.conf.set(key, before)
-
-
 def traffic_totals(
     lines: DataFrame,
     table_dir: str,
@@ -54,80 +34,13 @@ def traffic_totals(
     """
     totals = T.phone_totals(T.traffic_records(lines))
     writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
-    return _start(writer, checkpoint, once, state_partitions)
+    return start_stream(writer, checkpoint, once, state_partitions)
 
 
 def read_traffic_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_latest(spark, table_dir, ["phone"], TOTALS_SCHEMA)
 
 
-def traffic_windows(
-    lines: DataFrame,
-    windows_dir: str,
-    late_dir: str,
-    checkpoint_dir: str,
-    *,
-    window: str = "10 minutes",
-    max_delay_minutes: int = 30,
-    watermark: str = "1 hour",
-    once: bool = True,
-    state_partitions: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Ten-minute event-time windows per phone, plus a side output of late lines.
-
-    A line is late when its event time is more than ``max_delay_minutes``
-    before it arrived; late lines go to ``late_dir`` and are not counted.
-    Windows are appended once the watermark (largest event time seen minus
-    ``watermark``) has passed their end, so each window is written once.
-    """
-    fields = T.traffic_fields(lines).where(F.col("event_time").isNotNull())
-    delay = F.expr("timestampdiff(MICROSECOND, event_time, arrived)")
-    late = F.coalesce(delay > max_delay_minutes * 60_000_000, F.lit(False))
-    # Watermarks need an instant; the UTC wall-clock time maps to one by epoch arithmetic.
-    epoch_us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
-    marked = (
-        fields.withColumn("late", late)
-        .withColumn("event_instant", F.timestamp_micros(epoch_us))
-        .withWatermark("event_instant", watermark)
-    )
-    # The watermark follows the event time of every parsed line, valid or not. The
-    # filter is one predicate on the event time, so it stays above the watermark.
-    keep = F.when(F.col("event_instant").isNotNull(), ~F.col("late") & (F.col("status") == "ok"))
-    on_time = marked.where(keep)
-    start_ntz = F.expr("timestampadd(MICROSECOND, unix_micros(w.start), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
-    windows = (
-        on_time.groupBy(F.window("event_instant", window).alias("w"), "phone")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("up").alias("up"),
-            F.sum("down").alias("down"),
-        )
-        .select(
-            start_ntz.alias("window_start"),
-            "phone",
-            "lines",
-            "up",
-            "down",
-            (F.col("up") + F.col("down")).alias("total"),
-        )
-    )
-    q1 = _start(
-        windows.writeStream.outputMode("append").foreachBatch(batch_writer(windows_dir)),
-        f"{checkpoint_dir}/windows",
-        once,
-        state_partitions,
-    )
-    late_rows = fields.where(
-        F.coalesce(delay > max_delay_minutes * 60_000_000, F.lit(False))
-    ).select("path", "line_no", "line", "arrived", "event_time")
-    q2 = _start(
-        late_rows.writeStream.outputMode("append").foreachBatch(batch_writer(late_dir)),
-        f"{checkpoint_dir}/late",
-        once,
-    )
-    return q1, q2
-
-
 def word_counts(
     files: DataFrame,
     table_dir: str,
@@ -139,7 +52,7 @@ def word_counts(
     """Running word counts over streamed whole files, upserted by word."""
     counts = words_of_files(files).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
-    return _start(writer, checkpoint, once, state_partitions)
+    return start_stream(writer, checkpoint, once, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -157,7 +70,7 @@ def address_counts(
     """Running counts per (list_name, line), upserted in place."""
     counts = lines.groupBy("list_name", "line").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
-    return _start(writer, checkpoint, once, state_partitions)
+    return start_stream(writer, checkpoint, once, state_partitions)
 
 
 def read_address_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -210,7 +123,7 @@ def distinct_lines(
         F.max("_batch_time").alias("_seen_to"),
     )
     writer = first.writeStream.outputMode("update").foreachBatch(_write_new_lines(table_dir))
-    return _start(writer, checkpoint, once, state_partitions)
+    return start_stream(writer, checkpoint, once, state_partitions)
 
 
 def read_first_lines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -247,4 +160,4 @@ def order_enrichment(
         ).parquet(f"{unmatched_dir}/batch={batch_id}")
         keyed.unpersist()
 
-    return _start(parsed.writeStream.foreachBatch(write), checkpoint, once)
+    return start_stream(parsed.writeStream.foreachBatch(write), checkpoint, once)

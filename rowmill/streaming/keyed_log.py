@@ -11,6 +11,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+
+def start_stream(df_writer, checkpoint: str, once: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets how many partitions hold its state.
+
+    The count is taken from the session when a checkpoint is first used and
+    kept by the checkpoint afterwards; the session value is restored at once.
+    """
+    w = df_writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
+    if state_partitions is None:
+        return w.start()
+    spark = SparkSession.active()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def batch_writer(table_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowmill.plans import orders as order_plans
 from rowmill.plans import traffic as traffic_plans
 from rowmill.sources.sinks import copy_text_if_absent, write_bucketed_text, write_routed_text, write_text
-from rowmill.streaming import jobs
+from rowmill.streaming import jobs, windows
 
 
 def _read_parts(folder):
@@ -112,36 +112,39 @@ def test_stream_resumes_without_double_counting(spark, tmp_dir):
     assert got == [("13500000001", 11, 22, 33), ("13700000003", 1, 1, 2)]
 
 
-def test_window_stream_sets_late_lines_aside(spark, tmp_dir):
-    landing = f"{tmp_dir}/landing"
+def test_window_stream_loses_no_line(spark, tmp_dir):
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/w"
     schema = "path string, line_no long, line string, arrived timestamp_ntz"
+    # Made up for the test: one clock runs years ahead and file /c is delivered hours after it arrived.
     rows = [
         ("/a", 1, "1\t13500000001\t2026-11-01 10:01:00\t1\t2\t0", "2026-11-01 10:05:00"),
         ("/a", 2, "2\t13500000001\t2026-11-01 10:09:59\t10\t20\t0", "2026-11-01 10:05:00"),
         ("/a", 3, "3\t13500000001\t2026-11-01 08:00:00\t5\t5\t0", "2026-11-01 10:05:00"),
-        ("/b", 1, "4\t13600000002\t2026-11-01 10:10:00\t7\t7\t0", "2026-11-01 10:20:00"),
-        ("/b", 2, "5\t13600000002\tnot a time\t7\t7\t0", "2026-11-01 10:20:00"),
-        # Made up for the test: an end-of-input line far in the future that closes every window.
-        ("/z", 1, "0\t-\t2100-01-01 00:00:00\t-\t0\t0\t0", "2100-01-01 00:00:00"),
+        ("/a", 4, "4\t13500000001\t2030-01-01 00:00:00\t5\t5\t0", "2026-11-01 10:05:00"),
+        ("/b", 1, "4\t13600000002\t2026-11-01 10:35:00\t7\t7\t0", "2026-11-01 10:50:00"),
+        ("/b", 2, "5\t13600000002\tnot a time\t7\t7\t0", "2026-11-01 10:50:00"),
+        ("/d", 1, "6\t13600000002\t2026-11-01 15:00:00\t1\t1\t0", "2026-11-01 15:00:00"),
+        ("/c", 1, "7\t13500000001\t2026-11-01 10:02:00\t100\t0\t0", "2026-11-01 10:06:00"),
     ]
     df = spark.createDataFrame(rows, "path string, line_no long, line string, arrived string").withColumn(
         "arrived", F.col("arrived").cast("timestamp_ntz")
     )
-    for p in ("/a", "/b", "/z", "/z"):
+
+    def rows_of(windows):
+        return sorted((str(r.window_start)[:16], r.phone, r.lines, r.total) for r in windows.collect())
+
+    seen = {}
+    for p in ("/a", "/b", "/d", "/c"):
         df.where(F.col("path") == p).coalesce(1).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        for q in jobs.traffic_windows(stream, f"{tmp_dir}/w", f"{tmp_dir}/late", f"{tmp_dir}/ckpt"):
-            q.awaitTermination()
-    windows = sorted(
-        (str(r.window_start), r.phone, r.lines, r.total)
-        for r in spark.read.parquet(f"{tmp_dir}/w").collect()
-    )
-    assert windows == [
-        ("2026-11-01 10:00:00", "13500000001", 2, 33),
-        ("2026-11-01 10:10:00", "13600000002", 1, 14),
-    ]
-    late = [(r.path, r.line_no) for r in spark.read.parquet(f"{tmp_dir}/late").collect()]
-    assert late == [("/a", 3)]
+        windows.traffic_windows(stream, out, f"{tmp_dir}/ckpt").awaitTermination()
+        seen[p] = rows_of(windows.read_traffic_windows(spark, out))
+    first, second = ("2026-11-01 10:00", "13500000001", 2, 33), ("2026-11-01 10:30", "13600000002", 1, 14)
+    corrected = ("2026-11-01 10:00", "13500000001", 3, 133)
+    assert seen == {"/a": [], "/b": [first], "/d": [first, second], "/c": [corrected, second]}
+    still_open = [("2026-11-01 15:00", "13600000002", 1, 2), ("2030-01-01 00:00", "13500000001", 1, 10)]
+    assert rows_of(windows.read_traffic_windows(spark, out, ended=True)) == [corrected, second, *still_open]
+    assert [(r.path, r.line_no) for r in windows.read_late_lines(spark, out).collect()] == [("/a", 3)]
 
 
 def test_first_seen_lines_stream_across_restart(spark, tmp_dir):
