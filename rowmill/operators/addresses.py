@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.text import is_plain_ipv4
 from rowmill.operators.joins import join_lookup, salted_join
+from rowmill.session import work_root
 
 
 def value_counts(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -37,7 +38,9 @@ def common_values(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def probe_exact(probes: DataFrame, members: DataFrame, **kw) -> DataFrame:
     """Probe rows plus ``present``: whether the value occurs among the members."""
-    keys = members.select("line").distinct().withColumn("present", F.lit(True))
+    work_root(members.sparkSession)
+    # Stored, as the join first measures the members and then reads them.
+    keys = members.select("line").distinct().checkpoint().withColumn("present", F.lit(True))
     joined = join_lookup(probes, keys, "line", "left", **kw)
     return joined.withColumn("present", F.coalesce("present", F.lit(False)))
 

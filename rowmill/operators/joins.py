@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rowmill.session import work_root
+
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_TASK = 2_000_000
+SAMPLED_ROWS = 1000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -30,16 +33,19 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def hot_keys(facts: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """Keys holding more than ``rows_per_task`` rows, with the number of salts each needs.
+    """Keys holding about ``rows_per_task`` rows or more, with the number of salts each needs.
 
-    At most ``rows(facts) / rows_per_task`` keys qualify, which bounds the table.
+    Counted in a sample that expects ``SAMPLED_ROWS`` rows of such a key: any
+    choice of keys gives the same join, and a key missed by chance is hardly
+    larger than the limit. At most ``rows(facts) / rows_per_task`` keys qualify,
+    which bounds the table. It is stored, as both sides must see the same salts.
     """
-    return (
-        facts.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .select(key, F.ceil(F.col("count") / rows_per_task).cast("int").alias("_rm_salts"))
-    )
+    share = min(1.0, SAMPLED_ROWS / rows_per_task)
+    sampled = facts.select(key) if share == 1.0 else facts.select(key).sample(share, seed=1)
+    counts = sampled.groupBy(key).count().withColumn("rows", F.col("count") / share)
+    hot = counts.where(F.col("rows") > rows_per_task)
+    work_root(facts.sparkSession)
+    return hot.select(key, F.ceil(F.col("rows") / rows_per_task).cast("int").alias("_rm_salts")).checkpoint()
 
 
 def salted_join(

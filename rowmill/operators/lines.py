@@ -68,20 +68,10 @@ def distinct_contents(files: DataFrame) -> DataFrame:
 def duplicate_groups(files: DataFrame) -> DataFrame:
     """(first_path, paths, files, chars) for each content held by two or more files.
 
-    Files are grouped by the SHA-256 digest and length of their content, so
-    only 40 bytes per file cross the shuffle instead of the file itself. Only
-    contents that repeat have their paths gathered.
+    Files are grouped by the SHA-256 digest and length of their content, read
+    once, so only the digest and path of a file cross the shuffle.
     """
-    keyed = files.select(
-        "path",
-        F.sha2(F.col("content"), 256).alias("_digest"),
-        F.length("content").cast("bigint").alias("chars"),
-    )
-    counts = keyed.groupBy("_digest", "chars").agg(F.count(F.lit(1)).alias("files"))
-    repeated = counts.where(F.col("files") > 1)
-    dup_files = keyed.join(repeated, ["_digest", "chars"], "inner")
-    return dup_files.groupBy("_digest", "chars").agg(
-        F.min("path").alias("first_path"),
-        F.sort_array(F.collect_list("path")).alias("paths"),
-        F.count(F.lit(1)).alias("files"),
-    ).select("first_path", "paths", "files", "chars")
+    digest, chars = F.sha2("content", 256).alias("_digest"), F.length("content").cast("bigint").alias("chars")
+    groups = files.select("path", digest, chars).groupBy("_digest", "chars")
+    groups = groups.agg(F.sort_array(F.collect_list("path")).alias("paths"), F.count(F.lit(1)).alias("files"))
+    return groups.where("files > 1").select(F.get("paths", F.lit(0)).alias("first_path"), "paths", "files", "chars")

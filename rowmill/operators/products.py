@@ -122,7 +122,7 @@ def order_counts(orders: DataFrame) -> DataFrame:
 
 
 def validate_orders(lines: DataFrame, product_ids: DataFrame, **kw) -> DataFrame:
-    """(path, line_no, status): malformed, bad_amount, unknown_product or ok."""
+    """(path, line_no, line, status): malformed, bad_amount, unknown_product or ok."""
     f = order_fields(lines)
     ids = product_ids.select("pid").distinct().withColumn("_known", F.lit(True))
     joined = join_lookup(f, ids, "pid", "left", **kw)
@@ -132,7 +132,20 @@ def validate_orders(lines: DataFrame, product_ids: DataFrame, **kw) -> DataFrame
         .when(F.col("_known").isNull(), "unknown_product")
         .otherwise("ok")
     )
-    return joined.select("path", "line_no", status.alias("status"))
+    return joined.select("path", "line_no", "line", status.alias("status"))
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """(path, line_no, first_line_no, line) of each line that an equal line of its file precedes.
+
+    Equal lines are found by digest, so their text is not shuffled; only lines
+    that repeat have their numbers gathered.
+    """
+    keyed = lines.select("path", "line_no", "line", F.sha2("line", 256).alias("_digest"))
+    firsts = keyed.groupBy("path", "_digest").agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("_last"))
+    firsts = firsts.where("_last > first_line_no").drop("_last")
+    both = keyed.join(firsts, ["path", "_digest"]).where("line_no > first_line_no")
+    return both.select("path", "line_no", "first_line_no", "line")
 
 
 def latest_by_order_id(orders: DataFrame) -> DataFrame:

@@ -43,23 +43,30 @@ def score_lines(lines: DataFrame) -> DataFrame:
 
     mean = sum / count as a double, NULL for a line without scores.
     """
-    f = score_fields(lines).where(F.col("status") != "malformed")
+    return typed_scores(score_fields(lines).where(F.col("status") != "malformed")).select(
+        *lines.columns, "course", "student", "scores", "mean"
+    )
+
+
+def typed_scores(fields: DataFrame) -> DataFrame:
+    """:func:`score_fields` with course and student trimmed and ``mean`` added."""
     total = F.aggregate("scores", F.lit(0).cast("bigint"), lambda acc, s: acc + s)
-    return f.select(
-        *lines.columns,
-        trim_control("course").alias("course"),
-        trim_control("student").alias("student"),
-        "scores",
-        F.when(F.size("scores") > 0, total.cast("double") / F.size("scores")).alias("mean"),
+    return fields.withColumns(
+        {
+            "course": trim_control("course"),
+            "student": trim_control("student"),
+            "mean": F.when(F.size("scores") > 0, total.cast("double") / F.size("scores")),
+        }
     )
 
 
 def validate_scores(lines: DataFrame) -> DataFrame:
-    """(path, line_no, status, scores): scores is the number of score fields, 0 when malformed."""
+    """(path, line_no, line, status, scores): scores is the number of score fields, 0 when malformed."""
     f = score_fields(lines)
     return f.select(
         "path",
         "line_no",
+        "line",
         "status",
         F.when(F.col("status") == "malformed", 0).otherwise(F.size("scores")).cast("int").alias("scores"),
     )

@@ -9,7 +9,7 @@ each task before the shuffle, so every task sends at most one row per phone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmill.functions.text import parse_long, parse_utc_seconds, split_fields, with_parsed
@@ -22,7 +22,7 @@ OTHER_BUCKET = 4
 
 
 def traffic_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed fields: phone, up, down, total, event_time and status.
+    """Add the parsed fields: phone, ip, up, down, total, event_time and status.
 
     status is 'malformed' (under 3 fields, or up/down not a 64-bit integer),
     'bad_phone' (phone not exactly 11 characters) or 'ok'.
@@ -35,6 +35,7 @@ def traffic_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
         phone=F.try_element_at("_f", F.lit(2)),
         up=F.when(n >= 3, parse_long(F.try_element_at("_f", F.lit(-3)))),
         down=F.when(n >= 3, parse_long(F.try_element_at("_f", F.lit(-2)))),
+        ip=F.try_element_at("_f", F.lit(4)),
         event_time=parse_utc_seconds(time_text),
         _time_text=time_text,
     ).drop("_f")
@@ -73,6 +74,45 @@ def phone_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def phone_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(phone, session_start, session_end, lines, up, down, total) per stretch of traffic.
+
+    A record more than ``gap_minutes`` after its phone's previous one starts a
+    session. Records of one clock slot of that length always share a session,
+    so they are summed first: a phone then has at most one row per slot to put
+    in order, however busy it is.
+    """
+    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
+    sums = [F.sum(c).alias(c) for c in ("lines", "up", "down")]
+    slots = (
+        records.where("event_time is not null")
+        .select("phone", "event_time", "up", "down", F.lit(1).alias("lines"), F.floor(seconds / (60 * gap_minutes)).alias("slot"))
+        .groupBy("phone", "slot")
+        .agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"), *sums)
+    )
+    in_order = Window.partitionBy("phone").orderBy("slot")
+    pause = F.col("start") - F.lag("end").over(in_order)
+    starts = F.when(pause <= F.expr(f"INTERVAL '{gap_minutes}' MINUTE"), 0).otherwise(1)
+    numbered = slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+    sessions = numbered.groupBy("phone", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), *sums
+    )
+    return sessions.drop("session").withColumn("total", F.col("up") + F.col("down"))
+
+
+def watched_traffic(records: DataFrame, watched: DataFrame) -> DataFrame:
+    """(ip, phone, lines, up, down, total) of traffic on the addresses in ``watched`` (``line``).
+
+    Traffic is summed per address and phone before the join, so busy addresses
+    meet the list as few rows. Addresses match as exact text; an empty one never does.
+    """
+    sums = records.where("ip <> ''").groupBy("ip", "phone").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")
+    )
+    addresses = watched.select(F.col("line").alias("ip")).distinct()
+    return sums.join(addresses, "ip", "left_semi").withColumn("total", F.col("up") + F.col("down"))
+
+
 def daily_phone_totals(records: DataFrame) -> DataFrame:
     """(day, phone, lines, up, down, total) by the UTC day of each record's own event time."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.operators import addresses as A
-from rowmill.plans.common import job_dir, materialize
+from rowmill.plans.common import job_dir, write_by_status
 from rowmill.sources.tables import read_table
 
 ACCESS = "access"
@@ -62,11 +62,11 @@ def approx_distinct_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.distinct_estimate(_lists(spark, tables_dir), ["list_name"], "distinct_est")
 
 
-def ip_list_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(path, line_no, status) per line; lines that are not ok go to a quarantine folder."""
-    checked = materialize(A.validate_addresses(_lists(spark, tables_dir), keep_line=True))
-    checked.where(F.col("status") != "ok").write.parquet(f"{job_dir(spark, 'ip_list_validate')}/quarantine")
-    return checked.select("path", "line_no", "status")
+def ip_list_validate(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """(path, line_no, status) per line; lines that are not ok are kept whole, in a folder per status."""
+    checked = A.validate_addresses(_lists(spark, tables_dir), keep_line=True)
+    checked = checked.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+    return write_by_status(checked, job_dir(spark, "ip_list_validate", out)).select("path", "line_no", "status")
 
 
 # Expected-result SQL (DuckDB, over a view named ip_lists) stating what the queries

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmill.operators import products as P
 from rowmill.operators.joins import join_lookup
-from rowmill.plans.common import job_dir, materialize
-from rowmill.session import work_root
+from rowmill.plans.common import job_dir, read_lines, read_tsv, write_by_status
 from rowmill.sources import versioned
 from rowmill.sources.sinks import write_text
 from rowmill.sources.tables import read_table
@@ -28,33 +27,27 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.product_table(_products(spark, tables_dir), keep="last")
 
 
-def product_dimension_path(spark: SparkSession) -> str:
-    """Where the product lookup table lives, below the shared work folder."""
-    return f"{work_root(spark)}/rowmill-tables/product_dimension"
-
-
-def product_dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the lookup table and store it for later joins, replacing any earlier version."""
-    out = product_dimension_path(spark)
-    product_dimension(spark, tables_dir).write.mode("overwrite").parquet(out)
+def product_dimension_build(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Build the lookup table and store it for later joins, each time in a folder of its own."""
+    out = job_dir(spark, "product_dimension_build", out)
+    product_dimension(spark, tables_dir).write.parquet(out)
     return spark.read.parquet(out)
 
 
-def product_lookup_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_lookup_join_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Append the product name to each whole order line; orders without a product are dropped.
 
     The product table is built once, stored as a side file and broadcast to
     every task after its size is checked, so order lines are never shuffled.
     """
     table = product_dimension_build(spark, tables_dir)
-    orders = _orders(spark, tables_dir)
-    joined = P.lookup_join(orders, table, strategy="auto")
-    result = materialize(joined.select(F.concat_ws("\t", "line", "name").alias("line")))
-    write_text(result, job_dir(spark, "product_lookup_join_job"), "line")
-    return result
+    joined = P.lookup_join(_orders(spark, tables_dir), table, strategy="auto")
+    path = job_dir(spark, "product_lookup_join_job", out)
+    write_text(joined, path, "line", "name")
+    return read_lines(spark, path)
 
 
-def product_shuffle_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_shuffle_join_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Join orders to products read from one mixed folder, told apart by file name.
 
     Each pid takes its first product line. The join shuffles both sides on
@@ -63,14 +56,19 @@ def product_shuffle_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = read_table(spark, tables_dir, "order_records").unionByName(
         read_table(spark, tables_dir, "product_catalog")
     )
+    path = job_dir(spark, "product_shuffle_join_job", out)
+    columns = ["pid", "order_id", "amount", "name"]
+    write_text(join_mixed_lines(mixed), path, *columns)
+    return read_tsv(spark, path, [(c, "string") for c in columns])
+
+
+def join_mixed_lines(mixed: DataFrame) -> DataFrame:
+    """Order lines with their product's first name, from ``path, line_no, line`` of both kinds of files."""
     tagged = tag_by_file_name(mixed, P.PRODUCT_FILE_MARK, "product", "order")
     products = P.product_lines(tagged.where(F.col("tag") == "product").drop("tag"))
     orders = P.order_lines(tagged.where(F.col("tag") == "order").drop("tag"))
     table = P.product_table(products, keep="first")
-    joined = join_lookup(orders, table, "pid", "inner", strategy="shuffle")
-    result = materialize(joined.select("pid", "order_id", "amount", "name"))
-    write_text(result, job_dir(spark, "product_shuffle_join_job"), "pid", "order_id", "amount", "name")
-    return result
+    return join_lookup(orders.select("pid", "order_id", "amount"), table, "pid", "inner", strategy="shuffle")
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,15 +92,16 @@ def order_counts_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.order_counts(_orders(spark, tables_dir))
 
 
-def order_line_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(path, line_no, status) per order line; lines that are not ok go to a quarantine folder."""
-    lines = read_table(spark, tables_dir, "order_records")
-    checked = materialize(P.validate_orders(lines, _products(spark, tables_dir)))
-    bad = checked.where(F.col("status") != "ok").join(lines, ["path", "line_no"], "inner")
-    bad.select("path", "line_no", "status", "line").write.parquet(
-        f"{job_dir(spark, 'order_line_validate')}/quarantine"
-    )
-    return checked
+def order_line_validate(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """(path, line_no, status) per order line; lines that are not ok are kept whole, in a folder per status."""
+    checked = P.validate_orders(read_table(spark, tables_dir, "order_records"), _products(spark, tables_dir))
+    text = F.when(F.col("status") != "ok", F.col("line"))
+    return write_by_status(checked.withColumn("line", text), job_dir(spark, "order_line_validate", out)).select("path", "line_no", "status")
+
+
+def duplicate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that repeat an earlier line of their file, with that line's number."""
+    return P.repeated_lines(_orders(spark, tables_dir))
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -115,10 +114,7 @@ def merge_order_lines(spark: SparkSession, table_dir: str, lines: DataFrame) ->
     A later line (by path, then line_no) replaces the stored row; applying
     the same lines again changes nothing. Returns the table after the merge.
     """
-    rows = P.order_lines(lines).select(
-        F.col("path").alias("source"), "order_id", "pid", "amount", "path", "line_no"
-    )
-    return versioned.merge(spark, table_dir, rows, "source", _latest)
+    return versioned.merge(spark, table_dir, lines, lambda new: _latest(P.order_lines(new)), _latest)
 
 
 def order_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +196,11 @@ SELECT path, line_no,
 FROM ({ORDER_FIELDS_SQL})
 """
 
+REPEATED_ORDER_LINES_SQL = f"""
+SELECT * FROM (SELECT path, line_no, min(line_no) OVER (PARTITION BY path, line) AS first_line_no, line
+               FROM ({ORDER_LINES_SQL})) WHERE line_no > first_line_no
+"""
+
 LATEST_ORDERS_SQL = f"""
 SELECT order_id, pid, amount, path, line_no FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY path DESC, line_no DESC) AS r

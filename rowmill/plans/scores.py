@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.operators import scores as S
-from rowmill.plans.common import job_dir, materialize
+from rowmill.plans.common import job_dir, materialize, write_by_status
 from rowmill.sources.sinks import write_routed_text, write_text
 from rowmill.sources.tables import read_table
 
@@ -15,18 +15,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "score_sheets")
 
 
-def score_lines_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed score lines with the line's own mean; malformed lines are quarantined."""
-    lines = _lines(spark, tables_dir)
-    fields = materialize(S.score_fields(lines))
-    out = job_dir(spark, "score_lines_parsed")
-    fields.where(F.col("status") == "malformed").select("path", "line_no", "line").write.parquet(
-        f"{out}/quarantine"
-    )
-    parsed = S.score_lines(fields.where(F.col("status") != "malformed").select(*lines.columns))
-    result = parsed.select("path", "line_no", "course", "student", "scores", "mean")
-    result.write.parquet(f"{out}/rows")
-    return spark.read.parquet(f"{out}/rows")
+def _malformed_text() -> Column:
+    return F.when(F.col("status") == "malformed", F.col("line"))
+
+
+def score_lines_parsed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Typed score lines with the line's own mean; malformed lines are kept whole in a folder of their own."""
+    columns = ["path", "line_no", "course", "student", "scores", "mean"]
+    typed = S.typed_scores(S.score_fields(_lines(spark, tables_dir)))
+    rows = typed.select(*columns, _malformed_text().alias("line"), "status")
+    return write_by_status(rows, job_dir(spark, "score_lines_parsed", out)).where("status != 'malformed'").select(*columns)
 
 
 def scores_ranked_in_course(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,12 +32,12 @@ def scores_ranked_in_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ranked_in_course(S.score_lines(_lines(spark, tables_dir)))
 
 
-def course_top_student_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def course_top_student_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Best line per course, written as course, student, mean in descending course order."""
     best = materialize(S.top_line_per_course(S.score_lines(_lines(spark, tables_dir))))
     write_text(
         best.orderBy(F.col("course").desc()),
-        job_dir(spark, "course_top_student_job"),
+        job_dir(spark, "course_top_student_job", out),
         "course",
         "student",
         "mean",
@@ -47,21 +45,17 @@ def course_top_student_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best
 
 
-def score_pass_fail_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_pass_fail_route_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Pooled truncated means routed to pass and fail outputs in one pass."""
     pooled = materialize(S.pooled_truncated_means(_lines(spark, tables_dir)))
-    write_routed_text(pooled, job_dir(spark, "score_pass_fail_route_job"), "route", "course", "student", "mean")
+    write_routed_text(pooled, job_dir(spark, "score_pass_fail_route_job", out), "route", "course", "student", "mean")
     return pooled
 
 
-def score_sheet_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(path, line_no, status, scores) per line; malformed lines go to a quarantine folder."""
-    lines = _lines(spark, tables_dir)
-    fields = materialize(S.score_fields(lines))
-    fields.where(F.col("status") == "malformed").select("path", "line_no", "line").write.parquet(
-        f"{job_dir(spark, 'score_sheet_validate')}/quarantine"
-    )
-    return S.validate_scores(fields.select(*lines.columns))
+def score_sheet_validate(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """(path, line_no, status, scores) per line; malformed lines are kept whole in ``status=malformed``."""
+    checked = S.validate_scores(_lines(spark, tables_dir)).withColumn("line", _malformed_text())
+    return write_by_status(checked, job_dir(spark, "score_sheet_validate", out)).select("path", "line_no", "status", "scores")
 
 
 def course_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

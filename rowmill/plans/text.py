@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmill.operators import lines as L
 from rowmill.operators import words as W
-from rowmill.plans.common import job_dir, materialize, read_tsv
+from rowmill.plans.common import job_dir, materialize, read_lines, read_tsv
 from rowmill.sources.sinks import copy_text_if_absent, write_bucketed_text, write_text
 from rowmill.sources.tables import read_table
 from rowmill.sources.text import file_lines, file_split_settings, read_text_lines
@@ -28,14 +28,14 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.count_words(W.words_of_files(_files(spark, tables_dir)))
 
 
-def wordcount_initial_buckets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wordcount_initial_buckets_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Count words and write three outputs by first character, each sorted by word."""
     counts = materialize(word_counts(spark, tables_dir).withColumn("bucket", W.initial_bucket("word")))
-    write_bucketed_text(counts, job_dir(spark, "wordcount_initial_buckets_job"), "bucket", 3, ["word"], "word", "n")
+    write_bucketed_text(counts, job_dir(spark, "wordcount_initial_buckets_job", out), "bucket", 3, ["word"], "word", "n")
     return counts
 
 
-def small_files_wordcount_job(spark: SparkSession, input_path: str) -> DataFrame:
+def small_files_wordcount_job(spark: SparkSession, input_path: str, out: str | None = None) -> DataFrame:
     """Count words over many small text files packed into reads of about 4 MiB.
 
     Writes 'word<TAB>n' lines in ascending word order and returns the counts.
@@ -43,45 +43,45 @@ def small_files_wordcount_job(spark: SparkSession, input_path: str) -> DataFrame
     with file_split_settings(spark, SMALL_SPLIT_BYTES):
         lines = read_text_lines(spark, input_path)
         counts = materialize(W.count_words(W.words_of_lines(lines)))
-    write_text(counts.orderBy("word"), job_dir(spark, "small_files_wordcount_job"), "word", "n")
+    write_text(counts.orderBy("word"), job_dir(spark, "small_files_wordcount_job", out), "word", "n")
     return counts
 
 
-def word_frequency_report_job(spark: SparkSession, counts_path: str) -> DataFrame:
+def word_frequency_report_job(spark: SparkSession, counts_path: str, out: str | None = None) -> DataFrame:
     """Read 'word<TAB>n' lines and write them by count descending, then word."""
     counts = read_tsv(spark, counts_path, [("word", "string"), ("n", "string")])
     typed = counts.select("word", F.trim("n").cast("bigint").alias("n"))
     ranked = materialize(W.rank_by_frequency(typed))
-    write_text(ranked.orderBy("pos"), job_dir(spark, "word_frequency_report_job"), "word", "n")
+    write_text(ranked.orderBy("pos"), job_dir(spark, "word_frequency_report_job", out), "word", "n")
     return ranked
 
 
-def compressed_space_wordcount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compressed_space_wordcount_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Count space-separated tokens and write the counts bzip2-compressed."""
     counts = materialize(W.count_words(W.space_tokens_of_files(_files(spark, tables_dir))))
-    write_text(counts, job_dir(spark, "compressed_space_wordcount_job"), "word", "n", compression="bzip2")
+    write_text(counts, job_dir(spark, "compressed_space_wordcount_job", out), "word", "n", compression="bzip2")
     return counts
 
 
-def distinct_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_lines_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write each distinct line once."""
-    result = materialize(L.distinct_lines(_lines(spark, tables_dir)))
-    write_text(result, job_dir(spark, "distinct_lines_job"), "line")
-    return result
+    path = job_dir(spark, "distinct_lines_job", out)
+    write_text(L.distinct_lines(_lines(spark, tables_dir)), path, "line")
+    return read_lines(spark, path)
 
 
-def whitespace_to_tsv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def whitespace_to_tsv_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Replace every blank run by one tab in each line; the target is replaced if it exists."""
-    result = materialize(L.blanks_to_tabs(_lines(spark, tables_dir)))
-    write_text(result, job_dir(spark, "whitespace_to_tsv_job"), "line", mode="overwrite")
+    result = L.blanks_to_tabs(_lines(spark, tables_dir))
+    write_text(result, job_dir(spark, "whitespace_to_tsv_job", out), "line", mode="overwrite")
     return result
 
 
-def distinct_file_contents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_file_contents_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each distinct non-empty whole-file content once, with its number of files."""
-    result = materialize(L.distinct_contents(_files(spark, tables_dir)))
-    result.write.parquet(f"{job_dir(spark, 'distinct_file_contents_job')}/contents")
-    return result
+    path = job_dir(spark, "distinct_file_contents_job", out)
+    L.distinct_contents(_files(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def text_copy_if_absent_job(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
@@ -90,19 +90,16 @@ def text_copy_if_absent_job(spark: SparkSession, source_path: str, target_path:
     return spark.read.text(target_path).select(F.col("value").alias("line"))
 
 
-def compact_small_text_files(spark: SparkSession, input_path: str, target_bytes: int = SMALL_SPLIT_BYTES) -> DataFrame:
-    """Rewrite a text dataset into files of about ``target_bytes``; returns the rewritten lines.
+def compact_small_text_files(spark: SparkSession, input_path: str, target_bytes: int = SMALL_SPLIT_BYTES, out: str | None = None) -> DataFrame:
+    """Rewrite a text dataset into files of at most about ``target_bytes``; returns the rewritten lines.
 
-    The number of files is the dataset's size divided by ``target_bytes``;
-    rows are dealt round-robin, so files come out close to equal.
+    Each task reads a pack of input of that size and writes it as one file, so
+    nothing is shuffled and no text is read twice.
     """
-    out = job_dir(spark, "compact_small_text_files")
-    with file_split_settings(spark, target_bytes):
-        lines = read_text_lines(spark, input_path)
-        size = lines.select(F.sum(F.octet_length("line") + 1)).first()[0] or 0
-        n_files = max(1, -(-int(size) // target_bytes))
-        lines.select(F.col("line").alias("value")).repartition(n_files).write.mode("errorifexists").text(out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    path = job_dir(spark, "compact_small_text_files", out)
+    with file_split_settings(spark, target_bytes, fill=True):
+        write_text(read_text_lines(spark, input_path), path, "line")
+    return read_lines(spark, path)
 
 
 def split_to_rows(spark: SparkSession, tables_dir: str, pattern: str = L.DEFAULT_SPLIT_PATTERN, limit: int | None = None) -> DataFrame:
@@ -120,6 +117,13 @@ def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.word_file_counts(W.words_of_files(_files(spark, tables_dir), keep=["path"]))
 
 
+def inverted_index_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write a search index, sorted by word and file; fails if ``out`` exists."""
+    path = job_dir(spark, "inverted_index_job", out)
+    W.word_index(_lines(spark, tables_dir)).orderBy("word", "path").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent words."""
     return W.top_words(word_counts(spark, tables_dir), 20)
@@ -158,8 +162,8 @@ FROM (SELECT path, modified,
 """
 
 WORDS_SQL = f"""
-SELECT path, word FROM (
-  SELECT path, unnest(regexp_split_to_array(
+SELECT path, line_no, word FROM (
+  SELECT path, line_no, unnest(regexp_split_to_array(
            regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '[ \\t\\n\\x0B\\f\\r;,.!’]')) AS word
   FROM ({FILE_LINES_SQL}))
 WHERE regexp_full_match(word, '[A-Za-z0-9_]+')
@@ -167,6 +171,10 @@ WHERE regexp_full_match(word, '[A-Za-z0-9_]+')
 
 WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({WORDS_SQL}) GROUP BY word"
 
+WORD_INDEX_SQL = f"""
+SELECT word, path, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos FROM ({WORDS_SQL}) GROUP BY word, path
+"""
+
 INITIAL_BUCKETS_SQL = f"""
 SELECT word, n, CAST(CASE WHEN substr(word, 1, 1) BETWEEN 'A' AND 'G' THEN 0
                           WHEN substr(word, 1, 1) BETWEEN 'H' AND 'N' THEN 1 ELSE 2 END AS INTEGER) AS bucket

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.operators import traffic as T
-from rowmill.plans.common import job_dir, materialize, read_tsv
+from rowmill.plans.common import job_dir, materialize, read_tsv, write_by_status
 from rowmill.sources import versioned
 from rowmill.sources.sinks import write_bucketed_text, write_text
 from rowmill.sources.tables import read_table
@@ -25,27 +25,22 @@ def traffic_records_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def traffic_records_parsed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the typed rows as a Parquet table and malformed lines to a quarantine folder."""
-    fields = materialize(T.traffic_fields(_lines(spark, tables_dir)))
-    out = job_dir(spark, "traffic_records_parsed")
-    fields.where(F.col("status") == "malformed").select("path", "line_no", "line").write.parquet(
-        f"{out}/quarantine"
-    )
-    kept = fields.where(F.col("status") == "ok").select("path", "line_no", "phone", "up", "down", "total")
-    kept.write.parquet(f"{out}/records")
-    return kept
+def _by_status(lines: DataFrame, out: str, *columns: str) -> DataFrame:
+    """Parse the log once into a folder per status; only malformed lines keep their text."""
+    text = F.when(F.col("status") == "malformed", F.col("line")).alias("line")
+    return write_by_status(T.traffic_fields(lines).select("path", "line_no", *columns, text, "status"), out)
 
 
-def traffic_log_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(path, line_no, status) for every line; malformed lines also go to a quarantine folder."""
-    fields = materialize(T.traffic_fields(_lines(spark, tables_dir)))
-    out = job_dir(spark, "traffic_log_validate")
-    fields.where(F.col("status") == "malformed").select("path", "line_no", "line").write.parquet(
-        f"{out}/quarantine"
-    )
-    fields.groupBy("status").count().write.parquet(f"{out}/status_counts")
-    return fields.select("path", "line_no", "status")
+def traffic_records_parsed_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the typed rows as a Parquet table, with malformed lines in a folder of their own."""
+    out = job_dir(spark, "traffic_records_parsed_job", out)
+    rows = _by_status(_lines(spark, tables_dir), out, "phone", "up", "down", "total")
+    return rows.where("status = 'ok'").select("path", "line_no", "phone", "up", "down", "total")
+
+
+def traffic_log_validate(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """(path, line_no, status) for every line; malformed lines are kept whole in ``status=malformed``."""
+    return _by_status(_lines(spark, tables_dir), job_dir(spark, "traffic_log_validate", out)).select("path", "line_no", "status")
 
 
 def traffic_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,31 +58,31 @@ def write_traffic_totals(totals: DataFrame, out: str) -> None:
     write_text(totals, out, "phone", "up", "down", "total")
 
 
-def traffic_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def traffic_totals_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Parse the log, total per phone and write tab-separated phone, up, down, total."""
     totals = materialize(traffic_totals(spark, tables_dir))
-    write_traffic_totals(totals, job_dir(spark, "traffic_totals_job"))
+    write_traffic_totals(totals, job_dir(spark, "traffic_totals_job", out))
     return totals
 
 
-def traffic_sorted_report_job(spark: SparkSession, totals_path: str) -> DataFrame:
+def traffic_sorted_report_job(spark: SparkSession, totals_path: str, out: str | None = None) -> DataFrame:
     """Read per-phone totals text and write it sorted by total desc, up asc, phone asc.
 
     The total is read, not recomputed. Returns the rows with their pos.
     """
     totals = read_tsv(spark, totals_path, TOTALS_COLUMNS)
     report = materialize(T.sorted_report(totals))
-    write_text(report.orderBy("pos"), job_dir(spark, "traffic_sorted_report_job"), "phone", "up", "down", "total")
+    write_text(report.orderBy("pos"), job_dir(spark, "traffic_sorted_report_job", out), "phone", "up", "down", "total")
     return report
 
 
-def traffic_prefix_buckets_job(spark: SparkSession, totals_path: str) -> DataFrame:
+def traffic_prefix_buckets_job(spark: SparkSession, totals_path: str, out: str | None = None) -> DataFrame:
     """Read per-phone totals text and write five outputs by phone prefix, each in report order."""
     totals = read_tsv(spark, totals_path, TOTALS_COLUMNS)
     report = materialize(T.bucketed_report(totals))
     write_bucketed_text(
         report,
-        job_dir(spark, "traffic_prefix_buckets_job"),
+        job_dir(spark, "traffic_prefix_buckets_job", out),
         "bucket",
         5,
         ["pos"],
@@ -99,6 +94,21 @@ def traffic_prefix_buckets_job(spark: SparkSession, totals_path: str) -> DataFra
     return report
 
 
+def traffic_sessions_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write each phone's sessions, separated by more than thirty minutes without traffic, as a table."""
+    path = job_dir(spark, "traffic_sessions_job", out)
+    T.phone_sessions(T.traffic_records(_lines(spark, tables_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def watched_address_traffic_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write which phones had traffic on addresses of the watch list, and how much."""
+    path = job_dir(spark, "watched_address_traffic_job", out)
+    watched = read_table(spark, tables_dir, "ip_lists").where("list_name = 'watch'")
+    T.watched_traffic(T.traffic_records(_lines(spark, tables_dir)), watched).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def traffic_top_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten phones with most total traffic."""
     return T.top_phones(traffic_totals(spark, tables_dir), 10)
@@ -137,12 +147,11 @@ def _sum_totals(rows: DataFrame) -> DataFrame:
 def merge_traffic_files(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
     """Merge traffic log lines into the per-phone totals table at ``table_dir``.
 
-    Files merged before are skipped (the table records merged paths), so a
-    rerun after a stop, or a repeated batch, never counts a file twice.
-    Returns the table after the merge.
+    Lines merged before are skipped (the table records how far each file was
+    merged), so a rerun after a stop, or a repeated batch, never counts a line
+    twice. Returns the table after the merge.
     """
-    records = T.traffic_records(lines).select("path", "phone", "up", "down")
-    return versioned.merge(spark, table_dir, records, "path", _sum_totals)
+    return versioned.merge(spark, table_dir, lines, lambda new: _sum_totals(T.traffic_records(new)), _sum_totals)
 
 
 # Expected-result SQL (DuckDB, over a view named traffic_log) stating what the
@@ -198,6 +207,40 @@ FROM (SELECT *, CAST(CASE substr(phone, 1, 3) WHEN '135' THEN 0 WHEN '136' THEN
 GROUP BY bucket
 """
 
+EVENT_RECORDS_SQL = f"""
+SELECT * FROM ({TRAFFIC_FIELDS_SQL})
+WHERE up IS NOT NULL AND down IS NOT NULL AND length(phone) = 11 AND event_time IS NOT NULL
+"""
+
+SESSIONS_SQL = f"""
+SELECT phone, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS lines,
+       CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM (SELECT *, sum(starts) OVER (PARTITION BY phone ORDER BY event_time) AS session FROM (
+        SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY phone ORDER BY event_time)
+                            <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts FROM ({EVENT_RECORDS_SQL})))
+GROUP BY phone, session
+"""
+
+WATCHED_TRAFFIC_SQL = f"""
+SELECT ip, phone, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM (SELECT *, string_split(regexp_replace(line, '\\t+$', ''), chr(9))[4] AS ip FROM ({TRAFFIC_FIELDS_SQL}))
+WHERE up IS NOT NULL AND down IS NOT NULL AND length(phone) = 11 AND ip <> ''
+  AND ip IN (SELECT line FROM ip_lists WHERE list_name = 'watch')
+GROUP BY ip, phone
+"""
+
+LATE_STREAM_SQL = f"""
+SELECT path, line_no, line, arrived, event_time FROM ({EVENT_RECORDS_SQL})
+WHERE date_diff('microsecond', event_time, arrived) > 30 * 60000000
+"""
+
+LAST_BATCH_TOTALS_SQL = f"""
+SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(up) + sum(down) AS BIGINT) AS total, max(arrived) AS batch
+FROM ({TRAFFIC_FIELDS_SQL}) WHERE up IS NOT NULL AND down IS NOT NULL AND length(phone) = 11 GROUP BY phone
+"""
+
 DAILY_TOTALS_SQL = f"""
 SELECT CAST(event_time AS DATE) AS day, phone, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up,
        CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total

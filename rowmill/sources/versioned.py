@@ -2,81 +2,81 @@
 
 Layout below ``table_dir``::
 
-    versions/<n>/   the whole table after merge n (Parquet)
-    sources/<n>/    the source ids (for example file paths) merged by merge n
-    commits/        one row per committed merge number
-
-A merge writes its snapshot and source list first and appends the commit row
-last. A run stopped before the commit leaves files nobody reads; the next
-merge overwrites them. Sources already committed are skipped, so merging the
-same batch twice changes nothing.
+    versions/<name>/   the whole table after one merge (Parquet)
+    sources/<name>/    the files merged by it, each with its last merged line number
+    commits/           one row per committed merge: its number and name
+
+A merge writes its snapshot and file list under a new name first and appends the
+commit row last. A run stopped before the commit leaves folders nobody reads.
+Lines already merged are skipped, so merging the same batch twice changes
+nothing, and of a file that has grown only the new lines count.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowmill.operators.joins import join_lookup
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Merge numbers committed so far, ascending (empty for a new table)."""
+def committed_merges(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the merges committed so far, oldest first (empty for a new table)."""
     try:
-        rows = spark.read.parquet(f"{table_dir}/commits").select("version").distinct().collect()
+        rows = spark.read.parquet(f"{table_dir}/commits").orderBy("number").collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return []
         raise
-    return sorted(r[0] for r in rows)
+    return [r["name"] for r in rows]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The table as of its last committed merge, or None before the first."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/versions/{versions[-1]}")
+    merges = committed_merges(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/versions/{merges[-1]}") if merges else None
 
 
-def merged_sources(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Source ids of all committed merges."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
+def merged_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """(path, last_line) of every file merged so far, or None before the first merge."""
+    merges = committed_merges(spark, table_dir)
+    if not merges:
         return None
-    return spark.read.parquet(*[f"{table_dir}/sources/{v}" for v in versions])
+    files = spark.read.parquet(*[f"{table_dir}/sources/{m}" for m in merges])
+    return files.groupBy("path").agg(F.max("last_line").alias("last_line"))
 
 
 def merge(
     spark: SparkSession,
     table_dir: str,
-    rows: DataFrame,
-    source_col: str,
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
     reduce: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge ``rows`` into the table and return the table after the merge.
+    """Merge raw ``lines`` (with ``path`` and ``line_no``) and return the table afterwards.
 
-    ``rows`` carries ``source_col`` naming where each row came from; rows of
-    sources merged before are dropped. ``reduce`` turns (old table rows
-    + new rows, with ``source_col`` removed) into one row per key, e.g. by
-    summing or by keeping the latest.
+    ``parse`` turns the lines not merged before into table rows; ``reduce``
+    turns old and new rows into one per key, e.g. by summing or by keeping
+    the latest. Files without a usable line are recorded too.
     """
-    versions = committed_versions(spark, table_dir)
-    done = merged_sources(spark, table_dir)
-    # One source (a large file) may hold many rows: the lookup join measures
-    # the list of merged sources before broadcasting it and salts hot ones.
-    fresh = rows if done is None else join_lookup(rows, done.distinct(), source_col, "left_anti")
-    new_sources = fresh.select(source_col).distinct()
-    if new_sources.isEmpty():
-        current = read_current(spark, table_dir)
-        if current is not None:
-            return current
-    body = fresh.drop(source_col)
+    merges = committed_merges(spark, table_dir)
+    done = merged_files(spark, table_dir)
+    if done is not None:
+        # One large file may hold many lines: the lookup join salts such paths.
+        known = join_lookup(lines, done.withColumnRenamed("last_line", "_last_line"), "path", "left")
+        lines = known.where("_last_line is null or line_no > _last_line").drop("_last_line")
+    name = uuid.uuid4().hex
+    files = lines.groupBy("path").agg(F.max("line_no").alias("last_line"))
+    files.write.parquet(f"{table_dir}/sources/{name}")
     current = read_current(spark, table_dir)
-    combined = body if current is None else current.unionByName(body, allowMissingColumns=True)
-    nxt = (versions[-1] + 1) if versions else 0
-    reduce(combined).write.mode("overwrite").parquet(f"{table_dir}/versions/{nxt}")
-    new_sources.write.mode("overwrite").parquet(f"{table_dir}/sources/{nxt}")
-    spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{table_dir}/commits")
-    return spark.read.parquet(f"{table_dir}/versions/{nxt}")
+    if current is not None and spark.read.parquet(f"{table_dir}/sources/{name}").isEmpty():
+        return current
+    rows = parse(lines)
+    combined = rows if current is None else current.unionByName(rows, allowMissingColumns=True)
+    reduce(combined).write.parquet(f"{table_dir}/versions/{name}")
+    commit = spark.createDataFrame([(len(merges), name)], "number int, name string")
+    commit.coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
+    return spark.read.parquet(f"{table_dir}/versions/{name}")

@@ -54,9 +54,23 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
         raise
 
 
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key the row of its highest ``batch``, unchanged and with its ``batch``."""
+    values = [c for c in rows.columns if c not in keys]
+    latest = F.max_by(F.struct(*values), F.col("batch"))
+    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*[F.col(c) if c in keys else F.col(f"_v.{c}") for c in rows.columns])
+
+
+def compact(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Write the latest row of each key in a log to the new table ``out`` and return it.
+
+    The snapshot has the log's columns: joined with later log rows it can be
+    read or compacted again, with the same result as the whole log.
+    """
+    latest_rows(rows, keys).write.parquet(out)
+    return rows.sparkSession.read.parquet(out)
+
+
 def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The table: for each key, the row written by the latest batch."""
-    rows = read_batches(spark, table_dir, schema)
-    values = [c for c in rows.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*values), F.col("batch"))
-    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
+    return latest_rows(read_batches(spark, table_dir, schema), keys).drop("batch")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowmill.plans import orders as order_plans
+from rowmill.plans import text as text_plans
 from rowmill.plans import traffic as traffic_plans
 from rowmill.sources.sinks import copy_text_if_absent, write_bucketed_text, write_routed_text, write_text
 from rowmill.streaming import jobs, windows
@@ -97,6 +98,38 @@ def test_order_upsert_keeps_latest_line(spark, tmp_dir):
     assert got == [("7", "p3", "9", "/b", 1), ("8", "p2", "", "/a", 2)]
 
 
+def test_upserts_take_the_new_lines_of_a_grown_file(spark, tmp_dir):
+    schema = "path string, line_no long, line string"
+    first, grown = [("/a", 1, "7\tp1\t1")], [("/a", 1, "7\tp1\t1"), ("/a", 2, "7\tp2\t5"), ("/a", 3, "8\tp2\t6")]
+    order_plans.merge_order_lines(spark, f"{tmp_dir}/orders", spark.createDataFrame(first, schema))
+    result = order_plans.merge_order_lines(spark, f"{tmp_dir}/orders", spark.createDataFrame(grown, schema))
+    assert sorted((r.order_id, r.pid, r.line_no) for r in result.collect()) == [("7", "p2", 2), ("8", "p2", 3)]
+    log = [("/d", 1, "1\t13500000001\tt\t1\t2\t0"), ("/d", 2, "bad"), ("/d", 3, "1\t13500000001\tt\t10\t20\t0")]
+    traffic_plans.merge_traffic_files(spark, f"{tmp_dir}/totals", _traffic(spark, log[:2]))
+    totals = traffic_plans.merge_traffic_files(spark, f"{tmp_dir}/totals", _traffic(spark, log))
+    assert [tuple(r) for r in totals.select("phone", "up", "down").collect()] == [("13500000001", 11, 22)]
+
+
+def test_jobs_chain_by_path_and_keep_existing_outputs(spark, data_dir, tmp_dir):
+    tables, out = f"{data_dir}/odd", f"{tmp_dir}/totals"
+    totals = traffic_plans.traffic_totals_job(spark, tables, out)
+    report = traffic_plans.traffic_sorted_report_job(spark, out, f"{tmp_dir}/report")
+    assert report.count() == totals.count() == spark.read.text(f"{tmp_dir}/report").count()
+    with pytest.raises(Exception, match="exist"):
+        traffic_plans.traffic_totals_job(spark, tables, out)
+    replaced = [text_plans.whitespace_to_tsv_job(spark, tables, f"{tmp_dir}/tsv").count() for _ in range(2)]
+    assert replaced[0] == replaced[1]
+
+
+def test_compacted_files_keep_to_the_target_size(spark, tmp_dir):
+    lines = spark.range(4000).selectExpr("repeat('x', cast(id % 997 as int)) as value")
+    lines.repartition(60).write.text(f"{tmp_dir}/small")
+    packed = text_plans.compact_small_text_files(spark, f"{tmp_dir}/small", 200_000, out=f"{tmp_dir}/packed")
+    assert packed.count() == 4000
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{tmp_dir}/packed/part-*")]
+    assert len(sizes) < 20 and max(sizes) <= 201_000
+
+
 def test_stream_resumes_without_double_counting(spark, tmp_dir):
     landing, table, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/table", f"{tmp_dir}/ckpt"
     schema = "path string, line_no long, line string, arrived timestamp_ntz"
