@@ -11,6 +11,7 @@ from rowmill.operators import traffic as T
 from rowmill.operators.products import order_lines
 from rowmill.operators.words import words_of_files
 from rowmill.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes, join_lookup
+from rowmill.session import work_root
 from rowmill.streaming.keyed_log import batch_writer, read_batches, read_latest, start_stream
 
 TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint"
@@ -143,15 +144,18 @@ def order_enrichment(
     """Enrich streamed order lines with names from the static ``products`` table (pid, name).
 
     Matched lines go to ``out_dir`` and unmatched ones to ``unmatched_dir``,
-    both per batch. The product table is broadcast when its measured size
-    allows, otherwise joined by shuffle.
+    both per batch. The product table is stored once at the start. It is broadcast
+    when its measured size allows, otherwise joined by shuffle with busy
+    products spread over tasks.
     """
-    table = F.broadcast(products) if estimated_bytes(products) <= broadcast_bytes else products
+    work_root(products.sparkSession)
+    table = products.checkpoint()
+    strategy = "broadcast" if estimated_bytes(table) <= broadcast_bytes else "shuffle"
+    table = table.withColumn("_hit", F.lit(True))
     parsed = order_lines(orders).select("path", "line_no", "order_id", "pid", "amount")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.join(table.withColumn("_hit", F.lit(True)), "pid", "left")
-        keyed = keyed.persist()
+        keyed = join_lookup(batch, table, "pid", "left", strategy=strategy).persist()
         keyed.where(F.col("_hit").isNotNull()).select(
             "path", "line_no", "order_id", "pid", "amount", "name"
         ).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
