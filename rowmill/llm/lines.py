@@ -1,16 +1,19 @@
-"""Removing passages that repeat across documents, found by content-defined chunks of lines.
-
-A text is cut into lines, and long lines after each sentence, so that a passage
-pasted into the middle of a paragraph lines up with its copies. A rolling hash
-over each line and the one before it marks chunk borders at its local minima:
-borders depend only on the lines around them and fall into the same places
-wherever a passage stands. Spark then groups the chunks by their very bytes, and
-every repeat but the first, by ``doc_id`` and place, is cut out of its text.
-
-Defined results: null texts stay null; a chunk of fewer than ``min_words`` words
-(a heading, a greeting) is never removed; rows of one ``doc_id`` count as one
-document read twice and keep their first copy of a passage both times; rows
-without an id keep everything; a text that consists of repeats becomes empty.
+"""Removing passages that repeat across documents, found by sampled runs of words.
+
+Of every sixteen neighbouring runs of ten words, the one with the smallest hash is
+an anchor. The choice depends on these words alone, so a passage of 25 words holds
+an anchor of its own wherever it is pasted, also in the middle of a sentence. Each
+later place of an anchor is then laid beside the first one, by ``doc_id`` and place,
+and what is equal there, character by character, is cut to the ends of the passage.
+
+Within one document, chunks of at least two lines are compared instead; their
+borders are local minima of a rolling hash over the lines.
+
+Defined results: null texts stay null; fewer than ``PASSAGE_WORDS`` equal words are
+removed only as whole sentences or lines, and fewer than ``min_words`` (a heading, a
+greeting) never; rows of one ``doc_id`` count as one document read twice and keep
+their first copy of a passage both times; rows without an id keep everything; a text
+that consists of repeats becomes empty.
 """
 
 from __future__ import annotations
@@ -18,14 +21,22 @@ from __future__ import annotations
 import re
 import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.operators.joins import join_lookup
 from rowmill.session import work_root
 
 MIN_WORDS = 10
+ANCHOR_WORDS, ANCHOR_WINDOW = 10, 16
+# Every run of this many words holds an anchor.
+PASSAGE_WORDS = ANCHOR_WORDS + ANCHOR_WINDOW - 1
 _LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?=[^\s.!?])[^\n.!?]*)*(?:[.!?]+[^\S\n]*\n?|\n|\Z)")
+_BORDER = re.compile(r"\n\s*|[.!?]\s+")
+_BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
+_FACTORS = np.random.default_rng(1).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def chunk_bounds(text: str) -> list[tuple[int, int]]:
@@ -44,67 +55,147 @@ def chunk_bounds(text: str) -> list[tuple[int, int]]:
     return list(zip(cuts, [*cuts[1:], len(text)]))
 
 
-def _chunks(docs: DataFrame, min_words: int, *, texts: bool) -> DataFrame:
-    """Every chunk of at least ``min_words`` words, with a 128-bit digest of it.
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
-    With ``texts``: ``doc_id, digest, chunk``, each chunk once a document. Without:
-    ``doc_id, digest, start, end, again``; ``again`` if the document has it before.
-    """
-    columns = ["doc_id", "digest", "chunk"] if texts else ["doc_id", "digest", "start", "end", "again"]
 
-    def cut(batches):
-        import xxhash
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def anchors(text: str) -> tuple[np.ndarray, ...]:
+    """``digest, start, low, high`` of each anchor; a passage around it ends, or has another one, from ``low`` to ``high``."""
+    codes = _codes(text)
+    blank = _BLANK[np.minimum(codes, len(_BLANK) - 1)]
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])) if len(codes) else np.zeros(0, int)
+    if len(starts) < ANCHOR_WORDS:
+        return (np.zeros(0, np.int64),) * 4
+    place = np.arange(starts[0], len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    letters = np.where(blank, 0, codes + np.uint32(1)).astype(np.uint64)[starts[0] :] * _FACTORS[place % 64]
+    words = _mixed(np.add.reduceat(letters, starts - starts[0]))
+    n = len(words) - ANCHOR_WORDS + 1
+    runs = np.zeros(n, np.uint64)
+    for i in range(ANCHOR_WORDS):
+        runs += words[i : i + n] * _FACTORS[i]
+    runs = _mixed(runs)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, min(ANCHOR_WINDOW, n))
+    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    # Words repeated over and over give one anchor again and again; it counts once.
+    new = np.flatnonzero(np.concatenate([[True], np.diff(runs[chosen]) != 0]))
+    first, last = chosen[new], chosen[np.append(new[1:], len(chosen)) - 1]
+    edges = np.concatenate([[0], starts[1:], [len(codes)]])
+    low = edges[np.maximum(first - PASSAGE_WORDS, 0)]
+    high = edges[np.minimum(last + ANCHOR_WORDS + PASSAGE_WORDS, len(starts))]
+    return runs[first].view(np.int64), starts[first], low, high
+
+
+def _known(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+
 
+def _anchors(docs: DataFrame) -> DataFrame:
+    def find(batches):
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].array, batch["text"].array):
-                seen = set()
-                for start, end in chunk_bounds(text):
-                    chunk = text[start:end].strip()
-                    if len(chunk) < 2 * min_words - 1 or len(chunk.split(None, min_words - 1)) < min_words:
-                        continue
-                    digest = xxhash.xxh3_128_digest(chunk.encode("utf-8", "replace"))
-                    if not texts:
-                        rows.append((doc, digest, start, end, digest in seen))
-                    elif digest not in seen:
-                        rows.append((doc, digest, chunk))
-                    seen.add(digest)
-            yield pd.DataFrame(rows, columns=columns)
-
-    known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    rest = "chunk string" if texts else "start int, end int, again boolean"
-    return known.mapInPandas(cut, f"doc_id long, digest binary, {rest}")
-
-
-def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, start, end`` (code points) of every chunk that stood in an earlier place already."""
+            found = [anchors(text) for text in batch["text"].array]
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 4
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
+            yield pd.DataFrame(dict(zip(["doc_id", "digest", "start", "low", "high"], [ids, *columns])))
+
+    return _known(docs).mapInPandas(find, "doc_id long, digest long, start int, low int, high int")
+
+
+def earlier_places(docs: DataFrame) -> DataFrame:
+    """``doc_id, shift, begin, source``: text of earlier documents that may stand in ``doc_id`` too.
+
+    ``source`` starts at ``begin`` of its own document; the same words are ``shift`` characters on in ``doc_id``.
+    """
     work_root(docs.sparkSession)
-    # Grouping by the text itself compares bytes; the digest only takes the verdict back to the places.
-    same = _chunks(docs, min_words, texts=True).groupBy("digest", "chunk")
-    firsts = same.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    places = _chunks(docs, min_words, texts=False).join(firsts.select("digest", "first"), "digest", "left")
-    return places.where("again or doc_id > first").select("doc_id", "start", "end")
+    places = _anchors(docs)
+    firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    firsts = firsts.where("first.doc_id < last").select("digest", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
+    later = join_lookup(places, firsts.checkpoint(), "digest").where("doc_id > first_id")
+    # Anchors that lie equally far apart in both documents belong to one stretch of text.
+    later = later.groupBy("doc_id", "first_id", (F.col("start") - F.col("first_start")).alias("shift"))
+    later = later.agg(F.min("low").alias("low"), F.max("high").alias("high")).checkpoint()
+    sources = join_lookup(_known(docs).withColumnRenamed("doc_id", "first_id"), later.select("first_id").distinct(), "first_id", "left_semi")
+    sources = sources.groupBy("first_id").agg(F.min("text").alias("source"))
+    begin = F.greatest(F.col("low") - F.col("shift"), F.lit(0))
+    source = F.col("source").substr(begin + 1, F.col("high") - F.col("shift") - begin)
+    return join_lookup(later, sources, "first_id").select("doc_id", "shift", begin.alias("begin"), source.alias("source"))
+
+
+def equal_passages(text: str, source: str, at: int, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Start and end in ``text`` of every passage that equals ``source``, laid beside it from ``at`` on."""
+    if at < 0:
+        source, at = source[-at:], 0
+    size = min(len(text) - at, len(source))
+    same = np.concatenate([[False], _codes(text[at : at + size]) == _codes(source[:size]), [False]])
+    found = []
+    for low, high in np.flatnonzero(same[1:] != same[:-1]).reshape(-1, 2).tolist():
+        start, end = at + low, at + high
+        # Words that are equal only in part stay.
+        if text[start - 1 : start].strip() or source[low - 1 : low].strip():
+            while start < end and not text[start].isspace():
+                start += 1
+            while start < end and text[start].isspace():
+                start += 1
+        if text[end : end + 1].strip() or source[high : high + 1].strip():
+            while start < end and not text[end - 1].isspace():
+                end -= 1
+        if len(text[start:end].split(None, PASSAGE_WORDS - 1)) < PASSAGE_WORDS:
+            start, end = _whole_lines(text, start, end)
+            if len(text[start:end].split(None, min_words - 1)) < min_words:
+                continue
+        found.append((start, end))
+    return found
+
+
+def _whole_lines(text: str, start: int, end: int) -> tuple[int, int]:
+    """The part of ``start`` to ``end`` that consists of whole lines and sentences."""
+    borders = [b for m in _BORDER.finditer(text, max(start - 2, 0), end) if (b := m.end()) >= start]
+    if start == 0:
+        borders.insert(0, 0)
+    if end == len(text) or text[end - 1] in ".!?" and text[end].isspace():
+        borders.append(end)
+    return (borders[0], borders[-1]) if borders else (end, end)
+
+
+def _repeats_inside(text: str, min_words: int) -> list[tuple[int, int]]:
+    """Start and end of every chunk that ``text`` has before."""
+    seen, found = set(), []
+    for start, end in chunk_bounds(text):
+        chunk = text[start:end].strip()
+        if len(chunk) < 2 * min_words - 1 or len(chunk.split(None, min_words - 1)) < min_words:
+            continue
+        if chunk in seen:
+            found.append((start, end))
+        seen.add(chunk)
+    return found
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with every repeat of a chunk cut out of ``text``; all other columns stay as they are."""
-    cuts = repeated_chunks(docs, min_words).distinct().groupBy(F.col("doc_id").alias("_rm_id"))
-    cuts = cuts.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_rm_cuts"))
-    joined = docs.join(cuts, docs["doc_id"] == cuts["_rm_id"], "left").select(*[docs[c] for c in docs.columns], "_rm_cuts")
+    """``docs`` with every repeat of a passage cut out of ``text``; all other columns stay as they are."""
+    places = earlier_places(docs).groupBy(F.col("doc_id").alias("_rm_id"))
+    places = places.agg(F.collect_list(F.struct("shift", "begin", "source")).alias("_rm_places"))
+    joined = docs.join(places, docs["doc_id"] == places["_rm_id"], "left").select(*[docs[c] for c in docs.columns], "_rm_places")
 
     @F.pandas_udf("string")
-    def without(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, c) for t, c in zip(texts, cuts)], dtype=object)
+    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([_without(t, p, min_words) for t, p in zip(texts, places)], dtype=object)
 
-    shortened = F.when(F.col("_rm_cuts").isNotNull(), without("text", "_rm_cuts")).otherwise(F.col("text"))
-    return joined.withColumn("text", shortened).drop("_rm_cuts")
+    shortened = F.when(F.col("doc_id").isNotNull(), without("text", "_rm_places")).otherwise(F.col("text"))
+    return joined.withColumn("text", shortened).drop("_rm_places")
 
 
-def _without(text: str | None, cuts) -> str | None:
-    if text is None or cuts is None:
+def _without(text: str | None, places, min_words: int) -> str | None:
+    if text is None:
         return text
+    cuts = _repeats_inside(text, min_words)
+    for place in places if places is not None else ():
+        cuts += equal_passages(text, place["source"], place["begin"] + place["shift"], min_words)
     kept, at = [], 0
-    for cut in cuts:
-        kept.append(text[at : cut["start"]])
-        at = cut["end"]
+    for start, end in sorted(cuts):
+        kept.append(text[at:start])
+        at = max(at, end)
     return "".join([*kept, text[at:]])

@@ -42,6 +42,22 @@ def test_only_later_copies_of_passages_go(spark):
     assert len(got[101]) < len(before[101]) - len(passage)
 
 
+def test_short_passages_go_whole(spark):
+    # Texts made up for the test: 50 words in few sentences or one, pasted between or inside sentences.
+    rng = random.Random(4)
+    rows, expected = [], {}
+    for i in range(40):
+        sizes = [[50], [25, 25], [17, 17, 16], [13, 13, 12, 12]][i % 4]
+        passage = "".join(words(rng, n) + ". " for n in sizes)
+        cut = rng.choice([". ", " "])
+        parts = [text(rng, 6) + words(rng, 5) + cut for _ in range(2)], [words(rng, 5) + ". " + text(rng, 6) for _ in range(2)]
+        rows += [(i, parts[0][0] + passage + parts[1][0]), (100 + i, parts[0][1] + passage + parts[1][1])]
+        expected[100 + i] = (parts[0][1] + parts[1][1]).split()
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == t for i, t in rows if i < 100)
+    assert {i: got[i].split() for i in expected} == expected
+
+
 def test_odd_rows(spark):
     # Made up for the test: nulls, empty, repeated rows, short headings, one huge line, clashing columns.
     rng = random.Random(3)
