@@ -84,6 +84,9 @@ def surrogate(canonical: Column, kind: Column, attempt: Column, secret_key: str)
     def spelled(text: Column) -> Column:
         return F.array_join(F.transform(F.split(text, ""), replaced), "")
 
+    # Each few attempts add a character where the length is free, so that short entities never run out of surrogates.
+    more = F.when(kind.isin("email", "name", "secret"), F.floor(attempt / 4).cast("int")).otherwise(0)
+    canonical = F.concat(F.repeat(F.when(kind == "name", F.left(canonical, F.lit(1))).otherwise("a"), more), canonical)
     ending = F.regexp_extract(canonical, r"\.[^.]*\z", 0)
     address = F.concat(spelled(F.regexp_replace(canonical, r"\.[^.]*\z", "")), ending)
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i, 223) + 1).cast("string")), ".")

@@ -50,3 +50,11 @@ def test_crowded_surrogates_stay_distinct(spark):
     made = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, canonical string"), "key").collect()
     new = {r.surrogate for r in made}
     assert len(made) == len(new) == 100 and not new & {v for _, v in rows}
+
+
+def test_short_names_never_run_out(spark):
+    # Made up for the test: names that use up every surrogate of two letters.
+    rows = [("name", a + b) for a in "bdfgklmnprstvz" for b in "aeiou"]
+    made = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, canonical string"), "key").collect()
+    new = {r.surrogate for r in made}
+    assert len(made) == len(new) == 70 and not new & {v for _, v in rows}
