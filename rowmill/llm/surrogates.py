@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates of the same kind and form.
 
 Found are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers,
-secrets behind a word such as ``token`` or ``password``, and names behind a title.
+secrets behind a word such as ``token`` or ``password``, and names behind a title,
+with all other mentions of them or of a part of them in the same document.
 Every character is replaced by one of its class, chosen by a keyed digest of the
 whole entity: mentions of one entity stay one entity in any spelling, card
 numbers keep their issuer digit and a right check digit, addresses stay valid,
@@ -24,9 +25,15 @@ _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 _CARD = r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])"
 _PHONE = r"(?<![\w+])\+?\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+# Without a country: (212) 555-0199, 212-555-0199, 030 1234567, 01 23 45 67 89.
+_NATIONAL = (
+    r"(?<![\w+])\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])|(?<![\w+.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])"
+    r"|(?<![\w+.-])0\d{2,4}[ /-]\d{3,4}[ -]?\d{2,5}(?![\w-])|(?<![\w+.-])0\d(?:[ .-]\d{2}){4}(?![\w-])"
+)
 _SECRET = r"(?i:(?<=(?:token|secret|password|passwd|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?)(?<![\w/+-])[A-Za-z0-9_/+-]{12,}+)"
+_FULL_NAME = r"\A\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?\z"
 _NAME = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Sra|Г-н|Г-жа)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
-KINDS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE, "secret": _SECRET, "name": _NAME}
+KINDS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": f"{_PHONE}|{_NATIONAL}", "secret": _SECRET, "name": _NAME}
 PERSONAL = "|".join(KINDS.values())
 
 # Characters of each class that a surrogate draws from.
@@ -46,9 +53,9 @@ def _kind(value: Column) -> Column:
         F.when(value.contains("@"), "email")
         .when(value.rlike(rf"\A(?:{_IP})\z"), "ip")
         .when(card & _valid_number(digits), "card")
-        .when(value.rlike(r"\A\+") | value.rlike(r"\A\d{1,3}[ .-]?\("), "phone")
+        .when(value.rlike(r"\A\+") | value.rlike(r"\A\d{1,3}[ .-]?\(") | value.rlike(rf"\A(?:{_NATIONAL})\z"), "phone")
         .when(card | value.rlike(r"\A\d{15,16}\z"), None)
-        .when(value.rlike(r"\A\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?\z"), "name")
+        .when(value.rlike(_FULL_NAME), "name")
         .otherwise("secret")
     )
 
@@ -137,19 +144,33 @@ def replace_personal_data(docs: DataFrame, secret_key: str) -> DataFrame:
     found = found.withColumn("kind", _kind(F.col("value"))).checkpoint()
     values = found.where("kind is not null").select("value", "kind").distinct()
     values = values.withColumn("canonical", _canonical(F.col("value"), F.col("kind")))
-    made = distinct_surrogates(values.select("kind", "canonical").distinct(), secret_key)
-    spelled = values.join(made, ["kind", "canonical"]).select(
+    # Each word of a name has its own surrogate, so that a part of the name gets the matching part.
+    words = F.when(F.col("kind") == "name", F.split("canonical", " ")).otherwise(F.array("canonical"))
+    parts = values.select("value", "kind", F.posexplode(words).alias("part", "canonical"))
+    made = distinct_surrogates(parts.select("kind", "canonical").distinct(), secret_key)
+    whole = parts.join(made, ["kind", "canonical"]).groupBy("value", "kind").agg(F.sort_array(F.collect_list(F.struct("part", "surrogate"))).alias("parts"))
+    spelled = whole.withColumn("surrogate", F.array_join("parts.surrogate", " ")).select(
         "value", _respelled(F.col("value"), F.col("surrogate"), F.col("kind")).alias("new")
     )
     changed = join_lookup(found.select("_rm_key", "place", "value"), spelled.checkpoint(), "value", "left").distinct()
     pieces = changed.groupBy("_rm_key").agg(
         F.sort_array(F.collect_list(F.struct("place", F.coalesce("new", "value").alias("new")))).alias("_rm_new"),
         F.count("new").alias("_rm_count"),
+        F.collect_set(F.when(F.col("new").isNotNull() & F.col("value").rlike(_FULL_NAME), F.struct("value", "new"))).alias("_rm_names"),
     )
+    # Names found once are replaced wherever the document has them, also without a title.
+    pairs = F.transform("_rm_names", lambda n: F.arrays_zip(F.split(n["value"], " ").alias("old"), F.split(n["new"], " ").alias("new")))
+    pieces = pieces.withColumn("_rm_names", F.array_distinct(F.flatten(pairs)))
     joined = docs.withColumn("_rm_key", key).join(pieces.where("_rm_count > 0"), "_rm_key", "left")
+
+    def mention(name: Column) -> Column:
+        return F.concat(F.lit(r"(?<![\p{L}\p{N}_])"), name["old"], F.lit(r"(?![\p{L}\p{N}_])"))
+
     gaps = F.split("text", PERSONAL, -1)
+    mentions = F.aggregate("_rm_names", F.lit(0), lambda n, name: n + F.regexp_count(F.array_join(gaps, "\n"), mention(name)))
+    gaps = F.transform(gaps, lambda gap: F.aggregate("_rm_names", gap, lambda t, name: F.regexp_replace(t, mention(name), name["new"])))
     text = F.array_join(F.zip_with(gaps, "_rm_new", lambda gap, new: F.concat(gap, F.coalesce(new["new"], F.lit("")))), "")
     return joined.select(
         *[F.when(F.col("_rm_new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"],
-        F.coalesce("_rm_count", F.lit(0)).alias("n_replaced"),
+        F.coalesce(F.col("_rm_count") + mentions, F.lit(0)).alias("n_replaced"),
     )

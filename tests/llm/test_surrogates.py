@@ -58,3 +58,20 @@ def test_short_names_never_run_out(spark):
     made = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, canonical string"), "key").collect()
     new = {r.surrogate for r in made}
     assert len(made) == len(new) == 70 and not new & {v for _, v in rows}
+
+
+def test_national_numbers_and_later_mentions(spark):
+    # People and numbers made up for the test.
+    rows = [
+        (1, "Dr Anna Weber came. Weber said that Dr Weber and Anna Weber are one; Weberei is not."),
+        (2, "Call (212) 555-0199, 212-555-0199, 030 1234567 or 01 23 45 67 89 by 2024-05-17."),
+        (3, "Weber is a grill."),
+    ]
+    out = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    got = {r.doc_id: (r.text, r.n_replaced) for r in out}
+    first, last = re.match(r"Dr (\w+) (\w+) came", got[1][0]).groups()
+    assert {first, last}.isdisjoint({"Anna", "Weber"})
+    assert got[1][0] == f"Dr {first} {last} came. {last} said that Dr {last} and {first} {last} are one; Weberei is not."
+    a, b = re.fullmatch(r"Call (\(\d{3}\) \d{3}-\d{4}), (\d{3}-\d{3}-\d{4}), \d{3} \d{7} or \d\d(?: \d\d){4} by 2024-05-17\.", got[2][0]).groups()
+    assert re.sub(r"\D", "", a) == re.sub(r"\D", "", b) != "2125550199"
+    assert got[2][1] == 4 and got[3] == (rows[2][1], 0)
