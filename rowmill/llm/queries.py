@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.llm import language, lines, mixing, packing, quality, sharding, simhash, surrogates
+from rowmill.llm import alignment, language, lines, mixing, packing, quality, sharding, simhash, surrogates
 from rowmill.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
@@ -80,3 +82,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "p_good")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common its matches are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = alignment.align_tokenizers(docs, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links")
+    return alignment.score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
