@@ -17,6 +17,7 @@ columns are ignored. A text is aligned whole, however long; one task must hold i
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
 from itertools import accumulate, chain
 
@@ -30,6 +31,8 @@ from rowmill.session import new_work_dir
 
 CHUNK_CHARS = 400_000
 _ID_BITS = 32
+# How byte-level vocabularies split a text before merging.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _byte_level_alphabet() -> dict[str, int]:
@@ -52,9 +55,32 @@ class ByteLevelTokens:
         for token, i in vocabulary.items():
             self.bytes[i] = bytes(map(alphabet.__getitem__, token))
         self.lengths = np.array([len(t) for t in self.bytes])
+        self.ranked = self._ranked(json.loads(self.tokenizer.to_str()))
+
+    def _ranked(self, file: dict):
+        """An encoder that gives the same ids faster; None unless ids follow the order of the merges."""
+        model, split = file["model"], file["pre_tokenizer"] or {}
+        ids = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        plain = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        if not plain or file["normalizer"] or model["ignore_merges"] or ids != sorted(ids) or ids[0] < 256:
+            return None
+        from tiktoken import Encoding
+
+        ranks = {self.bytes[i]: i for i in model["vocab"].values()}
+        return Encoding("ranked", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def _is_simple(self, text: str) -> bool:
+        """Whether both encoders surely split ``text`` alike: Western letters, no endless run of spaces."""
+        try:
+            return self.ranked is not None and len(text) <= 50_000 and text.encode("latin-1") is not None
+        except UnicodeEncodeError:
+            return False
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        simple = [self._is_simple(t) for t in texts]
+        others = [f" {t}" for t, s in zip(texts, simple) if not s]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [self.ranked.encode_ordinary(f" {t}") if s else next(encoded).ids for t, s in zip(texts, simple)]
 
 
 class PieceTokens:

@@ -1,6 +1,7 @@
 """Token alignment against groups found by comparing the ends of both tokenizations."""
 
 import os
+import random
 from collections import Counter
 from itertools import accumulate
 
@@ -57,6 +58,16 @@ def test_alignment_matches_common_ends(spark, vocabularies):
         assert r.n_best == sum(n for p, n in pairs.items() if n_docs[p] == most[p[0]])
 
 
+def test_both_encoders_give_the_same_ids(vocabularies):
+    a, rng = alignment.ByteLevelTokens(vocabularies[0]), random.Random(3)
+    odd = "  \n\t\v\f\r\x85\xa0\x1c'sdtlmrev1²½ªµéx."
+    texts = ["".join(rng.choice(odd if i % 2 else [chr(c) for c in range(256)]) for _ in range(40)) for i in range(500)]
+    texts.append(" \n" * 25_000)
+    expected = [e.ids for e in a.tokenizer.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+    assert a.ranked is not None and all(map(a._is_simple, texts))
+    assert a.encode(texts) == expected
+
+
 def test_empty_table(spark, vocabularies):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.score_links(alignment.align_tokenizers(docs, *vocabularies)).count() == 0
