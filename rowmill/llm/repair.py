@@ -226,10 +226,12 @@ def repair_conversations(turns: DataFrame, *, part_rows: int = PART_ROWS, part_b
         "conv_id", F.lit(None).cast("long").alias("part"), F.lit("").alias("before"),
         F.lit(None).cast("string").alias("after"), F.lit(False).alias("repeated"), "turn", "role", "text",
     )
-    mended = whole.mapInArrow(_repair, _PART_SCHEMA)
+    # Stating what ``part`` can be lets a filter on it skip one of the two branches.
+    mended = whole.mapInArrow(_repair, _PART_SCHEMA).withColumn("part", F.lit(None).cast("long"))
     if long.isEmpty():
         return mended
-    return mended.union(_long_parts(turns, long).select(columns).mapInArrow(_repair, _PART_SCHEMA))
+    parts = _long_parts(turns, long).select(columns).mapInArrow(_repair, _PART_SCHEMA)
+    return mended.union(parts.withColumn("part", F.coalesce("part", F.lit(0))))
 
 
 def _joined_summary(batches):
