@@ -32,7 +32,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(row["b"] or 0)
 
 
-def hot_keys(facts: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+def _columns(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else key
+
+
+def hot_keys(facts: DataFrame, key: str | list[str], rows_per_task: int) -> DataFrame:
     """Keys holding about ``rows_per_task`` rows or more, with the number of salts each needs.
 
     Counted in a sample that expects ``SAMPLED_ROWS`` rows of such a key: any
@@ -41,17 +45,18 @@ def hot_keys(facts: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     which bounds the table. It is stored, as both sides must see the same salts.
     """
     share = min(1.0, SAMPLED_ROWS / rows_per_task)
-    sampled = facts.select(key) if share == 1.0 else facts.select(key).sample(share, seed=1)
-    counts = sampled.groupBy(key).count().withColumn("rows", F.col("count") / share)
+    keys = _columns(key)
+    sampled = facts.select(*keys) if share == 1.0 else facts.select(*keys).sample(share, seed=1)
+    counts = sampled.groupBy(*keys).count().withColumn("rows", F.col("count") / share)
     hot = counts.where(F.col("rows") > rows_per_task)
     work_root(facts.sparkSession)
-    return hot.select(key, F.ceil(F.col("rows") / rows_per_task).cast("int").alias("_rm_salts")).checkpoint()
+    return hot.select(*keys, F.ceil(F.col("rows") / rows_per_task).cast("int").alias("_rm_salts")).checkpoint()
 
 
 def salted_join(
     facts: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str,
     *,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
@@ -76,20 +81,20 @@ def salted_join(
         )
         .drop("_rm_salts")
     )
-    return salted_facts.join(salted_dim, [key, "_rm_salt"], how).drop("_rm_salt")
+    return salted_facts.join(salted_dim, [*_columns(key), "_rm_salt"], how).drop("_rm_salt")
 
 
 def join_lookup(
     facts: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "inner",
     *,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     strategy: str = "auto",
 ) -> DataFrame:
-    """Join ``facts`` to ``dim``, which has at most one row per ``key``.
+    """Join ``facts`` to ``dim``, which has at most one row per ``key`` (a column or a list of them).
 
     ``strategy``: ``auto`` broadcasts ``dim`` when its measured size is at most
     ``broadcast_bytes`` and otherwise runs :func:`salted_join`; ``broadcast``

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.text import with_parsed
+from rowmill.operators.joins import join_lookup
+from rowmill.session import work_root
 
 # Default split pattern: one or more whitespace, ASCII or full-width comma or semicolon characters.
 DEFAULT_SPLIT_PATTERN = r"[\s,;，；]+"
@@ -57,12 +59,22 @@ def split_to_rows(lines: DataFrame, pattern: str = DEFAULT_SPLIT_PATTERN, limit:
 
 
 def distinct_contents(files: DataFrame) -> DataFrame:
-    """(content, n_files) per distinct non-empty file content, compared as exact text."""
-    return (
-        files.where(F.col("content") != "")
-        .groupBy("content")
-        .agg(F.count(F.lit(1)).alias("n_files"))
-    )
+    """(content, n_files) per distinct non-empty content of ``files`` (``path``, unique, and ``content``).
+
+    Files are grouped by digest and length first. Then each content is taken where
+    its first file is read, so contents of copies do not cross a shuffle; all stay in
+    place as long as the list of copied files can be broadcast.
+    """
+    files = files.where("content <> ''").select("path", "content")
+    same = ["_digest", "_bytes"]
+    keys = files.select("path", F.sha2("content", 256).alias("_digest"), F.octet_length("content").alias("_bytes"))
+    work_root(files.sparkSession)
+    keys = keys.checkpoint()
+    groups = keys.groupBy(*same).agg(F.min("path").alias("_first"), F.count("path").alias("_n")).where("_n > 1")
+    copies = join_lookup(keys, groups, same)
+    copies = copies.select("path", F.when(F.col("path") == F.col("_first"), F.col("_n")).otherwise(0).alias("_n"))
+    counted = join_lookup(files, copies, "path", "left").withColumn("n_files", F.coalesce("_n", F.lit(1)))
+    return counted.where("n_files > 0").select("content", "n_files")
 
 
 def duplicate_groups(files: DataFrame) -> DataFrame:

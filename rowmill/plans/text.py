@@ -10,7 +10,7 @@ from rowmill.operators import words as W
 from rowmill.plans.common import job_dir, materialize, read_lines, read_tsv
 from rowmill.sources.sinks import copy_text_if_absent, write_bucketed_text, write_text
 from rowmill.sources.tables import read_table
-from rowmill.sources.text import file_lines, file_split_settings, read_text_lines
+from rowmill.sources.text import file_lines, packing_session, read_text_lines
 
 SMALL_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -40,11 +40,11 @@ def small_files_wordcount_job(spark: SparkSession, input_path: str, out: str | N
 
     Writes 'word<TAB>n' lines in ascending word order and returns the counts.
     """
-    with file_split_settings(spark, SMALL_SPLIT_BYTES):
-        lines = read_text_lines(spark, input_path)
-        counts = materialize(W.count_words(W.words_of_lines(lines)))
-    write_text(counts.orderBy("word"), job_dir(spark, "small_files_wordcount_job", out), "word", "n")
-    return counts
+    lines = read_text_lines(packing_session(spark, SMALL_SPLIT_BYTES), input_path)
+    counts = materialize(W.count_words(W.words_of_lines(lines)))
+    path = job_dir(spark, "small_files_wordcount_job", out)
+    write_text(counts.orderBy("word"), path, "word", "n")
+    return read_tsv(spark, path, [("word", "string"), ("n", "bigint")])
 
 
 def word_frequency_report_job(spark: SparkSession, counts_path: str, out: str | None = None) -> DataFrame:
@@ -71,10 +71,17 @@ def distinct_lines_job(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 def whitespace_to_tsv_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Replace every blank run by one tab in each line; the target is replaced if it exists."""
-    result = L.blanks_to_tabs(_lines(spark, tables_dir))
-    write_text(result, job_dir(spark, "whitespace_to_tsv_job", out), "line", mode="overwrite")
-    return result
+    """Replace every blank run by one tab in each line; the target is replaced if it exists.
+
+    Each written line starts with its file's path and its number there, two fields that
+    tell the joined files apart. The result is read from the written text.
+    """
+    path = job_dir(spark, "whitespace_to_tsv_job", out)
+    write_text(L.blanks_to_tabs(_lines(spark, tables_dir)), path, "path", "line_no", "line", mode="overwrite")
+    fields = F.split("line", "\t", 3)
+    return read_lines(spark, path).select(
+        fields[0].alias("path"), fields[1].cast("bigint").alias("line_no"), fields[2].alias("line")
+    )
 
 
 def distinct_file_contents_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -84,10 +91,11 @@ def distinct_file_contents_job(spark: SparkSession, tables_dir: str, out: str |
     return spark.read.parquet(path)
 
 
-def text_copy_if_absent_job(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Copy a text dataset unless the target exists; returns the target's lines afterwards."""
-    copy_text_if_absent(read_text_lines(spark, source_path), target_path)
-    return spark.read.text(target_path).select(F.col("value").alias("line"))
+def text_copy_if_absent_job(spark: SparkSession, source_path: str, out: str | None = None) -> DataFrame:
+    """Copy a text dataset to ``out`` unless that exists; returns the lines found there afterwards."""
+    out = job_dir(spark, "text_copy_if_absent_job", out)
+    copy_text_if_absent(read_text_lines(spark, source_path), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
 
 
 def compact_small_text_files(spark: SparkSession, input_path: str, target_bytes: int = SMALL_SPLIT_BYTES, out: str | None = None) -> DataFrame:
@@ -97,8 +105,7 @@ def compact_small_text_files(spark: SparkSession, input_path: str, target_bytes:
     nothing is shuffled and no text is read twice.
     """
     path = job_dir(spark, "compact_small_text_files", out)
-    with file_split_settings(spark, target_bytes, fill=True):
-        write_text(read_text_lines(spark, input_path), path, "line")
+    write_text(read_text_lines(packing_session(spark, target_bytes, fill=True), input_path), path, "line")
     return read_lines(spark, path)
 
 

@@ -5,7 +5,8 @@ from rowmill.sources.text import (
     delimited_fields,
     file_lines,
     file_listing,
-    file_split_settings,
+    packing_session,
+    read_numbered_lines,
     read_text_lines,
     read_whole_files,
     tag_by_file_name,
@@ -24,7 +25,8 @@ __all__ = [
     "delimited_fields",
     "file_lines",
     "file_listing",
-    "file_split_settings",
+    "packing_session",
+    "read_numbered_lines",
     "read_table",
     "read_text_lines",
     "read_whole_files",
