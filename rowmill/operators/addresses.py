@@ -210,3 +210,27 @@ def heavy_hitters(lines: DataFrame, min_share: float = 0.01, counters: int = 200
     return merged.where(~F.col("is_total") & (F.col("n") >= F.lit(0.75 * min_share) * total)).select(
         "line", F.col("n").cast("double").alias("n_est")
     )
+
+
+def hot_prefixes(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """(list_name, prefix, parts, lines, rest): networks and addresses behind ``min_share`` of a list or more.
+
+    From whole addresses to their first number, a prefix is hot if enough lines lie beneath it
+    that no longer hot prefix covers; ``rest`` counts these. Lines are counted per address
+    once. Each level adds up what the level below left over, at most one row per prefix.
+    """
+    addresses = lines.where(is_plain_ipv4("line")).groupBy("list_name", F.col("line").alias("prefix")).agg(F.count("line").alias("lines"))
+    work_root(lines.sparkSession)
+    level = addresses.withColumn("rest", F.col("lines")).checkpoint()
+    totals = level.groupBy("list_name").agg(F.sum("lines").alias("_all"))
+    found = None
+    for parts in (4, 3, 2, 1):
+        if parts < 4:
+            prefix = F.regexp_replace("prefix", r"\.[0-9]+\z", "")
+            level = level.groupBy("list_name", prefix.alias("prefix")).agg(F.sum("lines").alias("lines"), F.sum("left").alias("rest"))
+        # Totals have one row per list.
+        level = level.join(F.broadcast(totals), "list_name").withColumn("hot", F.col("rest") >= min_share * F.col("_all")).drop("_all")
+        hot = level.where("hot").select("list_name", "prefix", F.lit(parts).alias("parts"), "lines", "rest")
+        found = hot if found is None else found.union(hot)
+        level = level.select("list_name", "prefix", "lines", F.when(F.col("hot"), 0).otherwise(F.col("rest")).alias("left"))
+    return found

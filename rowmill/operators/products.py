@@ -8,7 +8,7 @@ either the last line (lookup join) or the first (shuffle join), in the order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmill.functions.text import parse_decimal_amount, split_fields, with_parsed
@@ -153,3 +153,55 @@ def latest_by_order_id(orders: DataFrame) -> DataFrame:
     seq = F.struct("path", "line_no")
     last = F.max_by(F.struct("pid", "amount", "path", "line_no"), seq)
     return orders.groupBy("order_id").agg(last.alias("_w")).select("order_id", "_w.*")
+
+
+def sample_per_product(orders: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
+    """(pid, pos, lines, path, line_no, line): ``k`` random order lines of every product, all if it has fewer.
+
+    Each line gets a random rank from its place and the seed, and the lowest ranks are drawn:
+    the draw does not depend on how lines are ordered or divided. Every task passes on at most
+    ``k`` lines of a product, so a product with a large part of all lines is no burden.
+    """
+    rank = F.xxhash64(F.lit(seed), "path", "line_no")
+    by_rank = Window.partitionBy("pid").orderBy("_rank", "path", "line_no")
+    drawn = orders.select("pid", "path", "line_no", "line", rank.alias("_rank")).withColumn("pos", F.row_number().over(by_rank))
+    counts = orders.groupBy("pid").agg(F.count("pid").alias("lines"))
+    return drawn.where(F.col("pos") <= k).join(counts, "pid").select("pid", "pos", "lines", "path", "line_no", "line")
+
+
+def similar_names(table: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """(pid_a, pid_b, name_a, name_b, similarity): products whose names share over ``min_similarity`` of their words.
+
+    Similarity is the share of common words among all distinct words of both names, in lower
+    case. Names are compared as distinct sets of words. Two sets that are similar enough
+    must share one of the rarest words of each, so only those words are joined on.
+    """
+    words = F.array_distinct(F.filter(F.split(F.lower("name"), r"[\x09-\x0D\x20]+"), lambda w: w != ""))
+    names = table.withColumn("words", F.array_sort(words)).where("size(words) > 0")
+    sets = names.groupBy("words").agg(F.min("pid").alias("set"))
+    word_sets = sets.select("set", F.size("words").alias("n"), F.explode("words").alias("word"))
+    counts = word_sets.groupBy("word").agg(F.count("set").alias("sets"))
+    rare_first = word_sets.join(counts, "word").groupBy("set", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "word"))).alias("words"))
+    # A similar set holds more than this share of the words, so it cannot miss all of the others.
+    rarest = F.slice("words", 1, (F.col("n") - F.floor(F.col("n") * min_similarity)).cast("int"))
+    entries = rare_first.select("set", "n", F.explode(F.transform(rarest, lambda w: w["word"])).alias("word"))
+    a, b = entries.alias("a"), entries.alias("b")
+    sizes = F.least("a.n", "b.n") > min_similarity * F.greatest("a.n", "b.n")
+    near = (F.col("a.word") == F.col("b.word")) & (F.col("a.set") < F.col("b.set")) & sizes
+    pairs = a.join(b, near).select(F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b")).distinct()
+    of = [sets.select(F.col("set").alias(f"set_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab"]
+    pairs = pairs.join(of[0], "set_a").join(of[1], "set_b")
+    similarity = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
+    pairs = pairs.select("words_a", "words_b", similarity.alias("similarity")).where(F.col("similarity") > min_similarity)
+    same = sets.select(F.col("words").alias("words_a"), F.col("words").alias("words_b"), F.lit(1.0).alias("similarity"))
+    found = pairs.union(same)
+    for s in "ab":
+        found = found.join(names.select(F.col("words").alias(f"words_{s}"), F.col("pid").alias(f"_pid_{s}"), F.col("name").alias(f"_name_{s}")), f"words_{s}")
+    # Two products with equal word sets meet in both orders and stay in one.
+    found = found.where((F.col("words_a") != F.col("words_b")) | (F.col("_pid_a") < F.col("_pid_b")))
+    swap = F.col("_pid_a") > F.col("_pid_b")
+    return found.select(
+        F.least("_pid_a", "_pid_b").alias("pid_a"), F.greatest("_pid_a", "_pid_b").alias("pid_b"),
+        F.when(swap, F.col("_name_b")).otherwise(F.col("_name_a")).alias("name_a"),
+        F.when(swap, F.col("_name_a")).otherwise(F.col("_name_b")).alias("name_b"), "similarity",
+    )

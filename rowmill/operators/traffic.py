@@ -9,6 +9,8 @@ each task before the shuffle, so every task sends at most one row per phone.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,30 +76,120 @@ def phone_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def phone_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """(phone, session_start, session_end, lines, up, down, total) per stretch of traffic.
+def _seconds(time: str) -> Column:
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {time})")
+
+
+def _sessions(records: DataFrame, keys: list[str], sums: list[str], gap_minutes: int) -> DataFrame:
+    """(keys, session_start, session_end, sums) per stretch of records at most ``gap_minutes`` apart.
 
-    A record more than ``gap_minutes`` after its phone's previous one starts a
-    session. Records of one clock slot of that length always share a session,
-    so they are summed first: a phone then has at most one row per slot to put
-    in order, however busy it is.
+    Records of one clock slot of that length always share a session, so they
+    are summed first: a key then has at most one row per slot to put in order,
+    however busy it is.
     """
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
-    sums = [F.sum(c).alias(c) for c in ("lines", "up", "down")]
+    totals = [F.sum(c).alias(c) for c in sums]
     slots = (
         records.where("event_time is not null")
-        .select("phone", "event_time", "up", "down", F.lit(1).alias("lines"), F.floor(seconds / (60 * gap_minutes)).alias("slot"))
-        .groupBy("phone", "slot")
-        .agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"), *sums)
+        .select(*keys, "event_time", *sums, F.floor(_seconds("event_time") / (60 * gap_minutes)).alias("slot"))
+        .groupBy(*keys, "slot")
+        .agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"), *totals)
     )
-    in_order = Window.partitionBy("phone").orderBy("slot")
+    in_order = Window.partitionBy(*keys).orderBy("slot")
     pause = F.col("start") - F.lag("end").over(in_order)
     starts = F.when(pause <= F.expr(f"INTERVAL '{gap_minutes}' MINUTE"), 0).otherwise(1)
     numbered = slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
-    sessions = numbered.groupBy("phone", "session").agg(
-        F.min("start").alias("session_start"), F.max("end").alias("session_end"), *sums
+    sessions = numbered.groupBy(*keys, "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), *totals
+    )
+    return sessions.drop("session")
+
+
+def phone_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(phone, session_start, session_end, lines, up, down, total) per stretch of traffic.
+
+    A record more than ``gap_minutes`` after its phone's previous one starts a session.
+    """
+    sessions = _sessions(records.withColumn("lines", F.lit(1)), ["phone"], ["lines", "up", "down"], gap_minutes)
+    return sessions.withColumn("total", F.col("up") + F.col("down"))
+
+
+def phone_moments(lines: DataFrame) -> DataFrame:
+    """(path, line_no, phone, event_time, ip) of lines with a full phone number, a real time and an address.
+
+    Traffic amounts are not looked at, so lines that are malformed behind the address count too.
+    """
+    split = with_parsed(lines.select("path", "line_no", "line"), _f=split_fields("line", "\t"))
+    field = [F.try_element_at("_f", F.lit(i)) for i in (2, 3, 4)]
+    parsed = with_parsed(split, phone=field[0], event_time=parse_utc_seconds(field[1]), ip=field[2])
+    usable = (F.length("phone") == PHONE_LENGTH) & F.col("event_time").isNotNull() & (F.col("ip") != "")
+    return parsed.where(usable).select("path", "line_no", "phone", "event_time", "ip")
+
+
+def previous_addresses(moments: DataFrame) -> DataFrame:
+    """``moments`` with ``previous_time`` and ``previous_ip``: the phone's latest strictly earlier use of an address.
+
+    Of several lines at that time, the one last in (path, line_no) order gives the address.
+    A phone's seconds are put in order day by day, and the last one of each day is carried to
+    the phone's next day. A phone with a large part of all traffic so fills many tasks, none
+    of which holds more than a day of its seconds.
+    """
+    last = F.max_by("ip", F.struct("path", "line_no")).alias("ip")
+    times = moments.groupBy("phone", "event_time").agg(last).withColumn("_day", F.to_date("event_time"))
+    use = F.struct(F.col("event_time").alias("time"), "ip")
+    days = times.groupBy("phone", "_day").agg(F.max(use).alias("_last"))
+    carried = days.select("phone", "_day", F.lag("_last").over(Window.partitionBy("phone").orderBy("_day")).alias("_carried"))
+    same_day = F.lag(use).over(Window.partitionBy("phone", "_day").orderBy("event_time"))
+    before = times.withColumn("_same_day", same_day).join(carried, ["phone", "_day"])
+    before = before.select("phone", "event_time", F.coalesce("_same_day", "_carried").alias("_before"))
+    return moments.join(before, ["phone", "event_time"]).select(
+        *moments.columns, F.col("_before.time").alias("previous_time"), F.col("_before.ip").alias("previous_ip")
+    )
+
+
+def network_overlaps(moments: DataFrame, active_minutes: int = 30) -> DataFrame:
+    """(network, phone_a, phone_b, overlaps, seconds): how often and how long two phones shared a network.
+
+    A line makes its phone active in its network (the address without its last part) for
+    ``active_minutes``; active times that overlap or touch are one session. Each session is
+    entered for every hour that it lasts and looked up in the hour in which another one
+    starts, so a pair of sessions meets once and only sessions of one hour are compared.
+    """
+    networks = moments.where("ip like '%.%'").withColumn("network", F.regexp_extract("ip", r"(?s)\A(.*)\.", 1))
+    sessions = _sessions(networks, ["network", "phone"], [], active_minutes).select(
+        "network", "phone", _seconds("session_start").alias("start"), (_seconds("session_end") + 60 * active_minutes).alias("end")
     )
-    return sessions.drop("session").withColumn("total", F.col("up") + F.col("down"))
+    hour = F.floor(F.col("start") / 3600)
+    lasting = sessions.withColumn("hour", F.explode(F.sequence(hour, F.floor((F.col("end") - 1) / 3600))))
+    a, b = lasting.alias("a"), sessions.withColumn("hour", hour).alias("b")
+    earlier = (F.col("a.start") < F.col("b.start")) | ((F.col("a.start") == F.col("b.start")) & (F.col("a.phone") < F.col("b.phone")))
+    meet = (
+        (F.col("a.network") == F.col("b.network")) & (F.col("a.hour") == F.col("b.hour"))
+        & (F.col("a.phone") != F.col("b.phone")) & earlier & (F.col("b.start") < F.col("a.end"))
+    )
+    shared = F.least("a.end", "b.end") - F.col("b.start")
+    pairs = a.join(b, meet).select(
+        "a.network", F.least("a.phone", "b.phone").alias("phone_a"), F.greatest("a.phone", "b.phone").alias("phone_b"), shared.alias("shared")
+    )
+    return pairs.groupBy("network", "phone_a", "phone_b").agg(F.count("shared").alias("overlaps"), F.sum("shared").alias("seconds"))
+
+
+def traffic_cube(records: DataFrame) -> DataFrame:
+    """(day, gateway, bucket, lines, phones, up, down, total) for every combination and every subtotal.
+
+    Records are summed per phone and combination first, in the task that reads them. The
+    grouping sets then work on these sums, and a phone is counted once in each.
+    """
+    gateway = F.regexp_replace(F.substring_index("path", "/", -1), r"\.log\z", "")
+    rows = records.where("day is not null").select(
+        "day", gateway.alias("gateway"), prefix_bucket("phone").alias("bucket"), "phone", "up", "down"
+    )
+    sums = [F.sum(c).alias(c) for c in ("lines", "up", "down")]
+    rows = rows.withColumn("lines", F.lit(1)).groupBy("day", "gateway", "bucket", "phone").agg(*sums)
+    keys = ["day", "gateway", "bucket"]
+    levels = [[*some, "phone"] for n in range(len(keys) + 1) for some in combinations(keys, n)]
+    cube = rows.groupingSets(levels, *keys, "phone").agg(*sums)
+    report = cube.groupBy(*keys).agg(F.count("phone").alias("phones"), *sums)
+    return report.select(*keys, "lines", "phones", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
 
 def watched_traffic(records: DataFrame, watched: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def approx_distinct_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.distinct_estimate(_lists(spark, tables_dir), ["list_name"], "distinct_est")
 
 
+def hot_address_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks and addresses behind one percent or more of each list, without what hotter parts explain."""
+    return A.hot_prefixes(_lists(spark, tables_dir))
+
+
 def ip_list_validate(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """(path, line_no, status) per line; lines that are not ok are kept whole, in a folder per status."""
     checked = A.validate_addresses(_lists(spark, tables_dir), keep_line=True)
@@ -102,3 +107,18 @@ COUNTS_WITH_TOP_SQL = """
 SELECT list_name, line, n, row_number() OVER (PARTITION BY list_name ORDER BY n DESC, line) = 1 AS top
 FROM (SELECT list_name, line, count(*) AS n FROM ip_lists GROUP BY 1, 2)
 """
+
+HOT_PREFIXES_SQL = f"""
+WITH a AS (SELECT list_name, string_split(line, '.') AS f FROM ip_lists JOIN ({ADDRESS_STATUS_SQL}) s USING (path, line_no) WHERE status = 'ok'),
+     t AS (SELECT list_name, count(*) AS total FROM a GROUP BY 1),
+     c4 AS (SELECT list_name, f, count(*) AS lines, count(*) AS rest FROM a GROUP BY 1, 2),
+     h4 AS (SELECT *, rest >= 0.01 * total AS hot FROM c4 JOIN t USING (list_name)),
+     c3 AS (SELECT list_name, f[:3] AS f, sum(lines) AS lines, sum(CASE WHEN hot THEN 0 ELSE rest END) AS rest FROM h4 GROUP BY 1, 2),
+     h3 AS (SELECT *, rest >= 0.01 * total AS hot FROM c3 JOIN t USING (list_name)),
+     c2 AS (SELECT list_name, f[:2] AS f, sum(lines) AS lines, sum(CASE WHEN hot THEN 0 ELSE rest END) AS rest FROM h3 GROUP BY 1, 2),
+     h2 AS (SELECT *, rest >= 0.01 * total AS hot FROM c2 JOIN t USING (list_name)),
+     c1 AS (SELECT list_name, f[:1] AS f, sum(lines) AS lines, sum(CASE WHEN hot THEN 0 ELSE rest END) AS rest FROM h2 GROUP BY 1, 2),
+     h1 AS (SELECT *, rest >= 0.01 * total AS hot FROM c1 JOIN t USING (list_name))
+SELECT list_name, array_to_string(f, '.') AS prefix, CAST(len(f) AS INTEGER) AS parts, CAST(lines AS BIGINT) AS lines, CAST(rest AS BIGINT) AS rest
+FROM (SELECT * FROM h4 UNION ALL SELECT * FROM h3 UNION ALL SELECT * FROM h2 UNION ALL SELECT * FROM h1) WHERE hot
+"""

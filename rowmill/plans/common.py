@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.session import new_work_dir, work_root
 
+_LOG = logging.getLogger(__name__)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small result, such as totals, once into the shared checkpoint folder.
@@ -27,10 +31,13 @@ def job_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
 def write_by_status(df: DataFrame, out: str) -> DataFrame:
     """Write ``df`` once, with a folder for each value of ``status``, and read it back.
 
-    Fails if ``out`` exists. A filter on ``status`` reads only its folders.
+    Fails if ``out`` exists. A filter on ``status`` reads only its folders. The number of
+    rows per status is logged, taken from the written files' metadata.
     """
     df.write.partitionBy("status").parquet(out)
-    return df.sparkSession.read.schema(df.schema).parquet(out)
+    table = df.sparkSession.read.schema(df.schema).parquet(out)
+    _LOG.info("%s: %s", out, {r["status"]: r["count"] for r in table.groupBy("status").count().collect()})
+    return table
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

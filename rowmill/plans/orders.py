@@ -11,7 +11,7 @@ from rowmill.plans.common import job_dir, read_lines, read_tsv, write_by_status
 from rowmill.sources import versioned
 from rowmill.sources.sinks import write_text
 from rowmill.sources.tables import read_table
-from rowmill.sources.text import tag_by_file_name
+from rowmill.sources.text import read_numbered_lines, tag_by_file_name
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,10 +28,12 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_dimension_build(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Build the lookup table and store it for later joins, each time in a folder of its own."""
-    out = job_dir(spark, "product_dimension_build", out)
-    product_dimension(spark, tables_dir).write.parquet(out)
-    return spark.read.parquet(out)
+    """Build the lookup table and store it for later joins, in place of any earlier one.
+
+    ``out`` keeps every version; ``versioned.read_current`` gives the last one, and joins
+    that are running go on with theirs.
+    """
+    return versioned.replace(product_dimension(spark, tables_dir), job_dir(spark, "product_dimension_build", out))
 
 
 def product_lookup_join_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -56,10 +58,7 @@ def product_shuffle_join_job(spark: SparkSession, tables_dir: str, out: str | No
     mixed = read_table(spark, tables_dir, "order_records").unionByName(
         read_table(spark, tables_dir, "product_catalog")
     )
-    path = job_dir(spark, "product_shuffle_join_job", out)
-    columns = ["pid", "order_id", "amount", "name"]
-    write_text(join_mixed_lines(mixed), path, *columns)
-    return read_tsv(spark, path, [(c, "string") for c in columns])
+    return _write_joined(join_mixed_lines(mixed), job_dir(spark, "product_shuffle_join_job", out))
 
 
 def join_mixed_lines(mixed: DataFrame) -> DataFrame:
@@ -104,6 +103,28 @@ def duplicate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.repeated_lines(_orders(spark, tables_dir))
 
 
+def stratified_order_sample(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 0) -> DataFrame:
+    """``k`` random order lines of every product, the same ones for the same seed."""
+    return P.sample_per_product(_orders(spark, tables_dir), k, seed)
+
+
+def similar_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products whose names share more than half of their words."""
+    return P.similar_names(product_dimension(spark, tables_dir))
+
+
+def mixed_folder_join_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Join the order and product files of one text folder, told apart by file name."""
+    path = job_dir(spark, "mixed_folder_join_job", out)
+    return _write_joined(join_mixed_lines(read_numbered_lines(spark, folder)), path)
+
+
+def _write_joined(joined: DataFrame, path: str) -> DataFrame:
+    columns = ["pid", "order_id", "amount", "name"]
+    write_text(joined, path, *columns)
+    return read_tsv(joined.sparkSession, path, [(c, "string") for c in columns])
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     return P.latest_by_order_id(rows)
 
@@ -211,3 +232,14 @@ ENRICHED_ORDERS_SQL = f"""
 SELECT o.path, o.line_no, o.order_id, pid, o.amount, d.name
 FROM ({ORDER_LINES_SQL}) o JOIN ({LAST_NAME_TABLE_SQL}) d USING (pid)
 """
+
+SIMILAR_NAMES_SQL = f"""
+WITH w AS (SELECT pid, name, list_distinct(list_filter(
+             regexp_split_to_array(lower(name), '[\\x09-\\x0D\\x20]+'), lambda x: x <> '')) AS words
+           FROM ({LAST_NAME_TABLE_SQL})),
+     e AS (SELECT pid, name, len(words) AS n, unnest(words) AS word FROM w)
+SELECT a.pid AS pid_a, b.pid AS pid_b, any_value(a.name) AS name_a, any_value(b.name) AS name_b,
+       count(*)::DOUBLE / (any_value(a.n) + any_value(b.n) - count(*)) AS similarity
+FROM e a JOIN e b USING (word) WHERE a.pid < b.pid GROUP BY a.pid, b.pid
+HAVING 2 * count(*) > any_value(a.n) + any_value(b.n) - count(*)
+"""

@@ -131,6 +131,16 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, out: str | None = N
     return spark.read.parquet(path)
 
 
+def ranked_text_search(spark: SparkSession, index_path: str, queries: DataFrame) -> DataFrame:
+    """The ten best files for each of ``queries``, from an index that :func:`inverted_index_job` wrote."""
+    return W.ranked_search(spark.read.parquet(index_path), queries)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words that stand together at least ten times as often as by chance."""
+    return W.collocations(_lines(spark, tables_dir))
+
+
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent words."""
     return W.top_words(word_counts(spark, tables_dir), 20)
@@ -234,3 +244,16 @@ SELECT line, first_path, first_line_no FROM (
          row_number() OVER (PARTITION BY line ORDER BY modified, path, line_no) AS r
   FROM ({FILE_LINES_SQL})) WHERE r = 1
 """
+
+COLLOCATIONS_SQL = f"""
+WITH w AS (SELECT path, line_no, regexp_split_to_array(
+             regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '[ \\t\\n\\x0B\\f\\r;,.!’]') AS parts
+           FROM ({FILE_LINES_SQL})),
+     k AS (SELECT list_filter(parts, lambda x: regexp_full_match(x, '[A-Za-z0-9_]+')) AS words FROM w),
+     p AS (SELECT unnest(words[:-2]) AS first, unnest(words[2:]) AS second FROM k WHERE len(words) > 1),
+     c AS (SELECT first, second, count(*) AS n FROM p GROUP BY 1, 2)
+SELECT *, n * (SELECT count(*) FROM p)::DOUBLE / (n_first * n_second::DOUBLE) AS lift
+FROM (SELECT first, second, n, CAST(sum(n) OVER (PARTITION BY first) AS BIGINT) AS n_first,
+             CAST(sum(n) OVER (PARTITION BY second) AS BIGINT) AS n_second FROM c)
+WHERE n >= 5 AND n * (SELECT count(*) FROM p)::DOUBLE / (n_first * n_second::DOUBLE) >= 10
+"""

@@ -109,6 +109,23 @@ def watched_address_traffic_job(spark: SparkSession, tables_dir: str, out: str |
     return spark.read.parquet(path)
 
 
+def traffic_asof_previous_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each traffic line with the address its phone used last before."""
+    return T.previous_addresses(T.phone_moments(_lines(spark, tables_dir)))
+
+
+def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how long two phones were active in one network at the same time."""
+    return T.network_overlaps(T.phone_moments(_lines(spark, tables_dir)))
+
+
+def traffic_cube_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write traffic totals by day, gateway and phone prefix with all subtotals as a table."""
+    path = job_dir(spark, "traffic_cube_report", out)
+    T.traffic_cube(T.traffic_records(_lines(spark, tables_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def traffic_top_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten phones with most total traffic."""
     return T.top_phones(traffic_totals(spark, tables_dir), 10)
@@ -267,3 +284,39 @@ GROUP BY 1, 2
 """
 
 STATUS_COUNTS_SQL = f"SELECT status, count(*) AS lines FROM ({TRAFFIC_STATUS_SQL}) GROUP BY status"
+
+MOMENTS_SQL = f"""
+SELECT path, line_no, phone, event_time, ip
+FROM (SELECT *, string_split(regexp_replace(line, '\\t+$', ''), chr(9))[4] AS ip FROM ({TRAFFIC_FIELDS_SQL}))
+WHERE length(phone) = 11 AND event_time IS NOT NULL AND ip <> ''
+"""
+
+PREVIOUS_ADDRESS_SQL = f"""
+WITH m AS ({MOMENTS_SQL}),
+     t AS (SELECT phone, event_time, arg_max(ip, (path, line_no)) AS ip FROM m GROUP BY 1, 2),
+     b AS (SELECT phone, event_time, lag(event_time) OVER w AS previous_time, lag(ip) OVER w AS previous_ip
+           FROM t WINDOW w AS (PARTITION BY phone ORDER BY event_time))
+SELECT path, line_no, phone, event_time, ip, previous_time, previous_ip FROM m JOIN b USING (phone, event_time)
+"""
+
+NETWORK_OVERLAPS_SQL = f"""
+WITH m AS (SELECT DISTINCT phone, epoch(event_time)::BIGINT AS t, regexp_extract(ip, '^(.*)\\.', 1, 's') AS network
+           FROM ({MOMENTS_SQL}) WHERE contains(ip, '.')),
+     n AS (SELECT *, CASE WHEN t - lag(t) OVER w <= 1800 THEN 0 ELSE 1 END AS starts
+           FROM m WINDOW w AS (PARTITION BY network, phone ORDER BY t)),
+     s AS (SELECT network, phone, min(t) AS a, max(t) + 1800 AS z
+           FROM (SELECT *, sum(starts) OVER (PARTITION BY network, phone ORDER BY t) AS session FROM n)
+           GROUP BY network, phone, session)
+SELECT network, x.phone AS phone_a, y.phone AS phone_b, count(*) AS overlaps,
+       CAST(sum(least(x.z, y.z) - greatest(x.a, y.a)) AS BIGINT) AS seconds
+FROM s x JOIN s y USING (network) WHERE x.phone < y.phone AND x.a < y.z AND y.a < x.z GROUP BY 1, 2, 3
+"""
+
+TRAFFIC_CUBE_SQL = f"""
+SELECT day, gateway, bucket, count(*) AS lines, count(DISTINCT phone) AS phones, CAST(sum(up) AS BIGINT) AS up,
+       CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM (SELECT *, CAST(event_time AS DATE) AS day, regexp_replace(regexp_extract(path, '[^/]*$'), '\\.log$', '') AS gateway,
+             CAST(CASE substr(phone, 1, 3) WHEN '135' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2 WHEN '138' THEN 3
+                  ELSE 4 END AS INTEGER) AS bucket FROM ({EVENT_RECORDS_SQL}))
+GROUP BY CUBE (day, gateway, bucket)
+"""

@@ -76,7 +76,17 @@ def merge(
         return current
     rows = parse(lines)
     combined = rows if current is None else current.unionByName(rows, allowMissingColumns=True)
-    reduce(combined).write.parquet(f"{table_dir}/versions/{name}")
-    commit = spark.createDataFrame([(len(merges), name)], "number int, name string")
+    return _commit(reduce(combined), table_dir, len(merges), name)
+
+
+def _commit(table: DataFrame, table_dir: str, number: int, name: str) -> DataFrame:
+    spark = table.sparkSession
+    table.write.parquet(f"{table_dir}/versions/{name}")
+    commit = spark.createDataFrame([(number, name)], "number int, name string")
     commit.coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
     return spark.read.parquet(f"{table_dir}/versions/{name}")
+
+
+def replace(table: DataFrame, table_dir: str) -> DataFrame:
+    """Make ``table`` the current version at ``table_dir`` and return it as stored; earlier versions stay readable."""
+    return _commit(table, table_dir, len(committed_merges(table.sparkSession, table_dir)), uuid.uuid4().hex)

@@ -2,6 +2,7 @@
 
 from rowmill.operators import products as P
 from rowmill.operators import scores as S
+from rowmill.operators.lines import distinct_contents
 from rowmill.plans import addresses, orders, text, traffic
 from rowmill.sources.tables import read_table
 
@@ -32,6 +33,17 @@ def test_top_line_per_course_uses_partial_aggregation_not_a_window(spark, data_d
     assert "Window" not in top_plan and "partial_min_by" in top_plan
 
 
+def test_contents_of_copied_files_do_not_cross_a_shuffle(spark, data_dir):
+    plan = _plan(distinct_contents(read_table(spark, f"{data_dir}/sf0.01", "text_files")))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan.split("BroadcastExchange")[0]
+
+
+def test_samples_are_cut_before_the_shuffle(spark, data_dir):
+    plan = _plan(orders.stratified_order_sample(spark, f"{data_dir}/sf0.01"))
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_no_python_in_batch_plans(spark, data_dir):
     d = f"{data_dir}/sf0.01"
     for df in [
