@@ -1,25 +1,25 @@
-"""Removing passages that repeat across documents, found by sampled runs of words.
+"""Removing passages that repeat, found by content-defined chunks of lines.
 
-Of every sixteen neighbouring runs of ten words, the one with the smallest hash is
-an anchor. The choice depends on these words alone, so a passage of 25 words holds
-an anchor of its own wherever it is pasted, also in the middle of a sentence. Each
-later place of an anchor is then laid beside the first one, by ``doc_id`` and place,
-and what is equal there, character by character, is cut to the ends of the passage.
+Copies of a passage are often wrapped anew or pasted into the middle of a sentence, so
+lines are cut by content: one starts wherever a pair of words has a smaller hash than
+those around it. A rolling hash over two neighbouring lines chooses chunks in the same
+way, the smallest of three in a row. Both choices depend on nearby words only, so a
+passage of 50 words holds a chunk of its own wherever it stands.
 
-Within one document, chunks of at least two lines are compared instead; their
-borders are local minima of a rolling hash over the lines.
+Each later place of a chunk is laid beside its first one, by ``doc_id`` and place. What
+is equal there, character by character, is cut to the ends of the passage.
 
 Defined results: null texts stay null; fewer than ``PASSAGE_WORDS`` equal words are
 removed only as whole sentences or lines, and fewer than ``min_words`` (a heading, a
 greeting) never; rows of one ``doc_id`` count as one document read twice and keep
 their first copy of a passage both times; rows without an id keep everything; a text
-that consists of repeats becomes empty.
+that consists of repeats becomes empty. Texts are compared whole, however long; one task
+must hold a text and the places that it shares with others.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -27,34 +27,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.operators.joins import join_lookup
-from rowmill.session import work_root
+from rowmill.session import new_work_dir
 
 MIN_WORDS = 10
-ANCHOR_WORDS, ANCHOR_WINDOW = 10, 16
-# Every run of this many words holds an anchor.
-PASSAGE_WORDS = ANCHOR_WORDS + ANCHOR_WINDOW - 1
-_LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?=[^\s.!?])[^\n.!?]*)*(?:[.!?]+[^\S\n]*\n?|\n|\Z)")
+# Equal words that count as a passage even if they are no whole sentences.
+PASSAGE_WORDS = 25
+# Words on either side that a line start is compared with, rolling hashes that one is chosen
+# from, and lines around a chunk in which its passage ends or has another chunk.
+_NEAR_WORDS, _WINDOW, _REACH = 2, 3, 7
 _BORDER = re.compile(r"\n\s*|[.!?]\s+")
 _BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
 _FACTORS = np.random.default_rng(1).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def chunk_bounds(text: str) -> list[tuple[int, int]]:
-    """Start and end of each chunk of at least two lines (fewer only if the text has fewer)."""
-    starts, hashes = [], []
-    for line in _LINE.finditer(text):
-        if line.end() > line.start():
-            starts.append(line.start())
-            hashes.append(zlib.crc32(line.group().strip().encode("utf-8", "replace")))
-    rolling = [(a * 0x9E3779B1 + b * 0x85EBCA6B) & 0xFFFFFFFF for a, b in zip([0, *hashes], hashes)]
-    cuts, last = [0], 0
-    for i in range(2, len(rolling) - 1):
-        if rolling[i - 1] > rolling[i] <= rolling[i + 1] and i - last > 1:
-            cuts.append(starts[i])
-            last = i
-    return list(zip(cuts, [*cuts[1:], len(text)]))
-
-
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
@@ -64,58 +49,75 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def anchors(text: str) -> tuple[np.ndarray, ...]:
-    """``digest, start, low, high`` of each anchor; a passage around it ends, or has another one, from ``low`` to ``high``."""
-    codes = _codes(text)
+def _word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word."""
     blank = _BLANK[np.minimum(codes, len(_BLANK) - 1)]
     starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])) if len(codes) else np.zeros(0, int)
-    if len(starts) < ANCHOR_WORDS:
-        return (np.zeros(0, np.int64),) * 4
+    if not len(starts):
+        return starts, np.zeros(0, np.uint64)
     place = np.arange(starts[0], len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
     letters = np.where(blank, 0, codes + np.uint32(1)).astype(np.uint64)[starts[0] :] * _FACTORS[place % 64]
-    words = _mixed(np.add.reduceat(letters, starts - starts[0]))
-    n = len(words) - ANCHOR_WORDS + 1
-    runs = np.zeros(n, np.uint64)
-    for i in range(ANCHOR_WORDS):
-        runs += words[i : i + n] * _FACTORS[i]
-    runs = _mixed(runs)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(ANCHOR_WINDOW, n))
+    return starts, _mixed(np.add.reduceat(letters, starts - starts[0]))
+
+
+def line_starts(words: np.ndarray) -> np.ndarray:
+    """Numbers of the words that start a line: those whose pair with the next word hashes lowest nearby."""
+    pairs = _mixed(words[:-1] * _FACTORS[0] + words[1:] * _FACTORS[1])
+    edge = np.full(_NEAR_WORDS, np.iinfo(np.uint64).max)
+    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, pairs, edge]), 2 * _NEAR_WORDS + 1)
+    return np.flatnonzero(near.argmin(axis=1) == _NEAR_WORDS)
+
+
+def line_chunks(text: str) -> tuple[np.ndarray, ...]:
+    """``digest, start, low, high`` of each chunk; its passage ends, or has another chunk, from ``low`` to ``high``."""
+    codes = _codes(text)
+    starts, words = _word_hashes(codes)
+    lines = line_starts(words) if len(words) > 2 * _NEAR_WORDS else starts[:0]
+    if len(lines) < 3:
+        return (np.zeros(0, np.int64),) * 4
+    place = np.arange(lines[0], lines[-1]) - np.repeat(lines[:-1], np.diff(lines))
+    hashes = _mixed(np.add.reduceat(words[lines[0] : lines[-1]] * _FACTORS[place % 64], lines[:-1] - lines[0]))
+    rolling = _mixed(hashes[:-1] * _FACTORS[0] + hashes[1:] * _FACTORS[1])
+    windows = np.lib.stride_tricks.sliding_window_view(rolling, min(_WINDOW, len(rolling)))
     chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    # Words repeated over and over give one anchor again and again; it counts once.
-    new = np.flatnonzero(np.concatenate([[True], np.diff(runs[chosen]) != 0]))
+    # Lines repeated over and over give one chunk again and again; it counts once.
+    new = np.flatnonzero(np.concatenate([[True], np.diff(rolling[chosen]) != 0]))
     first, last = chosen[new], chosen[np.append(new[1:], len(chosen)) - 1]
-    edges = np.concatenate([[0], starts[1:], [len(codes)]])
-    low = edges[np.maximum(first - PASSAGE_WORDS, 0)]
-    high = edges[np.minimum(last + ANCHOR_WORDS + PASSAGE_WORDS, len(starts))]
-    return runs[first].view(np.int64), starts[first], low, high
+    edges = np.concatenate([np.zeros(_REACH, int), starts[lines], np.full(_REACH + 2, len(codes))])
+    return rolling[first].view(np.int64), starts[lines[first]], edges[first], edges[last + 2 * _REACH]
 
 
 def _known(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
 
 
-def _anchors(docs: DataFrame) -> DataFrame:
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id, digest, start, low, high`` of all chunks, stored, as they are needed twice."""
+
     def find(batches):
         for batch in batches:
-            found = [anchors(text) for text in batch["text"].array]
+            found = [line_chunks(text) for text in batch["text"].array]
             columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 4
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
             yield pd.DataFrame(dict(zip(["doc_id", "digest", "start", "low", "high"], [ids, *columns])))
 
-    return _known(docs).mapInPandas(find, "doc_id long, digest long, start int, low int, high int")
+    chunks = _known(docs).mapInPandas(find, "doc_id long, digest long, start int, low int, high int")
+    path = new_work_dir(docs.sparkSession, "line-chunks")
+    chunks.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def earlier_places(docs: DataFrame) -> DataFrame:
-    """``doc_id, shift, begin, source``: text of earlier documents that may stand in ``doc_id`` too.
+    """``doc_id, shift, begin, source``: text from earlier on that may stand in ``doc_id`` again.
 
     ``source`` starts at ``begin`` of its own document; the same words are ``shift`` characters on in ``doc_id``.
     """
-    work_root(docs.sparkSession)
-    places = _anchors(docs)
-    firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = firsts.where("first.doc_id < last").select("digest", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
-    later = join_lookup(places, firsts.checkpoint(), "digest").where("doc_id > first_id")
-    # Anchors that lie equally far apart in both documents belong to one stretch of text.
+    places = _chunks(docs)
+    place = F.struct("doc_id", "start")
+    firsts = places.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    firsts = firsts.select("digest", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
+    later = join_lookup(places, firsts.checkpoint(), "digest").where("doc_id > first_id or start > first_start")
+    # Chunks that lie equally far apart in both documents belong to one stretch of text.
     later = later.groupBy("doc_id", "first_id", (F.col("start") - F.col("first_start")).alias("shift"))
     later = later.agg(F.min("low").alias("low"), F.max("high").alias("high")).checkpoint()
     sources = join_lookup(_known(docs).withColumnRenamed("doc_id", "first_id"), later.select("first_id").distinct(), "first_id", "left_semi")
@@ -161,19 +163,6 @@ def _whole_lines(text: str, start: int, end: int) -> tuple[int, int]:
     return (borders[0], borders[-1]) if borders else (end, end)
 
 
-def _repeats_inside(text: str, min_words: int) -> list[tuple[int, int]]:
-    """Start and end of every chunk that ``text`` has before."""
-    seen, found = set(), []
-    for start, end in chunk_bounds(text):
-        chunk = text[start:end].strip()
-        if len(chunk) < 2 * min_words - 1 or len(chunk.split(None, min_words - 1)) < min_words:
-            continue
-        if chunk in seen:
-            found.append((start, end))
-        seen.add(chunk)
-    return found
-
-
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every repeat of a passage cut out of ``text``; all other columns stay as they are."""
     places = earlier_places(docs).groupBy(F.col("doc_id").alias("_rm_id"))
@@ -191,7 +180,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 def _without(text: str | None, places, min_words: int) -> str | None:
     if text is None:
         return text
-    cuts = _repeats_inside(text, min_words)
+    cuts = []
     for place in places if places is not None else ():
         cuts += equal_passages(text, place["source"], place["begin"] + place["shift"], min_words)
     kept, at = [], 0

@@ -13,16 +13,56 @@ def text(rng, n):
     return "".join(words(rng, rng.randrange(6, 14)) + rng.choice([". ", ".\n", "\n", "! "]) for _ in range(n))
 
 
-def test_bounds_cover_the_text_and_move_with_it():
+def chunk_texts(t):
+    """What stands at each chunk's start, for as long as two lines last at least."""
+    digests, starts, *_ = lines.line_chunks(t)
+    return {(int(d), " ".join(t[s : s + 200].split()[:6])) for d, s in zip(digests, starts)}
+
+
+def test_chunks_move_with_their_passage():
     rng = random.Random(1)
-    for n in range(60):
-        t = text(rng, n)
-        assert "".join(t[a:b] for a, b in lines.chunk_bounds(t)) == t
     passage = text(rng, 40)
-    own = {passage[a:b] for a, b in lines.chunk_bounds(passage)}
-    moved = text(rng, 7) + "some words in front " + passage + text(rng, 5)
-    inside = {moved[a:b] for a, b in lines.chunk_bounds(moved)}
-    assert len(own & inside) >= len(own) - 3
+    own = chunk_texts(passage)
+    moved = chunk_texts(text(rng, 7) + "some words in front " + passage.replace("\n", " ") + text(rng, 5))
+    assert len(own) > 20 and len(own & moved) >= len(own) - 4
+
+
+def test_every_passage_of_fifty_words_holds_a_chunk_of_its_own():
+    rng = random.Random(6)
+    for _ in range(300):
+        passage = words(rng, 50)
+        there = [chunk_texts(f"{words(rng, 30)} {passage} {words(rng, 30)}") for _ in range(2)]
+        assert there[0] & there[1]
+
+
+def repeated_words(texts, n):
+    """Places (text, word) covered by a run of ``n`` words that stands in an earlier text or earlier in the same one."""
+    seen, found = set(), set()
+    for i, t in enumerate(texts):
+        parts = t.split()
+        for at in range(len(parts) - n + 1):
+            run = tuple(parts[at : at + n])
+            if run in seen:
+                found |= {(i, k) for k in range(at, at + n)}
+            seen.add(run)
+    return found
+
+
+def test_cuts_agree_with_a_search_for_all_repeats(spark):
+    # Texts made up for the test: passages of 50 to 120 words pasted anywhere, also twice into one text.
+    rng = random.Random(8)
+    passages = [words(rng, rng.randint(50, 120)) for _ in range(12)]
+    texts = []
+    for _ in range(80):
+        parts = [words(rng, rng.randint(0, 60))]
+        for passage in rng.sample(passages, rng.choice([0, 0, 1, 2])):
+            for _ in range(rng.choice([1, 1, 1, 2])):
+                parts += [passage, words(rng, rng.randint(1, 40))]
+        texts.append(" ".join(parts).strip())
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    repeated = repeated_words(texts, 50)
+    for i, t in enumerate(texts):
+        assert got[i].split() == [w for k, w in enumerate(t.split()) if (i, k) not in repeated], i
 
 
 def test_only_later_copies_of_passages_go(spark):
