@@ -4,12 +4,12 @@ A text becomes a normalised TF-IDF vector of its letter n-grams, hashed to a
 fixed number of places. Training clusters a bounded sample of labelled texts of
 each language into a few centroids, so that different kinds of text of one
 language do not blur into one average. A text takes the language of the
-centroid with the largest cosine; one that is farther from it than any training
-text was, by a clear margin, is rejected.
+centroid with the largest cosine; one that is much farther from it than nearly
+all training texts of that language is rejected.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0
 and is rejected; rows without a label are never trained on; without any
-labelled text everything is ``und``.
+labelled text everything is ``und``. Texts are read whole, however long.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,15 +102,16 @@ def _cluster(vectors: np.ndarray, clusters: int) -> np.ndarray:
 
 
 def train_language_model(
-    labelled: DataFrame, *, sample_texts: int = 2000, clusters: int = 4, margin: float = 0.5
+    labelled: DataFrame, *, sample_texts: int = 2000, clusters: int = 4, margin: float = 0.8, outliers: float = 0.01
 ) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id, text, lang``).
 
     About ``sample_texts`` texts are used, in equal parts for each language,
     chosen by a hash of ``doc_id``; that bounds what the driver receives at any
-    corpus size. A text is rejected if its cosine is below ``margin`` times the
-    smallest one of the language's training texts; a short text, whose few
-    n-grams keep it away from any centroid, needs proportionally less.
+    corpus size. A text is rejected if its cosine is below ``margin`` times that
+    of the language's training texts, its ``outliers`` (the farthest share) left
+    aside; a short text, whose few n-grams keep it away from any centroid, needs
+    proportionally less.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -125,15 +126,15 @@ def train_language_model(
 
     def vectors(batches):
         for batch in batches:
-            counts = [ngram_counts(t) for t in batch["text"]]
-            packed = [None if c is None else np.minimum(c, 65535).astype("<u2").tobytes() for c in counts]
-            yield pd.DataFrame({"lang": batch["lang"], "doc_id": batch["doc_id"], "counts": packed})
+            counts = [ngram_counts(t) for t in batch.column(2).to_pylist()]
+            packed = pa.array([None if c is None else c.astype("<u4").tobytes() for c in counts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["lang", "doc_id", "counts"])
 
-    rows = sample.select("lang", "doc_id", "text").mapInPandas(vectors, "lang string, doc_id long, counts binary")
+    rows = sample.select("lang", F.col("doc_id").cast("long"), "text").mapInArrow(vectors, "lang string, doc_id long, counts binary")
     rows = sorted((r for r in rows.collect() if r["counts"] is not None), key=lambda r: (r["lang"], r["doc_id"] or 0))
     if not rows:
         return LanguageModel([], np.zeros((0, PLACES)), np.zeros(0), np.ones(PLACES, np.float32))
-    counts = np.stack([np.frombuffer(r["counts"], "<u2") for r in rows])
+    counts = np.stack([np.frombuffer(r["counts"], "<u4") for r in rows])
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     found = _weigh(counts, idf)
     names = np.array([r["lang"] for r in rows])
@@ -144,7 +145,7 @@ def train_language_model(
         languages += [str(lang)] * len(centres)
         centroids.append(centres)
         closest = (own @ centres.T).max(axis=1) / _reach(counts[names == lang])
-        least += [margin * float(closest.min())] * len(centres)
+        least += [margin * float(np.quantile(closest, outliers))] * len(centres)
     return LanguageModel(languages, np.vstack(centroids).astype(np.float32), np.array(least), idf)
 
 
@@ -153,12 +154,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            found = pd.DataFrame([model.predict(t) for t in batch["text"]], columns=["lang_pred", "score", "rejected"])
-            yield found.assign(doc_id=batch["doc_id"].array)
+            found = [model.predict(t) for t in batch.column(1).to_pylist()]
+            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lang_pred", "score", "rejected"])
 
-    schema = "lang_pred string, score double, rejected boolean, doc_id long"
-    out = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, schema)
-    return out.select("doc_id", "lang_pred", "score", "rejected")
+    schema = "doc_id long, lang_pred string, score double, rejected boolean"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,6 +167,6 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            yield batch[[not model.predict(t)[2] for t in batch["text"]]]
+            yield batch.filter(pa.array([not model.predict(t)[2] for t in batch.column("text").to_pylist()], pa.bool_()))
 
-    return docs.mapInPandas(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)

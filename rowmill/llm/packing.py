@@ -1,13 +1,15 @@
 """Packing tokenized documents into fixed-length training sequences.
 
 Each text is tokenized once, next to where it is read, and only piece lengths
-move on. Pieces are dealt evenly over tasks and every task packs its own share:
+move on. A piece as long as a sequence is one by itself. The others, at most one
+a document, are dealt evenly over tasks and every task packs its own share:
 a sequence is filled greedily, then its smallest piece is replaced by two
 waiting pieces that fill the widened gap more tightly. A task's last sequences
 may stay part empty, so shares are kept large enough for that not to matter.
 
 Defined results: a null text counts as empty and gives one piece holding only
-the end token; repeated rows are packed once each; an empty table gives none.
+the end token; repeated rows are packed once each; rows without an id are packed
+too; an empty table gives none. Texts are tokenized whole, however long.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import lru_cache
 from string import punctuation
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,15 +112,17 @@ def tokenized_pieces(
     def cut(batches):
         for batch in batches:
             rows = []
-            for doc, text in zip(batch[id_col].array, batch[text_col].array):
-                ids = encode_words(text, tokenizer_file) + end if isinstance(text, str) else end
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = encode_words(text, tokenizer_file) + end if text else end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at : at + 4 * max_tokens]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=[id_col, "piece", "start", "length", "ids_crc32"]).astype({id_col: "Int64"})
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays(columns or [pa.array([], t) for t in types], [id_col, "piece", "start", "length", "ids_crc32"])
 
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     schema = f"`{id_col}` long, piece int, start long, length long, ids_crc32 long"
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInPandas(cut, schema)
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(cut, schema)
 
 
 def fill_sequences(lengths: np.ndarray, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,19 +188,29 @@ def pack_sequences(pieces: DataFrame, shares: int, *, max_tokens: int = 2048) ->
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``max_tokens``.
 
     Rows are dealt in turn, not by a key, so no source or document can swell a
-    share. Sequence numbers are unique across tasks, not consecutive.
+    share. Full pieces pass through; a task holds the others of its share. Sequence
+    numbers are unique across tasks, not consecutive.
     """
 
+    def placed(rows: pa.RecordBatch | pa.Table, sequence: np.ndarray, offset: np.ndarray):
+        columns = [*rows.columns, pa.array(sequence), pa.array(offset)]
+        return pa.Table.from_arrays(columns, [*rows.schema.names, "sequence_id", "offset"]).to_batches()
+
     def pack(batches):
-        share = list(batches)
+        number, share = TaskContext.get().partitionId() << 40, []
+        for batch in batches:
+            full = np.asarray(batch.column("length")) == max_tokens
+            share.append(batch.filter(pa.array(~full)))
+            n = int(full.sum())
+            yield from placed(batch.filter(pa.array(full)), number + np.arange(n), np.zeros(n, np.int64))
+            number += n
         if share:
-            rows = pd.concat(share, ignore_index=True)
-            first = TaskContext.get().partitionId() << 32
-            sequence, offset = fill_sequences(rows["length"].to_numpy(), max_tokens)
-            yield rows.assign(sequence_id=first + sequence, offset=offset)
+            rows = pa.Table.from_batches(share)
+            sequence, offset = fill_sequences(np.asarray(rows.column("length")), max_tokens)
+            yield from placed(rows, number + sequence, offset)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return pieces.repartition(max(1, shares)).mapInPandas(pack, f"{schema}, sequence_id long, offset long")
+    return pieces.repartition(max(1, shares)).mapInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, *, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:

@@ -35,5 +35,8 @@ def test_odd_rows(spark):
     kept = language.drop_unidentified(docs, model)
     assert kept.schema == docs.schema
     assert sorted(r.score for r in kept.collect()) == [1, 1, 2]
+    large = spark.createDataFrame([(2**60 + 1, "kalo mitu " * 20, None), (None, "tu ka lo", 2**60 + 3)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id for r in language.identify_languages(large.coalesce(1), model).collect()} == {2**60 + 1, None}
+    assert {(r.doc_id, r.n_chars) for r in language.drop_unidentified(large.coalesce(1), model).collect()} == {(2**60 + 1, None), (None, 2**60 + 3)}
     nothing = language.train_language_model(docs.where("false"))
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}

@@ -49,3 +49,10 @@ def test_pieces_of_odd_rows(spark):
     assert sorted((r.doc_id, r.length, r.ids_crc32) for r in got if r.doc_id in (2, 4)) == [(2, 1, end), (2, 1, end), (4, 1, end)]
     assert len(got) == 7 and len({r.sequence_id for r in got}) == 3
     assert packing.pack_documents(docs.where("false"), TOKENIZER).count() == 0
+
+
+@needs_vocabulary
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(large, "a b"), (None, "c")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in packing.pack_documents(docs, TOKENIZER).collect()} == {large, None}
