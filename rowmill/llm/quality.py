@@ -3,7 +3,9 @@
 Every rule says good, bad or nothing. How far each can be trusted is not set by
 hand: expectation-maximisation finds, from how the rules agree over the whole
 corpus, how often each is right about good and about bad documents, and what
-share is good. A document is kept if it is then more likely good than bad.
+share is good. A document is kept if it is then more likely good than bad. Each
+kind of bad text should trip several rules; a single bad vote of a rule that is
+often wrong is outvoted.
 
 Defined results: a null text counts as empty; repeated rows vote each; an empty
 table gives an empty result.
@@ -22,8 +24,6 @@ from rowmill.session import work_root
 WORD = r"[^\x20\x09-\x0D]+"
 _BLANKS = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
-MOST_FALSE_ALARMS = 0.001
-LEAST_FOUND = 0.2
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -52,7 +52,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     def without(chars: str) -> Column:
         return F.char_length(F.translate("text", chars, ""))
 
-    capitals = F.char_length("text") - F.char_length(F.regexp_replace("text", r"\p{Lu}", ""))
+    def matches(pattern: str) -> Column:
+        return F.char_length("text") - F.char_length(F.regexp_replace("text", pattern, ""))
+
     counts = {
         "n_words": F.size("words"),
         "word_chars": without(_BLANKS),
@@ -60,7 +62,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_lines": F.size("lines"),
-        "n_capitals": capitals,
+        "n_capitals": matches(r"\p{Lu}+"),
+        "n_letters": matches(r"\p{L}+"),
+        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_marked_words": F.size(F.filter("words", lambda w: F.translate(w, _SYMBOLS, "") != w)),
         "n_exclaimed": F.char_length("text") - without("!"),
     }
     return docs.select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()])
@@ -77,6 +82,7 @@ def _share(part: str, whole: str) -> Column:
 def quality_votes() -> dict[str, Column]:
     """One vote each on the columns of :func:`text_statistics`: 1 good, -1 bad, 0 no opinion."""
     length = _share("word_chars", "n_words")
+    richness = F.col("n_distinct_words") / F.sqrt(F.greatest("n_words", F.lit(1)))
     return {
         "usual_words": _vote(length.between(3, 9), (length < 2.5) | (length > 14)),
         "few_symbols": _vote(_share("n_symbols", "n_words") < 0.02, _share("n_symbols", "n_words") > 0.1),
@@ -84,40 +90,41 @@ def quality_votes() -> dict[str, Column]:
         "own_phrases": _vote(_share("n_repeat_words", "n_words") < 0.15, _share("n_repeat_words", "n_words") > 0.3),
         "quiet": _vote(_share("n_capitals", "word_chars") < 0.2, _share("n_capitals", "word_chars") > 0.4),
         "calm": _vote(_share("n_exclaimed", "n_words") < 0.02, _share("n_exclaimed", "n_words") > 0.2),
+        "mostly_letters": _vote(_share("n_letters", "word_chars") > 0.9, _share("n_letters", "word_chars") < 0.8),
+        "plain_words": _vote(_share("n_marked_words", "n_words") < 0.02, _share("n_marked_words", "n_words") > 0.1),
+        # Distinct words grow about as the root of a text's length.
+        "rich_words": _vote(richness > 3, (F.col("n_words") >= 50) & (richness < 1.5)),
     }
 
 
-def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[dict[int, tuple[float, float]]]]:
+def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200) -> tuple[float, list[dict[int, tuple[float, float]]]]:
     """Expectation-maximisation over vote patterns and how many documents cast each.
 
-    Returns the share of good documents and, per rule, the chance of each vote
-    for a good and for a bad document. Left alone, the estimate may settle on any
-    two kinds of text; so it starts from the view that a document without a bad
-    vote is most likely good, and assumes that no rule accuses more than
-    ``MOST_FALSE_ALARMS`` of the good or fewer than ``LEAST_FOUND`` of the bad ones.
+    Returns the share of good documents and, per rule, the chance that it votes 1 or -1
+    on a good and on a bad document if it votes at all. The estimate starts from the
+    rules' majority and is otherwise free; of the two kinds of documents that it finds, the
+    good one is that on which the rules vote good more often.
     """
-    p_good = [0.05 if min(votes) < 0 else 0.95 for votes, _ in patterns]
-    prior, chances = 0.5, []
+    p_good = [(1 + votes.count(1)) / (2 + len(votes) - votes.count(0)) for votes, _ in patterns]
+    total, rules = sum(n for _, n in patterns), range(len(patterns[0][0]) if patterns else 0)
     for _ in range(rounds):
-        good = sum(n * p for (_, n), p in zip(patterns, p_good))
-        bad = sum(n for _, n in patterns) - good
-        prior, chances = (good + 1) / (good + bad + 2), []
-        for j in range(len(patterns[0][0]) if patterns else 0):
-            cast = {v: [0.5, 0.5] for v in (-1, 0, 1)}
+        prior = (1 + sum(n * p for (_, n), p in zip(patterns, p_good))) / (total + 2)
+        chances = []
+        for j in rules:
+            cast = {v: [1.0, 1.0] for v in (-1, 1)}
             for (votes, n), p in zip(patterns, p_good):
-                cast[votes[j]][0] += n * p
-                cast[votes[j]][1] += n * (1 - p)
-            accused = min(cast[-1][0] / (good + 1.5), MOST_FALSE_ALARMS), max(cast[-1][1] / (bad + 1.5), LEAST_FOUND)
-            chance = {-1: accused}
-            for v in (0, 1):
-                chance[v] = tuple((1 - accused[y]) * cast[v][y] / (cast[0][y] + cast[1][y]) for y in (0, 1))
-            chances.append(chance)
+                if votes[j]:
+                    cast[votes[j]][0] += n * p
+                    cast[votes[j]][1] += n * (1 - p)
+            chances.append({v: tuple(cast[v][y] / (cast[-1][y] + cast[1][y]) for y in (0, 1)) for v in (-1, 1)})
         p_good = [1 / (1 + math.exp(-_log_odds(votes, prior, chances))) for votes, _ in patterns]
+    if sum(c[1][0] - c[1][1] for c in chances) < 0:
+        return 1 - prior, [{v: pair[::-1] for v, pair in c.items()} for c in chances]
     return prior, chances
 
 
 def _log_odds(votes: tuple[int, ...], prior: float, chances: list[dict[int, tuple[float, float]]]) -> float:
-    odds = math.log(prior / (1 - prior)) + sum(math.log(c[v][0] / c[v][1]) for v, c in zip(votes, chances))
+    odds = math.log(prior / (1 - prior)) + sum(math.log(c[v][0] / c[v][1]) for v, c in zip(votes, chances) if v)
     return max(-500.0, min(500.0, odds))
 
 
@@ -133,5 +140,5 @@ def judge_quality(docs: DataFrame, *, least: float = 0.5) -> DataFrame:
     odds = F.lit(math.log(prior / (1 - prior)))
     for name, chance in zip(names, chances):
         weight = {v: math.log(good / bad) for v, (good, bad) in chance.items()}
-        odds = odds + F.when(F.col(name) > 0, weight[1]).when(F.col(name) < 0, weight[-1]).otherwise(weight[0])
+        odds = odds + F.when(F.col(name) > 0, weight[1]).when(F.col(name) < 0, weight[-1]).otherwise(0)
     return voted.withColumn("p_good", 1 / (1 + F.exp(-odds))).withColumn("good", F.col("p_good") >= least)

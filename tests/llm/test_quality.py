@@ -31,11 +31,11 @@ def test_statistics_match_plain_python(spark):
 
 def test_accuracies_are_recovered():
     rng = random.Random(2)
-    # How often each rule accuses a good and a bad document; it abstains from a fifth of the others.
+    # How often each rule accuses a good and a bad document; it abstains from a fifth of all.
     truth, counts = [(0.001, 0.5), (0.001, 0.3), (0.0005, 0.7), (0.0008, 0.25)], {}
     for _ in range(60_000):
         good = rng.random() < 0.8
-        votes = tuple(-1 if rng.random() < t[not good] else int(rng.random() < 0.8) for t in truth)
+        votes = tuple(0 if rng.random() < 0.2 else -1 if rng.random() < t[not good] else 1 for t in truth)
         counts[votes] = counts.get(votes, 0) + 1
     prior, chances = quality.estimate_accuracies(sorted(counts.items()))
     assert abs(prior - 0.8) < 0.03
@@ -43,6 +43,18 @@ def test_accuracies_are_recovered():
         assert abs(chance[-1][0] - good) < 0.004 and abs(chance[-1][1] - bad) < 0.08
 
 
+def test_weak_rules_are_outvoted():
+    rng, counts = random.Random(5), {}
+    # The last rule accuses good documents nearly as often as bad ones.
+    for _ in range(50_000):
+        good = rng.random() < 0.85
+        votes = tuple(-1 if rng.random() < a[not good] else 1 for a in [(0.01, 0.8), (0.01, 0.7), (0.02, 0.8), (0.1, 0.15)])
+        counts[votes] = counts.get(votes, 0) + 1
+    prior, chances = quality.estimate_accuracies(sorted(counts.items()))
+    kept = {votes: quality._log_odds(votes, prior, chances) > 0 for votes in counts}
+    assert kept[1, 1, 1, -1] and kept[-1, 1, 1, 1] and not kept[-1, -1, 1, 1] and not kept[-1, 1, -1, -1]
+
+
 def test_verdicts_and_odd_rows(spark):
     # Texts made up for the test.
     rng = random.Random(3)
