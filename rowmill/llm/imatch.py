@@ -1,7 +1,8 @@
 """Document fingerprints that survive edits, by I-Match over random parts of a lexicon.
 
 The lexicon holds the terms of middling document frequency: very common terms
-say nothing about a document and rare ones are often errors. Each of many
+say nothing about a document and rare ones are often errors. Near copies count
+once for it, so that a large group of them keeps its own terms. Each of many
 random parts of it yields one hash, that of the document's distinct terms in
 that part, sorted. An edit changes only the parts that hold a term it touches.
 Parts come in several sizes, as a long text needs smaller ones than a short text
@@ -9,7 +10,7 @@ for some to escape an edit.
 
 Defined results: a null text counts as empty; texts without any lexicon term
 are fingerprinted by their whole text; repeated rows each get a fingerprint, all
-equal; an empty table gives an empty result.
+equal; an empty table gives an empty result. Texts are read whole, however long.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.functions.text import with_parsed
 from rowmill.operators.joins import join_lookup
 from rowmill.session import work_root
 
@@ -33,15 +35,33 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
 
 
+def _with_sketch(texts: DataFrame) -> DataFrame:
+    """``text, sketch``: the smallest hash of four neighbouring words, which nearly all near copies share."""
+    words = F.split(F.coalesce("text", F.lit("")), " ")
+    rows = with_parsed(texts.select("text"), words=words)
+    windows = F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in (1, 2, 3)]))
+    return rows.select("text", F.array_min(windows).alias("sketch"))
+
+
 def middle_lexicon(texts: DataFrame, *, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE) -> DataFrame:
-    """``term`` (hash) of the words that stand in ``least_share`` to ``most_share`` of ``texts``, and in two at least.
+    """``term`` (hash) of the words that stand in ``least_share`` or more of ``texts``, two at least, and are not too common.
 
-    Its size is bounded whatever the corpus: at most the mean number of distinct
-    words of a text, divided by ``least_share``.
+    Too common are words in over ``most_share`` of all texts, where a large group of near
+    copies counts as one text: however many copies a text has, its words stay in the
+    lexicon. The lexicon's size is bounded whatever the corpus: at most the mean number of
+    distinct words of a text, divided by ``least_share``.
     """
+    work_root(texts.sparkSession)
     total = texts.count()
-    counts = texts.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy(F.hash("word").alias("term")).count()
-    return counts.where(F.col("count").between(max(2, least_share * total), max(2, most_share * total))).select("term")
+    rows = _with_sketch(texts)
+    large = rows.groupBy("sketch").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > max(1, least_share * total)).checkpoint()
+    surplus = large.select(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0))).scalar()
+    # At most 1 / least_share groups are that large.
+    rows = rows.join(F.broadcast(large), "sketch", "left").withColumn("_weight", F.coalesce(1 / F.col("_copies"), F.lit(1.0)))
+    words = rows.select("_weight", F.explode(_terms(F.col("text"))).alias("word")).groupBy(F.hash("word").alias("term"))
+    counts = words.agg(F.count("_weight").alias("rows"), F.sum("_weight").alias("texts"))
+    common = F.greatest(F.lit(2.0), most_share * (total - surplus)) + 1e-6
+    return counts.where((F.col("rows") >= max(2, least_share * total)) & (F.col("texts") <= common)).select("term")
 
 
 def _part_hashes(terms: Column) -> Column:

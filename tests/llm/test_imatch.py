@@ -28,3 +28,22 @@ def test_fingerprints_follow_edits(spark):
     assert sum(r[0] > r[1] for r in near) >= 97
     nothing = docs.where("false")
     assert imatch.fingerprint_texts(nothing, imatch.middle_lexicon(nothing), ["doc_id"]).count() == 0
+
+
+def test_near_copies_of_a_third_of_all_rows_stay_alike(spark):
+    # Texts made up for the test: copies that differ in one word, among other texts.
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(4000)]
+    copied = rng.choices(words, k=200)
+    rows = [(i, " ".join(rng.choices(words, k=200))) for i in range(800)]
+    for i in range(400):
+        copied_once = list(copied)
+        copied_once[rng.randrange(200)] = "new"
+        rows.append((1000 + i, " ".join(copied_once)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = imatch.fingerprint_texts(docs, imatch.middle_lexicon(docs), ["doc_id"]).checkpoint()
+    first = found.where("doc_id = 1000").first().fingerprint
+    alike = found.select("doc_id", imatch.likeness(F.col("fingerprint"), F.lit(first)).alias("alike")).collect()
+    copies, others = ([r.alike for r in alike if (r.doc_id >= 1000) == c] for c in (True, False))
+    assert min(copies) >= 0.6 and sum(copies) / len(copies) > 0.8
+    assert max(others) < 0.3
