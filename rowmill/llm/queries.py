@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +61,11 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with surrogates for personal data.
 
-    ``SURROGATE_KEY`` in the driver's environment keeps others from repeating the replacement.
+    ``SURROGATE_KEY`` in the driver's environment keeps others from repeating the replacement
+    and gives the same surrogates in every run. Without it, each run draws a key of its own.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "no key"))
+    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

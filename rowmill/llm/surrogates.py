@@ -1,8 +1,8 @@
 """Replacing personal data by surrogates of the same kind and form.
 
 Found are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers,
-secrets behind a word such as ``token`` or ``password``, and names behind a title,
-with all other mentions of them or of a part of them in the same document.
+social security numbers, secrets behind a word such as ``token`` or ``password``,
+and names behind a title or ``my name is``, with all other mentions of them or of a part of them in the same document.
 Every character is replaced by one of its class, chosen by a keyed digest of the
 whole entity: mentions of one entity stay one entity in any spelling, card
 numbers keep their issuer digit and a right check digit, addresses stay valid,
@@ -15,6 +15,8 @@ without personal data is returned as it is; an empty table gives an empty result
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +30,31 @@ _PHONE = r"(?<![\w+])\+?\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)
 # Without a country: (212) 555-0199, 212-555-0199, 030 1234567, 01 23 45 67 89.
 _NATIONAL = (
     r"(?<![\w+])\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])|(?<![\w+.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])"
-    r"|(?<![\w+.-])0\d{2,4}[ /-]\d{3,4}[ -]?\d{2,5}(?![\w-])|(?<![\w+.-])0\d(?:[ .-]\d{2}){4}(?![\w-])"
+    r"|(?<![\w+.-])0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5}(?![\w-])|(?<![\w+.-])0\d(?:[ .-]\d{2}){4}(?![\w-])"
 )
+_SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 _SECRET = r"(?i:(?<=(?:token|secret|password|passwd|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?)(?<![\w/+-])[A-Za-z0-9_/+-]{12,}+)"
 _FULL_NAME = r"\A\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?\z"
-_NAME = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Sra|Г-н|Г-жа)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
-KINDS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": f"{_PHONE}|{_NATIONAL}", "secret": _SECRET, "name": _NAME}
+_NAME = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Sra|Г-н|Г-жа|[Mm]y name is)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+KINDS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": f"{_PHONE}|{_NATIONAL}", "social": _SOCIAL, "secret": _SECRET, "name": _NAME}
 PERSONAL = "|".join(KINDS.values())
+# Every match holds a digit or stands behind one of these; most texts have none of them.
+_SIGNS = ["@", "Mr", "Ms", "Dr", "Herr", "Frau", "Mme", "Señor", "Sra", "Г-н", "Г-жа", "y name is"]
+_SECRET_SIGNS = ["token", "secret", "passw", "api"]
+MOST_ATTEMPTS = 200
 
 # Characters of each class that a surrogate draws from.
 _CONSONANTS, _VOWELS = "bdfgklmnprstvz", "aeiou"
 _CYRILLIC_CONSONANTS, _CYRILLIC_VOWELS = "бвгдзклмнпрст", "аеиоу"
 
 
+def _may_hold(text: Column) -> Column:
+    """False for texts that surely hold no match of ``PERSONAL``."""
+    low = F.lower(text)
+    signs = [text.contains(s) for s in _SIGNS] + [low.contains(s) for s in _SECRET_SIGNS]
+    return reduce(Column.__or__, signs, text.rlike("[0-9]"))
+
+
 def _valid_number(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
@@ -54,6 +68,7 @@ def _kind(value: Column) -> Column:
         .when(value.rlike(rf"\A(?:{_IP})\z"), "ip")
         .when(card & _valid_number(digits), "card")
         .when(value.rlike(r"\A\+") | value.rlike(r"\A\d{1,3}[ .-]?\(") | value.rlike(rf"\A(?:{_NATIONAL})\z"), "phone")
+        .when(value.rlike(rf"\A{_SOCIAL}\z"), "social")
         .when(card | value.rlike(r"\A\d{15,16}\z"), None)
         .when(value.rlike(_FULL_NAME), "name")
         .otherwise("secret")
@@ -62,7 +77,7 @@ def _kind(value: Column) -> Column:
 
 def _canonical(value: Column, kind: Column) -> Column:
     """The same text for all spellings of one entity."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value))
+    return F.when(kind.isin("phone", "card", "social"), F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value))
 
 
 def _draw(digest: Column, place: Column, count: int) -> Column:
@@ -104,7 +119,10 @@ def surrogate(canonical: Column, kind: Column, attempt: Column, secret_key: str)
 
 
 def distinct_surrogates(entities: DataFrame, secret_key: str) -> DataFrame:
-    """``kind, canonical, surrogate`` for distinct ``kind, canonical``; no two alike and none a real entity."""
+    """``kind, canonical, surrogate`` for distinct ``kind, canonical``; no two alike and none a real entity.
+
+    Fails if a kind of fixed length has more entities than its form has surrogates for.
+    """
     made = entities.withColumn("attempt", F.lit(0))
     while True:
         made = made.withColumn("surrogate", surrogate(F.col("canonical"), F.col("kind"), F.col("attempt"), secret_key)).checkpoint()
@@ -117,6 +135,8 @@ def distinct_surrogates(entities: DataFrame, secret_key: str) -> DataFrame:
         clash = made.join(clashes, ["kind", "surrogate"], "left")
         again = F.coalesce("real", F.lit(False)) | F.coalesce(F.col("owner") != F.col("canonical"), F.lit(False))
         made = clash.select("kind", "canonical", (F.col("attempt") + again.cast("int")).alias("attempt"))
+        if not made.where(F.col("attempt") > MOST_ATTEMPTS).isEmpty():
+            raise ValueError("too many distinct entities of one form to give each a surrogate of its own")
 
 
 def _respelled(value: Column, new: Column, kind: Column) -> Column:
@@ -129,17 +149,19 @@ def _respelled(value: Column, new: Column, kind: Column) -> Column:
         ).otherwise(F.struct(F.concat(a["text"], c).alias("text"), a["next"].alias("next"))),
     )["text"]
     cased = F.when(kind == "name", F.initcap(new)).when((F.upper(value) == value) & (F.lower(value) != value), F.upper(new)).otherwise(new)
-    return F.when(kind.isin("phone", "card"), numbered).otherwise(cased)
+    return F.when(kind.isin("phone", "card", "social"), numbered).otherwise(cased)
 
 
 def replace_personal_data(docs: DataFrame, secret_key: str) -> DataFrame:
-    """``docs`` with surrogates in ``text``; adds ``n_replaced``. ``doc_id`` tells documents apart.
+    """``docs`` with surrogates in ``text``; adds ``n_replaced``. An input column of that name is replaced.
 
-    Rows without a ``doc_id`` are matched by their text.
+    ``n_replaced`` counts every mention that was replaced. Rows are told apart by ``doc_id``
+    and text, so different texts under one id do not mix.
     """
     work_root(docs.sparkSession)
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.col("text").cast("binary"), 256)))
-    texts = docs.select(key.alias("_rm_key"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("found"))
+    key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.lit(" "), F.sha2(F.col("text").cast("binary"), 256))
+    texts = docs.where(_may_hold(F.col("text")))
+    texts = texts.select(key.alias("_rm_key"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("found"))
     found = texts.where(F.size("found") > 0).select("_rm_key", F.posexplode("found").alias("place", "value"))
     found = found.withColumn("kind", _kind(F.col("value"))).checkpoint()
     values = found.where("kind is not null").select("value", "kind").distinct()
@@ -170,7 +192,8 @@ def replace_personal_data(docs: DataFrame, secret_key: str) -> DataFrame:
     mentions = F.aggregate("_rm_names", F.lit(0), lambda n, name: n + F.regexp_count(F.array_join(gaps, "\n"), mention(name)))
     gaps = F.transform(gaps, lambda gap: F.aggregate("_rm_names", gap, lambda t, name: F.regexp_replace(t, mention(name), name["new"])))
     text = F.array_join(F.zip_with(gaps, "_rm_new", lambda gap, new: F.concat(gap, F.coalesce(new["new"], F.lit("")))), "")
-    return joined.select(
-        *[F.when(F.col("_rm_new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"],
-        F.coalesce(F.col("_rm_count") + mentions, F.lit(0)).alias("n_replaced"),
-    )
+    # Named apart from ``text``, which the count must read as it was.
+    changed = F.when(F.col("_rm_new").isNull(), F.col("text")).otherwise(text)
+    joined = joined.withColumns({"_rm_text": changed, "_rm_total": F.coalesce(F.col("_rm_count") + mentions, F.lit(0))})
+    kept = [F.col("_rm_text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"]
+    return joined.select(*kept, F.col("_rm_total").alias("n_replaced"))

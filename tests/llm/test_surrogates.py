@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from rowmill.llm import surrogates
 
 # All people, numbers, addresses and secrets below are made up for the test.
@@ -75,3 +77,24 @@ def test_national_numbers_and_later_mentions(spark):
     a, b = re.fullmatch(r"Call (\(\d{3}\) \d{3}-\d{4}), (\d{3}-\d{3}-\d{4}), \d{3} \d{7} or \d\d(?: \d\d){4} by 2024-05-17\.", got[2][0]).groups()
     assert re.sub(r"\D", "", a) == re.sub(r"\D", "", b) != "2125550199"
     assert got[2][1] == 4 and got[3] == (rows[2][1], 0)
+
+
+def test_rows_sharing_an_id_keep_their_own_texts_and_counts(spark):
+    # People and numbers made up for the test.
+    rows = [
+        (1, "Write to ann@x.org now."), (1, "Or to bob@y.org today."),
+        (2, "Mr Tom Hill, Hill and Hill; Tom Hill."), (3, "My name is John Smith, 123-45-6789; 010 12345 units. Smith."),
+    ]
+    out = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    got = sorted((r.doc_id, r.n_replaced, r.text) for r in out)
+    assert [g[:2] for g in got] == [(1, 1), (1, 1), (2, 5), (3, 3)]
+    assert re.fullmatch(r"Or to \w+@\w+\.org today\.", got[0][2]) and re.fullmatch(r"Write to \w+@\w+\.org now\.", got[1][2])
+    assert re.fullmatch(r"My name is \w{4} (\w{5}), \d{3}-\d\d-\d{4}; 010 12345 units\. \1\.", got[3][2])
+    assert "Smith" not in got[3][2] and "6789" not in got[3][2] and "Hill" not in got[2][2]
+
+
+def test_used_up_surrogates_fail_instead_of_looping(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "MOST_ATTEMPTS", 3)
+    numbers = spark.createDataFrame([("phone", str(n)) for n in range(10)], "kind string, canonical string")
+    with pytest.raises(ValueError, match="too many"):
+        surrogates.distinct_surrogates(numbers, "key")
