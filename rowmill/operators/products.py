@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowmill.functions.text import parse_decimal_amount, split_fields, with_parsed
 from rowmill.operators.joins import join_lookup
 from rowmill.operators.ranking import with_positions
+from rowmill.session import work_root
 
 PRODUCT_FILE_MARK = "product"
 
@@ -138,13 +139,15 @@ def validate_orders(lines: DataFrame, product_ids: DataFrame, **kw) -> DataFrame
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """(path, line_no, first_line_no, line) of each line that an equal line of its file precedes.
 
-    Equal lines are found by digest, so their text is not shuffled; only lines
-    that repeat have their numbers gathered.
+    Equal lines are found by digest. The table of digests that repeat is stored and
+    looked up where the lines are read, so their text is shuffled only if that table
+    is too large to broadcast.
     """
+    work_root(lines.sparkSession)
     keyed = lines.select("path", "line_no", "line", F.sha2("line", 256).alias("_digest"))
     firsts = keyed.groupBy("path", "_digest").agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("_last"))
-    firsts = firsts.where("_last > first_line_no").drop("_last")
-    both = keyed.join(firsts, ["path", "_digest"]).where("line_no > first_line_no")
+    firsts = firsts.where("_last > first_line_no").drop("_last").checkpoint()
+    both = join_lookup(keyed, firsts, ["path", "_digest"]).where("line_no > first_line_no")
     return both.select("path", "line_no", "first_line_no", "line")
 
 

@@ -8,7 +8,7 @@ course, truncated toward zero (for pass/fail).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmill.functions.text import parse_int, split_fields, trim_control, with_parsed
@@ -134,3 +134,22 @@ def course_pass_counts(pooled: DataFrame) -> DataFrame:
         )
         .withColumn("students", F.col("passed") + F.col("failed"))
     )
+
+
+def student_terms(lines: DataFrame) -> DataFrame:
+    """(student, term, scores, mean, previous_mean, change) per student and term with a score.
+
+    The term is the third folder of a sheet's path, '' if there is none. ``scores`` is the number
+    of scores over all courses and ``previous_mean`` the mean of the student's latest earlier term.
+    """
+    kept = score_fields(lines).where(F.col("status") == "ok")
+    total = F.aggregate("scores", F.lit(0).cast("bigint"), lambda acc, s: acc + s)
+    term = F.coalesce(F.regexp_extract("path", "^(?:[^/]*/){3}([^/]*)/", 1), F.lit(""))
+    sums = (
+        kept.groupBy(trim_control("student").alias("student"), term.alias("term"))
+        .agg(F.sum(F.size("scores")).alias("scores"), F.sum(total).alias("_sum"))
+        .select("student", "term", "scores", (F.col("_sum") / F.col("scores")).alias("mean"))
+    )
+    # One row per term is left by now, however many lines a student has.
+    before = F.lag("mean").over(Window.partitionBy("student").orderBy("term"))
+    return sums.withColumn("previous_mean", before).withColumn("change", F.col("mean") - F.col("previous_mean"))

@@ -113,6 +113,13 @@ def phone_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessions.withColumn("total", F.col("up") + F.col("down"))
 
 
+def phone_addresses(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``phone`` and ``ip``, where the phone number is full and there is an address."""
+    split = with_parsed(lines, _f=split_fields("line", "\t"))
+    parsed = with_parsed(split, phone=F.try_element_at("_f", F.lit(2)), ip=F.try_element_at("_f", F.lit(4))).drop("_f")
+    return parsed.where((F.length("phone") == PHONE_LENGTH) & (F.col("ip") != ""))
+
+
 def phone_moments(lines: DataFrame) -> DataFrame:
     """(path, line_no, phone, event_time, ip) of lines with a full phone number, a real time and an address.
 

@@ -63,6 +63,13 @@ def course_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.course_pass_counts(S.pooled_truncated_means(_lines(spark, tables_dir)))
 
 
+def student_term_report_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each student's mean score per term and its change since their previous term, written as a table."""
+    out = job_dir(spark, "student_term_report_job", out)
+    S.student_terms(_lines(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Expected-result SQL (DuckDB, over a view named score_sheets) stating what the
 # queries above return, used to test them.
 
@@ -117,3 +124,11 @@ SELECT path, line_no,
                  ELSE len(scores) END AS INTEGER) AS scores
 FROM ({SCORE_FIELDS_SQL})
 """
+
+STUDENT_TERMS_SQL = f"""
+WITH s AS (SELECT regexp_replace(student, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS student,
+                  CASE WHEN len(string_split(path, '/')) > 4 THEN string_split(path, '/')[4] ELSE '' END AS term, unnest(scores) AS score
+           FROM ({SCORE_KEPT_SQL})),
+     m AS (SELECT student, term, count(*) AS scores, CAST(sum(score) AS DOUBLE) / count(*) AS mean FROM s GROUP BY 1, 2)
+SELECT *, lag(mean) OVER w AS previous_mean, mean - lag(mean) OVER w AS change FROM m WINDOW w AS (PARTITION BY student ORDER BY term)
+"""

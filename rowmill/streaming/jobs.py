@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from rowmill.functions.text import content_lines
 from rowmill.operators import traffic as T
@@ -17,6 +18,7 @@ from rowmill.streaming.keyed_log import batch_writer, read_batches, read_latest,
 TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint"
 WORDS_SCHEMA = "word string, n bigint"
 IP_SCHEMA = "list_name string, line string, n bigint"
+WATCHED_SCHEMA = "path string, line_no bigint, phone string, ip string, arrived timestamp_ntz"
 FIRST_LINES_SCHEMA = "line string, first_path string, first_line_no bigint"
 
 
@@ -34,7 +36,7 @@ def traffic_totals(
     the phones it changed.
     """
     totals = T.phone_totals(T.traffic_records(lines))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
+    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir, ["phone"], TOTALS_SCHEMA))
     return start_stream(writer, checkpoint, once, state_partitions)
 
 
@@ -52,7 +54,7 @@ def word_counts(
 ) -> StreamingQuery:
     """Running word counts over streamed whole files, upserted by word."""
     counts = words_of_files(files).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir, ["word"], WORDS_SCHEMA))
     return start_stream(writer, checkpoint, once, state_partitions)
 
 
@@ -70,7 +72,7 @@ def address_counts(
 ) -> StreamingQuery:
     """Running counts per (list_name, line), upserted in place."""
     counts = lines.groupBy("list_name", "line").agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir, ["list_name", "line"], IP_SCHEMA))
     return start_stream(writer, checkpoint, once, state_partitions)
 
 
@@ -131,6 +133,56 @@ def read_first_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_batches(spark, table_dir, FIRST_LINES_SCHEMA).drop("batch")
 
 
+def watched_traffic(
+    lines: DataFrame,
+    watched: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    *,
+    within: str = "7 days",
+    max_disorder: str = "1 hour",
+    spread: int = 8,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Each streamed traffic line whose address is on the streamed watch list, once.
+
+    ``lines`` has ``path, line_no, line, arrived`` and ``watched`` has ``line`` (an address) and
+    ``arrived``. A line counts if some watch entry for its address arrives at most ``within``
+    before or after it. Lines and entries wait for each other in the checkpoint's state, which
+    drops them once the slower of the two streams has passed ``within``; so it does not matter
+    which stream runs ahead. Files may arrive out of order by up to ``max_disorder``. The
+    lines of one address are spread over ``spread`` tasks, each with its own copy of the entries.
+    """
+    part = F.pmod(F.hash("path", "line_no"), F.lit(spread))
+    seen = T.phone_addresses(lines).withColumns({"_time": _instant(lines, "arrived"), "_part": part})
+    entries = watched.select(
+        F.col("line").alias("_ip"), _instant(watched, "arrived").alias("_listed"),
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_entry_part"),
+    )
+    near = F.expr(
+        f"ip = _ip and _part = _entry_part and _listed >= _time - interval {within} and _listed <= _time + interval {within}"
+    )
+    found = seen.withWatermark("_time", max_disorder).join(entries.withWatermark("_listed", max_disorder), near, "left_semi")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    found = found.select("path", "line_no", "phone", "ip", "arrived")
+    return start_stream(found.writeStream.foreachBatch(write), checkpoint, once, state_partitions)
+
+
+def _instant(df: DataFrame, name: str) -> Column:
+    """Column ``name`` as a point in time, as watermarks need it; times without a zone are taken as UTC."""
+    if df.schema[name].dataType == TimestampType():
+        return F.col(name)
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {name})"))
+
+
+def read_watched_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir, WATCHED_SCHEMA).drop("batch")
+
+
 def order_enrichment(
     orders: DataFrame,
     products: DataFrame,

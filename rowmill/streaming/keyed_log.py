@@ -2,17 +2,21 @@
 
 Each micro-batch writes the rows whose keys changed to ``<table>/batch=<id>``
 (overwritten if the batch is replayed after a restart). Reading the table
-keeps, per key, the row of the highest batch.
+keeps, per key, the row of the highest batch. Every so many batches the latest
+rows are written to a snapshot below ``<table>/_snapshot``; from then on readers
+take it and the batches after it, so reading does not slow down as a stream ages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowmill.sources import versioned
+
+COMPACT_EVERY = 50
+
 
 def start_stream(df_writer, checkpoint: str, once: bool, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query. ``state_partitions`` sets how many partitions hold its state.
@@ -34,12 +38,13 @@ def start_stream(df_writer, checkpoint: str, once: bool, state_partitions: int |
         spark.conf.set(key, before)
 
 
-def batch_writer(table_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch's rows to its own folder."""
+def batch_writer(table_dir: str, keys: list[str], schema: str, compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function writing each batch's rows to its own folder and compacting every so many batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_dir, keys, schema)
 
     return write
 
@@ -61,16 +66,23 @@ def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*[F.col(c) if c in keys else F.col(f"_v.{c}") for c in rows.columns])
 
 
-def compact(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """Write the latest row of each key in a log to the new table ``out`` and return it.
+def read_log(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The last snapshot, if any, and the rows of all later batches, with their ``batch``."""
+    rows = read_batches(spark, table_dir, schema)
+    snapshot = versioned.read_current(spark, f"{table_dir}/_snapshot")
+    # The highest batch with rows always keeps some in the snapshot, so its number tells where the log goes on.
+    last = snapshot.agg(F.max("batch")).first()[0] if snapshot else None
+    return rows if last is None else snapshot.unionByName(rows.where(F.col("batch") > F.lit(last)))
+
+
+def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """Put a snapshot with the latest row of each key in the place of the log so far, and return it.
 
-    The snapshot has the log's columns: joined with later log rows it can be
-    read or compacted again, with the same result as the whole log.
+    The batches' folders stay, for runs that still read them.
     """
-    latest_rows(rows, keys).write.parquet(out)
-    return rows.sparkSession.read.parquet(out)
+    return versioned.replace(latest_rows(read_log(spark, table_dir, schema), keys), f"{table_dir}/_snapshot")
 
 
 def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The table: for each key, the row written by the latest batch."""
-    return latest_rows(read_batches(spark, table_dir, schema), keys).drop("batch")
+    return latest_rows(read_log(spark, table_dir, schema), keys).drop("batch")

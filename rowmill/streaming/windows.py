@@ -3,24 +3,29 @@
 A line is late by its own event time and arrival alone. No watermark is involved:
 one would follow the largest event time seen, so that a single line from a clock
 in the future, or a file delivered out of order, would silently drop good lines.
-Instead every batch stores its own sums, and arrivals tell when a window is
-complete: once a line has arrived later than the window's end plus the allowed
-delay, whatever still belonged to it has arrived before. Should a file be
-delivered after that, the window is written again with the lines added.
+Instead arrivals tell when a window is complete: once a line has arrived later
+than the window's end plus the allowed delay, whatever still belonged to it has
+arrived before. Should a file be delivered after that, the window is written
+again with the lines added.
 
 Layout below ``out_dir``, each with one folder per batch that a replayed batch
-replaces: ``sums`` (what the batch adds to its windows), ``arrivals`` (its
-latest arrival), ``windows`` (completed windows) and ``late`` (late lines).
+replaces: ``sums`` (running sums of the windows that were open or got lines),
+``arrivals`` (the latest arrival so far), ``windows`` (completed windows) and
+``late`` (late lines). A batch reads the sums and arrival of the batch before it,
+and finished windows only if late deliveries change them: its cost follows the
+open windows, not the age of the stream.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowmill.operators import traffic as T
-from rowmill.streaming.keyed_log import read_batches, read_latest, start_stream
+from rowmill.streaming.keyed_log import latest_rows, read_batches, read_latest, start_stream
 
 WINDOW_SCHEMA = "window_start timestamp_ntz, phone string, lines bigint, up bigint, down bigint, total bigint"
 LATE_SCHEMA = "path string, line_no bigint, line string, arrived timestamp_ntz, event_time timestamp_ntz"
@@ -37,11 +42,12 @@ def _complete_at(window_minutes: int, max_delay_minutes: int) -> Column:
     return F.expr(f"timestampadd(MINUTE, {window_minutes + max_delay_minutes}, window_start)")
 
 
-def _latest_arrival(spark: SparkSession, out_dir: str, before: int | None = None):
-    seen = read_batches(spark, f"{out_dir}/arrivals", "arrived timestamp_ntz")
-    if before is not None:
-        seen = seen.where(F.col("batch") < before)
-    return F.lit(seen.agg(F.max("arrived")).first()[0]).cast("timestamp_ntz")
+def _is_complete(complete_at: Column, latest_arrival: datetime | None) -> Column:
+    return F.coalesce(complete_at <= _moment(latest_arrival), F.lit(False))
+
+
+def _moment(value: datetime | None) -> Column:
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def traffic_windows(
@@ -65,28 +71,37 @@ def traffic_windows(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
 
-        def store(rows: DataFrame, name: str) -> DataFrame:
-            path = f"{out_dir}/{name}/batch={batch_id}"
-            rows.write.mode("overwrite").parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
+        def folder(name: str, number: int) -> str:
+            return f"{out_dir}/{name}/batch={number}"
 
         records = T.traffic_records(batch.withColumn("arrived", F.col("arrived").cast("timestamp_ntz")))
-        records = records.where("event_time is not null").withColumn("late", late).persist()
-        store(records.where("late").select("path", "line_no", "line", "arrived", "event_time"), "late")
-        counted = records.where("not late").select(
-            F.window("event_time", f"{window_minutes} minutes")["start"].alias("window_start"),
-            "phone", F.lit(1).alias("lines"), "up", "down",
-        )
-        added = store(_sum_windows(counted), "sums")
-        store(records.agg(F.max("arrived").alias("arrived")), "arrivals")
+        records = records.where("event_time is not null").withColumns(
+            {"late": late, "window_start": F.window("event_time", f"{window_minutes} minutes")["start"]}
+        ).persist()
+        late_lines = records.where("late").select("path", "line_no", "line", "arrived", "event_time")
+        late_lines.write.mode("overwrite").parquet(folder("late", batch_id))
+
+        before, sums = None, records.where("not late").select(*_KEYS, F.lit(1).alias("lines"), "up", "down")
+        if batch_id > 0:
+            before = spark.read.parquet(folder("arrivals", batch_id - 1)).first()["arrived"]
+            carried = spark.read.parquet(folder("sums", batch_id - 1)).where(~_is_complete(complete_at, before))
+            sums = sums.union(carried.select(sums.columns))
+        changed = records.where(~F.col("late") & _is_complete(complete_at, before))
+        seen = records.agg(F.max("arrived").alias("arrived")).first()["arrived"]
+        first, last = changed.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is not None:
+            done = read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA).where(F.col("batch") < batch_id)
+            done = done.where(F.col("window_start").between(_moment(first), _moment(last)))
+            done = latest_rows(done, _KEYS).join(changed.select(*_KEYS).distinct(), _KEYS, "left_semi")
+            sums = sums.union(done.select(sums.columns))
+        _sum_windows(sums).write.mode("overwrite").parquet(folder("sums", batch_id))
         records.unpersist()
 
-        before, now = _latest_arrival(spark, out_dir, batch_id), _latest_arrival(spark, out_dir, batch_id + 1)
-        sums = read_batches(spark, f"{out_dir}/sums", WINDOW_SCHEMA).where(F.col("batch") <= batch_id)
-        was_complete = F.coalesce(complete_at <= before, F.lit(False))
-        completed = sums.where(~was_complete & (complete_at <= now))
-        changed = sums.where(was_complete).join(added.where(was_complete).select(*_KEYS), _KEYS, "left_semi")
-        store(_sum_windows(completed.union(changed)), "windows")
+        now = max((t for t in (before, seen) if t is not None), default=None)
+        completed = spark.read.parquet(folder("sums", batch_id)).where(_is_complete(complete_at, now))
+        completed.write.mode("overwrite").parquet(folder("windows", batch_id))
+        latest = spark.range(1).select(_moment(now).alias("arrived"))
+        latest.write.mode("overwrite").parquet(folder("arrivals", batch_id))
 
     return start_stream(lines.writeStream.foreachBatch(write), checkpoint, once)
 
@@ -101,9 +116,12 @@ def read_traffic_windows(
     windows = read_latest(spark, f"{out_dir}/windows", _KEYS, WINDOW_SCHEMA)
     if not ended:
         return windows
-    complete = _complete_at(window_minutes, max_delay_minutes) <= _latest_arrival(spark, out_dir)
-    still_open = read_batches(spark, f"{out_dir}/sums", WINDOW_SCHEMA).where(~F.coalesce(complete, F.lit(False)))
-    return windows.unionByName(_sum_windows(still_open))
+    last = read_batches(spark, f"{out_dir}/arrivals", "arrived timestamp_ntz").orderBy(F.desc("batch")).first()
+    if last is None:
+        return windows
+    complete = _is_complete(_complete_at(window_minutes, max_delay_minutes), last["arrived"])
+    still_open = spark.read.parquet(f"{out_dir}/sums/batch={last['batch']}").where(~complete)
+    return windows.unionByName(still_open)
 
 
 def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from rowmill.plans import orders as order_plans
 from rowmill.plans import text as text_plans
 from rowmill.plans import traffic as traffic_plans
 from rowmill.sources.sinks import copy_text_if_absent, write_bucketed_text, write_routed_text, write_text
-from rowmill.streaming import jobs, windows
+from rowmill.streaming import jobs, keyed_log, windows
 
 
 def _read_parts(folder):
@@ -180,6 +180,56 @@ def test_window_stream_loses_no_line(spark, tmp_dir):
     assert [(r.path, r.line_no) for r in windows.read_late_lines(spark, out).collect()] == [("/a", 3)]
 
 
+def test_window_batches_read_only_open_windows(spark, tmp_dir):
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/w"
+    schema = "path string, line_no long, line string, arrived timestamp_ntz"
+    for hour in range(10, 16):
+        line = f"1\t13500000001\t2026-11-01 {hour}:00:00\t1\t2\t0"
+        row = spark.createDataFrame([(f"/{hour}", 1, line, f"2026-11-01 {hour}:01:00")], "path string, line_no long, line string, arrived string")
+        row.withColumn("arrived", F.col("arrived").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        windows.traffic_windows(stream, out, f"{tmp_dir}/ckpt").awaitTermination()
+    # The window before is carried along until the next arrival completes it; older ones are not.
+    assert [spark.read.parquet(f"{out}/sums/batch={i}").count() for i in range(6)] == [1, 2, 2, 2, 2, 2]
+    assert windows.read_traffic_windows(spark, out, ended=True).count() == 6
+
+
+def test_keyed_log_reads_the_same_after_compaction(spark, tmp_dir):
+    schema = "phone string, up bigint"
+    for every in (2, 100):
+        write = keyed_log.batch_writer(f"{tmp_dir}/{every}", ["phone"], schema, compact_every=every)
+        for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [], [("b", 7)], [("b", 8)]]):
+            write(spark.createDataFrame(rows, schema), batch_id)
+        # A stream stopped before it noted the last batch writes that batch again.
+        write(spark.createDataFrame([("b", 8)], schema), 5)
+        latest = keyed_log.read_latest(spark, f"{tmp_dir}/{every}", ["phone"], schema)
+        assert sorted(map(tuple, latest.collect())) == [("a", 2), ("b", 8), ("c", 5)], every
+
+
+def test_watched_traffic_is_reported_once_whichever_stream_leads(spark, tmp_dir):
+    # Made up for the test: addresses listed before, after, twice, at the limit and too far from their traffic.
+    lines = [(i, ip, f"2026-11-{day:02} 00:00:00") for i, (ip, day) in enumerate(
+        [("1.1.1.1", 2), ("2.2.2.2", 2), ("3.3.3.3", 9), ("4.4.4.4", 10), ("1.1.1.1", 20), ("5.5.5.5", 20), ("", 20)])]
+    watch = [("2.2.2.2", 1), ("1.1.1.1", 3), ("1.1.1.1", 4), ("3.3.3.3", 16), ("4.4.4.4", 18), ("", 20), ("1.1.1.1", 28)]
+    lines = spark.createDataFrame(lines, "line_no long, ip string, arrived string").selectExpr(
+        "'/f' AS path", "line_no", "concat('1\t13500000001\tt\t', ip, '\t\t1\t2\t0') AS line", "cast(arrived AS timestamp_ntz) AS arrived"
+    )
+    watch = spark.createDataFrame(watch, "line string, day int").selectExpr("line", "make_timestamp_ntz(2026, 11, day, 0, 0, 0) AS arrived")
+    sides = {"lines": lines, "watch": watch}
+    for lead in sides:
+        work = f"{tmp_dir}/{lead}"
+        for step in range(4):
+            for name, df in sides.items():
+                # The leading stream lands whole at first, the other one in three later runs.
+                cut = F.dayofmonth("arrived")
+                part = F.lit(0) if name == lead else F.when(cut < 4, 1).when(cut < 17, 2).otherwise(3)
+                df.where(part == step).coalesce(1).write.mode("append").parquet(f"{work}/{name}")
+            streams = [spark.readStream.schema(df.schema).parquet(f"{work}/{name}") for name, df in sides.items()]
+            jobs.watched_traffic(*streams, f"{work}/found", f"{work}/ckpt", state_partitions=2).awaitTermination()
+        found = jobs.read_watched_traffic(spark, f"{work}/found").collect()
+        assert sorted((r.line_no, r.ip) for r in found) == [(0, "1.1.1.1"), (1, "2.2.2.2"), (2, "3.3.3.3")], lead
+
+
 def test_first_seen_lines_stream_across_restart(spark, tmp_dir):
     landing = f"{tmp_dir}/files"
     schema = "path string, content string, modified timestamp_ntz"
