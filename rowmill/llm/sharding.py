@@ -19,7 +19,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.operators.joins import join_lookup
+from rowmill.operators.joins import DEFAULT_BROADCAST_BYTES, join_lookup
 from rowmill.operators.ranking import with_positions
 from rowmill.session import work_root
 
@@ -93,7 +93,8 @@ def shuffle_into_shards(records: DataFrame, shards: int, *, key: list[str], seed
     ends = [(r["_rm_part"], [sum(sent[: s + 1]) for s in range(shards)]) for r, sent in zip(sizes, matrix)]
     ends = records.sparkSession.createDataFrame(ends, "_rm_part long, _rm_ends array<long>")
     place = F.col("_rm_number").bitwiseAND(F.lit((1 << 33) - 1))
-    dealt = join_lookup(ordered, ends, "_rm_part", strategy="broadcast").select(
+    strategy = "broadcast" if 8 * len(matrix) * (shards + 2) <= DEFAULT_BROADCAST_BYTES else "shuffle"
+    dealt = join_lookup(ordered, ends, "_rm_part", strategy=strategy).select(
         *records.columns, F.size(F.filter("_rm_ends", lambda end: end <= place)).alias("shard")
     )
     again = dealt.withColumn("_rm_order", F.xxhash64(F.lit(seed + 1), *key))

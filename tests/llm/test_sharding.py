@@ -23,7 +23,7 @@ def test_matrix_sums():
     assert max(sizes) - min(sizes) <= 1
 
 
-def test_shards_are_exact_and_repeatable(spark):
+def test_shards_are_exact_and_repeatable(spark, monkeypatch):
     # Made up for the test: repeated rows, nulls, clashing column names.
     rows = [(i, "t" * (i % 9), 1) for i in range(997)] + [(5, "ttttt", 1)] * 400 + [(None, None, 2)] * 3
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int").repartition(5, "text")
@@ -39,3 +39,6 @@ def test_shards_are_exact_and_repeatable(spark):
     assert {len(s) for s in slots.values()} <= {58, 59}
     assert sorted(map(str, sharding.shuffle_into_shards(records, 24, key=["doc_id", "text_crc32"]).collect())) == first
     assert sharding.shuffle_into_shards(records.where("false"), 24, key=["doc_id"]).count() == 0
+    # A table of counts too large to broadcast is joined by shuffle, with the same result.
+    monkeypatch.setattr(sharding, "DEFAULT_BROADCAST_BYTES", 0)
+    assert sorted(map(str, sharding.shuffle_into_shards(records, 24, key=["doc_id", "text_crc32"]).collect())) == first
