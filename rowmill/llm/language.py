@@ -154,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            found = [model.predict(t) for t in batch.column(1).to_pylist()]
+            found = [model.predict(t.as_py()) for t in batch.column(1)]
             columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lang_pred", "score", "rejected"])
 
@@ -167,6 +167,6 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array([not model.predict(t)[2] for t in batch.column("text").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([not model.predict(t.as_py())[2] for t in batch.column("text")], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,8 @@ PASSAGE_WORDS = 25
 # Words on either side that a line start is compared with, rolling hashes that one is chosen
 # from, and lines around a chunk in which its passage ends or has another chunk.
 _NEAR_WORDS, _WINDOW, _REACH = 2, 3, 7
+# Documents whose chunks are held at once.
+_DOCS_AT_ONCE = 500
 _BORDER = re.compile(r"\n\s*|[.!?]\s+")
 _BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
 _FACTORS = np.random.default_rng(1).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,12 +98,15 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
     def find(batches):
         for batch in batches:
-            found = [line_chunks(text) for text in batch["text"].array]
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 4
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
-            yield pd.DataFrame(dict(zip(["doc_id", "digest", "start", "low", "high"], [ids, *columns])))
-
-    chunks = _known(docs).mapInPandas(find, "doc_id long, digest long, start int, low int, high int")
+            for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
+                part = batch.slice(at, _DOCS_AT_ONCE)
+                found = [line_chunks(text.as_py()) for text in part["text"]]
+                ids = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
+                places = [np.concatenate(c).astype(np.int32) for c in list(zip(*found))[1:]]
+                columns = [ids, np.concatenate([f[0] for f in found]), *places]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "digest", "start", "low", "high"])
+
+    chunks = _known(docs).mapInArrow(find, "doc_id long, digest long, start int, low int, high int")
     path = new_work_dir(docs.sparkSession, "line-chunks")
     chunks.write.parquet(path)
     return docs.sparkSession.read.parquet(path)
@@ -169,22 +174,29 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     places = places.agg(F.collect_list(F.struct("shift", "begin", "source")).alias("_rm_places"))
     joined = docs.join(places, docs["doc_id"] == places["_rm_id"], "left").select(*[docs[c] for c in docs.columns], "_rm_places")
 
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, p, min_words) for t, p in zip(texts, places)], dtype=object)
+    # Texts and their sources stay in Arrow's memory but for the one at hand, and only places come back.
+    @F.arrow_udf("array<struct<start int, size int>>")
+    def kept(texts: pa.Array, places: pa.Array) -> pa.Array:
+        parts = (kept_parts(t.as_py(), p.as_py(), min_words) if p.is_valid and t.is_valid else None for t, p in zip(texts, places))
+        return pa.array(parts, pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())])))
 
-    shortened = F.when(F.col("doc_id").isNotNull(), without("text", "_rm_places")).otherwise(F.col("text"))
-    return joined.withColumn("text", shortened).drop("_rm_places")
+    has_places = F.col("_rm_places").isNotNull()
+    joined = joined.withColumn("_rm_kept", kept(F.when(has_places, F.col("text")), F.col("_rm_places")))
+    pieces = F.transform("_rm_kept", lambda p: F.substring(F.col("text"), p["start"] + 1, p["size"]))
+    shortened = F.when(F.col("_rm_kept").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    return joined.withColumn("text", shortened).drop("_rm_places", "_rm_kept")
 
 
-def _without(text: str | None, places, min_words: int) -> str | None:
-    if text is None:
-        return text
+def kept_parts(text: str, places: list[dict], min_words: int = MIN_WORDS) -> list[dict] | None:
+    """Start and size of the parts of ``text`` that repeat nothing from ``places``; None if that is all of it."""
     cuts = []
-    for place in places if places is not None else ():
+    for place in places:
         cuts += equal_passages(text, place["source"], place["begin"] + place["shift"], min_words)
+    if not cuts:
+        return None
     kept, at = [], 0
-    for start, end in sorted(cuts):
-        kept.append(text[at:start])
+    for start, end in [*sorted(cuts), (len(text), len(text))]:
+        if start > at:
+            kept.append({"start": at, "size": start - at})
         at = max(at, end)
-    return "".join([*kept, text[at:]])
+    return kept

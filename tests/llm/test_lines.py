@@ -108,3 +108,10 @@ def test_odd_rows(spark):
     assert out.columns == docs.columns
     assert sorted(map(str, out.collect())) == sorted(map(str, docs.collect()))
     assert lines.drop_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_only_the_places_of_kept_parts_are_returned():
+    text = "One. " + "the same words again " * 10 + "two."
+    place = {"source": "the same words again " * 10, "begin": 0, "shift": 5}
+    assert lines.kept_parts(text, [place]) == [{"start": 0, "size": 5}, {"start": len(text) - 4, "size": 4}]
+    assert lines.kept_parts(text, []) is None
