@@ -77,7 +77,10 @@ def traffic_windows(
         records = T.traffic_records(batch.withColumn("arrived", F.col("arrived").cast("timestamp_ntz")))
         records = records.where("event_time is not null").withColumns(
             {"late": late, "window_start": F.window("event_time", f"{window_minutes} minutes")["start"]}
-        ).persist()
+        )
+        # Only late lines are delivered as read, so no others are held.
+        as_read = [F.when(F.col("late"), F.col(c)).alias(c) for c in ("path", "line_no", "line", "event_time")]
+        records = records.select(*_KEYS, "up", "down", "arrived", "late", *as_read).persist()
         late_lines = records.where("late").select("path", "line_no", "line", "arrived", "event_time")
         late_lines.write.mode("overwrite").parquet(folder("late", batch_id))
 
@@ -86,9 +89,9 @@ def traffic_windows(
             before = spark.read.parquet(folder("arrivals", batch_id - 1)).first()["arrived"]
             carried = spark.read.parquet(folder("sums", batch_id - 1)).where(~_is_complete(complete_at, before))
             sums = sums.union(carried.select(sums.columns))
-        changed = records.where(~F.col("late") & _is_complete(complete_at, before))
-        seen = records.agg(F.max("arrived").alias("arrived")).first()["arrived"]
-        first, last = changed.agg(F.min("window_start"), F.max("window_start")).first()
+        is_changed = ~F.col("late") & _is_complete(complete_at, before)
+        changed, reopened = records.where(is_changed), F.when(is_changed, F.col("window_start"))
+        seen, first, last = records.agg(F.max("arrived"), F.min(reopened), F.max(reopened)).first()
         if first is not None:
             done = read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA).where(F.col("batch") < batch_id)
             done = done.where(F.col("window_start").between(_moment(first), _moment(last)))
