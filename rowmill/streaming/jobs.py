@@ -126,7 +126,7 @@ def distinct_lines(
         F.max("_batch_time").alias("_seen_to"),
     )
     writer = first.writeStream.outputMode("update").foreachBatch(_write_new_lines(table_dir))
-    return start_stream(writer, checkpoint, once, state_partitions)
+    return start_stream(writer, checkpoint, once, state_partitions, state_on_disk=True)
 
 
 def read_first_lines(spark: SparkSession, table_dir: str) -> DataFrame:

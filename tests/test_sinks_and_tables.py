@@ -245,3 +245,7 @@ def test_first_seen_lines_stream_across_restart(spark, tmp_dir):
         jobs.distinct_lines(stream, f"{tmp_dir}/lines", f"{tmp_dir}/ckpt").awaitTermination()
     got = sorted(tuple(r) for r in jobs.read_first_lines(spark, f"{tmp_dir}/lines").collect())
     assert got == [("a", "/p/1", 1), ("b", "/p/0", 1), ("c", "/p/2", 2)]
+    # The lines seen so far are stored as database files, not as a log of changes to a map in memory.
+    assert glob.glob(f"{tmp_dir}/ckpt/state/0/*/*.zip") and not glob.glob(f"{tmp_dir}/ckpt/state/0/*/*.delta")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert spark.conf.get(provider, None) != keyed_log.STATE_ON_DISK[provider]
