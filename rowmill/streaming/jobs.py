@@ -207,13 +207,17 @@ def order_enrichment(
     parsed = order_lines(orders).select("path", "line_no", "order_id", "pid", "amount")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = join_lookup(batch, table, "pid", "left", strategy=strategy).persist()
+        keyed = join_lookup(batch, table, "pid", "left", strategy=strategy)
+        # Reading a batch twice costs less than holding it in memory, but shuffling it twice does not.
+        if strategy == "shuffle":
+            keyed.persist()
         keyed.where(F.col("_hit").isNotNull()).select(
             "path", "line_no", "order_id", "pid", "amount", "name"
         ).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
         keyed.where(F.col("_hit").isNull()).select("path", "line_no", "order_id", "pid", "amount").write.mode(
             "overwrite"
         ).parquet(f"{unmatched_dir}/batch={batch_id}")
-        keyed.unpersist()
+        if strategy == "shuffle":
+            keyed.unpersist()
 
     return start_stream(parsed.writeStream.foreachBatch(write), checkpoint, once)
