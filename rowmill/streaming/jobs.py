@@ -156,20 +156,20 @@ def watched_traffic(
     """
     part = F.pmod(F.hash("path", "line_no"), F.lit(spread))
     seen = T.phone_addresses(lines).withColumns({"_time": _instant(lines, "arrived"), "_part": part})
-    entries = watched.select(
-        F.col("line").alias("_ip"), _instant(watched, "arrived").alias("_listed"),
-        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_entry_part"),
-    )
+    # An entry looks at every waiting line of its address, so a repeated one would only repeat that work.
+    entries = watched.select(F.col("line").alias("_ip"), _instant(watched, "arrived").alias("_listed"))
+    entries = entries.withWatermark("_listed", max_disorder).dropDuplicates(["_ip", "_listed"])
+    entries = entries.withColumn("_entry_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     near = F.expr(
         f"ip = _ip and _part = _entry_part and _listed >= _time - interval {within} and _listed <= _time + interval {within}"
     )
-    found = seen.withWatermark("_time", max_disorder).join(entries.withWatermark("_listed", max_disorder), near, "left_semi")
+    found = seen.withWatermark("_time", max_disorder).join(entries, near, "left_semi")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     found = found.select("path", "line_no", "phone", "ip", "arrived")
-    return start_stream(found.writeStream.foreachBatch(write), checkpoint, once, state_partitions)
+    return start_stream(found.writeStream.foreachBatch(write), checkpoint, once, state_partitions, state_on_disk=True)
 
 
 def _instant(df: DataFrame, name: str) -> Column:

@@ -230,6 +230,23 @@ def test_watched_traffic_is_reported_once_whichever_stream_leads(spark, tmp_dir)
         assert sorted((r.line_no, r.ip) for r in found) == [(0, "1.1.1.1"), (1, "2.2.2.2"), (2, "3.3.3.3")], lead
 
 
+def test_repeated_watch_entries_are_compared_with_traffic_once(spark, tmp_dir):
+    # Made up for the test: one address listed 50 times at one moment.
+    at = "timestamp_ntz'2026-11-02 00:00:00' AS arrived"
+    sides = {
+        "lines": spark.range(3).selectExpr("'/f' AS path", "id AS line_no", "'1\t13500000001\tt\t1.1.1.1\t\t1\t2\t0' AS line", at),
+        "watch": spark.range(50).selectExpr("'1.1.1.1' AS line", at),
+    }
+    for name, df in sides.items():
+        df.coalesce(1).write.parquet(f"{tmp_dir}/{name}")
+    streams = [spark.readStream.schema(df.schema).parquet(f"{tmp_dir}/{name}") for name, df in sides.items()]
+    query = jobs.watched_traffic(*streams, f"{tmp_dir}/found", f"{tmp_dir}/ckpt", state_partitions=2)
+    query.awaitTermination()
+    metrics = [op["customMetrics"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert sum(m.get("numDroppedDuplicateRows", 0) for m in metrics) == 49
+    assert sorted(r.line_no for r in jobs.read_watched_traffic(spark, f"{tmp_dir}/found").collect()) == [0, 1, 2]
+
+
 def test_first_seen_lines_stream_across_restart(spark, tmp_dir):
     landing = f"{tmp_dir}/files"
     schema = "path string, content string, modified timestamp_ntz"
