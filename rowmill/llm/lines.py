@@ -118,8 +118,8 @@ def earlier_places(docs: DataFrame) -> DataFrame:
     ``source`` starts at ``begin`` of its own document; the same words are ``shift`` characters on in ``doc_id``.
     """
     places = _chunks(docs)
-    place = F.struct("doc_id", "start")
-    firsts = places.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    # Most chunks occur once, so this shuffle is nearly as large as their table: a count takes less room than a last place.
+    firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("digest").alias("n")).where("n > 1")
     firsts = firsts.select("digest", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
     later = join_lookup(places, firsts.checkpoint(), "digest").where("doc_id > first_id or start > first_start")
     # Chunks that lie equally far apart in both documents belong to one stretch of text.
