@@ -70,6 +70,17 @@ def test_copy_if_absent_leaves_existing_target(spark, tmp_dir):
     assert sorted(r.value for r in spark.read.text(target).collect()) == ["", "x", "x"]
 
 
+def test_copy_of_many_small_files_has_few_files(spark, tmp_dir):
+    for i in range(200):
+        os.makedirs(f"{tmp_dir}/small/folder={i}")
+        with open(f"{tmp_dir}/small/folder={i}/part.txt", "w", encoding="utf-8", newline="") as fh:
+            fh.write(f"same\n\r\nline {i}" if i else "")
+    copied = text_plans.text_copy_if_absent_job(spark, f"{tmp_dir}/small", f"{tmp_dir}/new/parent/copy")
+    expected = [line for i in range(1, 200) for line in ("same", "", f"line {i}")]
+    assert sorted(r.line for r in copied.collect()) == sorted(expected)
+    assert len(_read_parts(f"{tmp_dir}/new/parent/copy")) <= spark.sparkContext.defaultParallelism + 1
+
+
 def _traffic(spark, rows):
     return spark.createDataFrame(
         [(p, i, line, None) for p, i, line in rows], "path string, line_no long, line string, arrived timestamp_ntz"
