op6_pii_surrogates: find personal data with fewer backward looks

Symptom: Finding the personal data in 0.51 GB of documents took 277 of the 366 CPU seconds of the whole query.
Evidence: The patterns for secrets and names looked back for a word, at every length, from every place in a text, and all forms of numbers were tried at every letter.
Fix: Each pattern first checks that a secret, a name or a number can start at that place. The matches are the same; a test holds values of each kind.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 646 -> 423 s, shuffle 0.73 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4559 -> 2723 s, shuffle 7.35 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 76 -> 25 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 253 -> 282 s, shuffle 0.24 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -33,11 +33,14 @@ _NATIONAL = (
     r"|(?<![\w+.-])0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5}(?![\w-])|(?<![\w+.-])0\d(?:[ .-]\d{2}){4}(?![\w-])"
 )
 _SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-_SECRET = r"(?i:(?<=(?:token|secret|password|passwd|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?)(?<![\w/+-])[A-Za-z0-9_/+-]{12,}+)"
+# Looking back for a word tries every length at each place, so the cheap look ahead comes first here and in ``_NAME``.
+_SECRET = r"(?<![\w/+-])(?=[A-Za-z0-9_/+-]{12})(?i:(?<=(?:token|secret|password|passwd|api_?key)[\"']? {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9_/+-]{12,}+)"
 _FULL_NAME = r"\A\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?\z"
-_NAME = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Sra|Г-н|Г-жа|[Mm]y name is)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+_NAME = r"(?=\p{Lu}\p{Ll})(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Sra|Г-н|Г-жа|[Mm]y name is)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 KINDS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": f"{_PHONE}|{_NATIONAL}", "social": _SOCIAL, "secret": _SECRET, "name": _NAME}
-PERSONAL = "|".join(KINDS.values())
+_NUMBERS = "|".join(KINDS[kind] for kind in ("ip", "card", "phone", "social"))
+# Most places in a text cannot start a number, so its forms are tried only where one can.
+PERSONAL = rf"{_EMAIL}|(?=[\d+(])(?:{_NUMBERS})|{_SECRET}|{_NAME}"
 # Every match holds a digit or stands behind one of these; most texts have none of them.
 _SIGNS = ["@", "Mr", "Ms", "Dr", "Herr", "Frau", "Mme", "Señor", "Sra", "Г-н", "Г-жа", "y name is"]
 _SECRET_SIGNS = ["token", "secret", "passw", "api"]

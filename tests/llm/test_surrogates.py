@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowmill.llm import surrogates
 
@@ -79,6 +80,21 @@ def test_national_numbers_and_later_mentions(spark):
     assert got[2][1] == 4 and got[3] == (rows[2][1], 0)
 
 
+def test_each_kind_is_found_whole_wherever_it_stands(spark):
+    # Addresses, numbers, names and secrets made up for the test.
+    values = [
+        "jo@x.org", "9.8.7.6", "4111-1111-1111-1111", "+49 30 1234 5678", "1 (918) 555-3922", "(0212) 555 0199",
+        "212-555-0199", "030/123-4567", "123-45-6789", "abcdef-12345/_+", "Zoë Åberg",
+    ]
+    before = ["", "x ", "\n", 'Api_Key: "', "Frau "]
+    texts = [(b + v, v) for v in values for b in (before[3:4] if "abc" in v else before[4:] if "Zo" in v else before)]
+    near = ["passwd=short", "token abcdefghijklm", "Fraud Alert", "frau Berg", "1.2.3", "x12-34"]
+    rows = spark.createDataFrame(texts + [(n, None) for n in near], "text string, value string")
+    found = rows.select("text", "value", F.regexp_extract_all("text", F.lit(surrogates.PERSONAL), F.lit(0)).alias("found"))
+    for r in found.collect():
+        assert r.found == ([] if r.value is None else [r.value]), r.text
+
+
 def test_rows_sharing_an_id_keep_their_own_texts_and_counts(spark):
     # People and numbers made up for the test.
     rows = [
