op6_pii_surrogates: shuffle only texts that hold personal data

Symptom: Every text crossed a shuffle to meet its surrogates: 597 MB written and as much read for 0.51 GB of documents.
Evidence: 584 MB of it were the documents, and only 16,250 of 256,410 held anything to replace.
Fix: Texts without personal data are returned where they are read. The others are told apart by an exact check that runs each pattern only on texts with a sign of it; no table is broadcast for it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 646 -> 423 s, shuffle 0.73 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4559 -> 2723 s, shuffle 7.35 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 76 -> 25 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 253 -> 282 s, shuffle 0.24 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -38,12 +38,12 @@ _SECRET = r"(?<![\w/+-])(?=[A-Za-z0-9_/+-]{12})(?i:(?<=(?:token|secret|password|
 _FULL_NAME = r"\A\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?\z"
 _NAME = r"(?=\p{Lu}\p{Ll})(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Sra|Г-н|Г-жа|[Mm]y name is)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 KINDS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": f"{_PHONE}|{_NATIONAL}", "social": _SOCIAL, "secret": _SECRET, "name": _NAME}
-_NUMBERS = "|".join(KINDS[kind] for kind in ("ip", "card", "phone", "social"))
 # Most places in a text cannot start a number, so its forms are tried only where one can.
-PERSONAL = rf"{_EMAIL}|(?=[\d+(])(?:{_NUMBERS})|{_SECRET}|{_NAME}"
-# Every match holds a digit or stands behind one of these; most texts have none of them.
-_SIGNS = ["@", "Mr", "Ms", "Dr", "Herr", "Frau", "Mme", "Señor", "Sra", "Г-н", "Г-жа", "y name is"]
+_NUMBER = r"(?=[\d+(])(?:" + "|".join(KINDS[kind] for kind in ("ip", "card", "phone", "social")) + ")"
+PERSONAL = f"{_EMAIL}|{_NUMBER}|{_SECRET}|{_NAME}"
+# A secret or a name stands behind one of these.
 _SECRET_SIGNS = ["token", "secret", "passw", "api"]
+_NAME_SIGNS = ["Mr", "Ms", "Dr", "Herr", "Frau", "Mme", "Señor", "Sra", "Г-н", "Г-жа", "y name is"]
 MOST_ATTEMPTS = 200
 
 # Characters of each class that a surrogate draws from.
@@ -51,11 +51,14 @@ _CONSONANTS, _VOWELS = "bdfgklmnprstvz", "aeiou"
 _CYRILLIC_CONSONANTS, _CYRILLIC_VOWELS = "бвгдзклмнпрст", "аеиоу"
 
 
-def _may_hold(text: Column) -> Column:
-    """False for texts that surely hold no match of ``PERSONAL``."""
+def _holds_personal_data(text: Column) -> Column:
+    """Whether ``text`` has a match of ``PERSONAL``: each pattern runs only on texts with a sign of it."""
     low = F.lower(text)
-    signs = [text.contains(s) for s in _SIGNS] + [low.contains(s) for s in _SECRET_SIGNS]
-    return reduce(Column.__or__, signs, text.rlike("[0-9]"))
+    number = text.rlike("[0-9]") & text.rlike(_NUMBER)
+    email = text.contains("@") & text.rlike(_EMAIL)
+    secret = reduce(Column.__or__, [low.contains(s) for s in _SECRET_SIGNS]) & text.rlike(_SECRET)
+    name = reduce(Column.__or__, [text.contains(s) for s in _NAME_SIGNS]) & text.rlike(_NAME)
+    return F.coalesce(number | email | secret | name, F.lit(False))
 
 
 def _valid_number(digits: Column) -> Column:
@@ -163,8 +166,9 @@ def replace_personal_data(docs: DataFrame, secret_key: str) -> DataFrame:
     """
     work_root(docs.sparkSession)
     key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.lit(" "), F.sha2(F.col("text").cast("binary"), 256))
-    texts = docs.where(_may_hold(F.col("text")))
-    texts = texts.select(key.alias("_rm_key"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("found"))
+    # Only these texts are shuffled; all others stay where they are read.
+    held = docs.where(_holds_personal_data(F.col("text")))
+    texts = held.select(key.alias("_rm_key"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("found"))
     found = texts.where(F.size("found") > 0).select("_rm_key", F.posexplode("found").alias("place", "value"))
     found = found.withColumn("kind", _kind(F.col("value"))).checkpoint()
     values = found.where("kind is not null").select("value", "kind").distinct()
@@ -186,7 +190,7 @@ def replace_personal_data(docs: DataFrame, secret_key: str) -> DataFrame:
     # Names found once are replaced wherever the document has them, also without a title.
     pairs = F.transform("_rm_names", lambda n: F.arrays_zip(F.split(n["value"], " ").alias("old"), F.split(n["new"], " ").alias("new")))
     pieces = pieces.withColumn("_rm_names", F.array_distinct(F.flatten(pairs)))
-    joined = docs.withColumn("_rm_key", key).join(pieces.where("_rm_count > 0"), "_rm_key", "left")
+    joined = held.withColumn("_rm_key", key).join(pieces.where("_rm_count > 0"), "_rm_key", "left")
 
     def mention(name: Column) -> Column:
         return F.concat(F.lit(r"(?<![\p{L}\p{N}_])"), name["old"], F.lit(r"(?![\p{L}\p{N}_])"))
@@ -198,5 +202,7 @@ def replace_personal_data(docs: DataFrame, secret_key: str) -> DataFrame:
     # Named apart from ``text``, which the count must read as it was.
     changed = F.when(F.col("_rm_new").isNull(), F.col("text")).otherwise(text)
     joined = joined.withColumns({"_rm_text": changed, "_rm_total": F.coalesce(F.col("_rm_count") + mentions, F.lit(0))})
-    kept = [F.col("_rm_text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"]
-    return joined.select(*kept, F.col("_rm_total").alias("n_replaced"))
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    changed = joined.select(*[F.col("_rm_text").alias("text") if c == "text" else F.col(c) for c in columns], F.col("_rm_total").alias("n_replaced"))
+    others = docs.where(~_holds_personal_data(F.col("text")))
+    return changed.union(others.select(*columns, F.lit(0).cast("long").alias("n_replaced")))

@@ -95,6 +95,21 @@ def test_each_kind_is_found_whole_wherever_it_stands(spark):
         assert r.found == ([] if r.value is None else [r.value]), r.text
 
 
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    # Addresses made up for the test: every tenth text has one.
+    rows = [(i, f"Text {i} by a{i}@x.org" if i % 10 == 0 else None if i % 10 == 1 else f"Text {i} of 2024", -1) for i in range(200)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string, n_replaced long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = surrogates.replace_personal_data(docs, "key").withColumn("at", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sorted((r.doc_id, r.n_replaced) for r in out) == [(i, int(i % 10 == 0)) for i in range(200)]
+    clean = [r for r in out if r.doc_id % 10]
+    assert all(r.text == rows[r.doc_id][1] for r in clean)
+    assert len({(r.doc_id // 50, r.at) for r in clean}) == 4
+
+
 def test_rows_sharing_an_id_keep_their_own_texts_and_counts(spark):
     # People and numbers made up for the test.
     rows = [
