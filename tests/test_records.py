@@ -164,3 +164,28 @@ def test_address_validation(spark):
     df = _table(spark, ["10.0.0.1", "010.0.0.1", "255.255.255.255", "256.1.1.1", " 1.2.3.4", "", "::1", "0.0.0.0", "1.2.3"])
     got = [r.status for r in A.validate_addresses(df).orderBy("line_no").collect()]
     assert got == ["ok", "invalid", "ok", "invalid", "invalid", "empty", "invalid", "ok", "invalid"]
+
+
+def test_traffic_cube_counts_a_phone_once_in_each_subtotal(spark):
+    # Phones and amounts made up for the test; one record comes twice, one has no file.
+    rows = [
+        ("/a/g1.log", "13500000001", 1, 10, "2026-01-01"), ("/a/g1.log", "13500000001", 1, 10, "2026-01-01"),
+        ("/a/g2.log", "13500000001", 2, 20, "2026-01-02"), ("/a/g1.log", "15000000002", 4, 40, "2026-01-01"),
+        (None, "13600000003", 8, 80, "2026-01-02"), ("/a/g2.log", "13600000003", 16, 160, None),
+    ]
+    records = spark.createDataFrame(rows, "path string, phone string, up long, down long, day string")
+    records = records.withColumn("day", F.to_date("day"))
+    cube = T.traffic_cube(records)
+    got = {(str(r.day or ""), r.gateway, r.bucket): tuple(r)[3:] for r in cube.collect()}
+    assert got["2026-01-01", "g1", 0] == (2, 1, 2, 20, 22)
+    assert got["2026-01-01", "g1", None] == got["2026-01-01", None, None] == (3, 2, 6, 60, 66)
+    assert got["", None, 0] == (3, 1, 4, 40, 44)
+    assert got["", "g2", None] == (1, 1, 2, 20, 22)
+    # Records without a file are counted in the subtotal and once more as a group of their own.
+    assert got["2026-01-02", None, 1] == got["", None, 1] == (2, 2, 16, 160, 176)
+    assert got["", None, None] == (6, 4, 24, 240, 264)
+    assert len(got) == cube.count() == 20
+    assert T.traffic_cube(records.where("false")).count() == 0
+    # Only the short report is multiplied for subtotals, never the rows of single phones.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "phone#" in line]
